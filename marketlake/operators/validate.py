@@ -95,6 +95,8 @@ def _finish(df: DataFrame, spec: specs.TableSpec, flags, extra: tuple[str, ...]
         elif c in df.columns:
             cols.append(F.col(c).cast(spec.dtype(c)).alias(c))
     cols += [F.col(c) for c in extra]
+    # columns describing where a row came from (file, line) pass through
+    cols += [F.col(c) for c in df.columns if c.startswith("_src_")]
     cols += [F.col("seq").alias("_seq"), "received_at", "_broken"]
     return df.select(*cols)
 

@@ -62,3 +62,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
+def publish_single_file(spark: SparkSession, staging_dir: str, dest: str) -> None:
+    """Move the one data file Spark wrote into ``staging_dir`` to ``dest``, then
+    remove the staging folder (which this library created for the write)."""
+    fs, jstaging = _fs(spark, staging_dir)
+    jvm = spark.sparkContext._jvm
+    parts = [s.getPath() for s in fs.listStatus(jstaging) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one data file in {staging_dir}, found {len(parts)}")
+    jdest = jvm.org.apache.hadoop.fs.Path(dest)
+    if fs.exists(jdest):
+        raise FileExistsError(f"{dest} already exists")
+    fs.mkdirs(jdest.getParent())
+    if not fs.rename(parts[0], jdest):
+        raise RuntimeError(f"could not move {parts[0]} to {dest}")
+    fs.delete(jstaging, True)
