@@ -8,9 +8,9 @@ chunk, so a merge reads and rewrites only the chunks its changes fall in:
 1. the distinct chunks of the changes are listed (a handful of dates);
 2. those chunks of the table are read (partition pruning) and merged with
    the changes by key in one shuffle join;
-3. the merged chunks are staged in a fresh folder, and only the chunks with
-   an insert or a real update replace their stored folders (dynamic
-   partition overwrite).
+3. the merged rows are persisted, and only the chunks with an insert or a
+   real update replace their stored folders (dynamic partition overwrite,
+   which stages the new files and swaps the partitions at commit).
 
 A merge is single-writer and not atomic across chunks; a failed merge is
 repaired by running it again, since every merge is idempotent.
@@ -22,13 +22,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import specs
 from marketlake.functions.scalars import chunk_of, chunk_start_ts
-from marketlake.operators.keyed import INSERTED, UNCHANGED, UPDATED, hidden_columns, merge_frames
+from marketlake.operators.keyed import INSERTED, UNCHANGED, UPDATED, hidden_columns, merge_frames, stamp_new_rows
 from marketlake.session import list_dirs, path_exists, remove_path
 
 
@@ -136,33 +136,38 @@ def merge_into(
 ) -> MergeResult:
     """Merge ``changes`` (valid, normalised, one row per key) into the table at ``path``.
 
-    See ``marketlake.operators.keyed.merge_frames`` for the modes. Returns the
-    counts of the write; ``changes`` is the number of change rows given.
+    See ``marketlake.operators.keyed.merge_frames`` for the modes. The merged
+    rows of the touched chunks are persisted once; their outcome counts pick
+    the chunks to rewrite, which then replace their folders through a
+    dynamic partition overwrite (Spark stages the new files and swaps the
+    partitions at commit, so the chunks being read stay intact until then).
+    Returns the counts of the write; ``changes`` is the number of change rows.
     """
-    changes = with_chunk(changes, spec).persist()
+    changes = with_chunk(changes, spec)
+    existing = set(chunk_dirs(spark, path))
+    if not existing:
+        return _insert_all(spark, spec, path, changes)
+    changes = changes.persist()
     try:
         touched = sorted(r[0] for r in changes.select("chunk").distinct().collect())
         if not touched:
             return MergeResult()
-        target = read_table(spark, spec, path).where(F.col("chunk").isin(touched)).drop("chunk")
-        merged = with_chunk(merge_frames(target, changes.drop("chunk"), spec, mode), spec)
-        staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy("chunk").parquet(staging)
+        target = read_table(spark, spec, path).where(F.col("chunk").isin([c for c in touched if c in existing]))
+        merged = with_chunk(merge_frames(target.drop("chunk"), changes.drop("chunk"), spec, mode), spec).persist()
         try:
-            staged = spark.read.parquet(staging)
-            per_chunk = staged.groupBy("chunk").agg(
+            per_chunk = merged.groupBy("chunk").agg(
                 F.count_if(F.col("_outcome") == INSERTED).alias("ins"),
                 F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
                 F.count_if(F.col("_outcome") == UNCHANGED).alias("same"),
                 F.count_if(F.col("_advanced")).alias("adv"),
+                F.count_if(F.col("_in_changes")).alias("given"),
             ).collect()
             rewrite = [r["chunk"] for r in per_chunk if r["ins"] + r["upd"] + r["adv"] > 0]
             if rewrite:
                 cols = spec.names + hidden_columns(spec) + ["chunk"]
-                _overwrite_chunks(staged.where(F.col("chunk").isin(rewrite)).select(*cols), path)
-            n_changes = changes.count()
+                _overwrite_chunks(merged.where(F.col("chunk").isin(rewrite)).select(*cols), path)
             return MergeResult(
-                changes=n_changes,
+                changes=sum(r["given"] for r in per_chunk),
                 inserted=sum(r["ins"] for r in per_chunk),
                 updated=sum(r["upd"] for r in per_chunk),
                 unchanged=sum(r["same"] for r in per_chunk),
@@ -170,11 +175,23 @@ def merge_into(
                 chunks_rewritten=len(rewrite),
             )
         finally:
-            remove_path(spark, staging)
+            merged.unpersist()
     finally:
         changes.unpersist()
 
 
+def _insert_all(spark: SparkSession, spec: specs.TableSpec, path: str, changes: DataFrame) -> MergeResult:
+    """First write into an empty table: every change is an insert, so no join is
+    needed and the counts are observed during the write itself."""
+    obs = Observation(f"insert-{uuid.uuid4().hex[:8]}")
+    cols = spec.names + hidden_columns(spec) + ["chunk"]
+    rows = stamp_new_rows(changes, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
+    _overwrite_chunks(rows, path)
+    n = int(obs.get.get("n", 0) or 0)
+    chunks = len(chunk_dirs(spark, path))
+    return MergeResult(changes=n, inserted=n, chunks_touched=chunks, chunks_rewritten=chunks)
+
+
 def rewrite_chunks(
     spark: SparkSession,
     spec: specs.TableSpec,
@@ -192,18 +209,17 @@ def rewrite_chunks(
         return
     src = read_table(spark, spec, path).where(F.col("chunk").isin(chunks))
     out = transform(src)
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     if sort_cols:
         out = out.repartitionByRange("chunk", *sort_cols).sortWithinPartitions("chunk", *sort_cols)
-    out.write.mode("overwrite").partitionBy("chunk").parquet(staging)
+    out = out.persist()
     try:
-        staged = spark.read.schema(stored_schema(spec)).parquet(staging) if path_exists(spark, staging) else None
-        kept = set(chunk_dirs(spark, staging))
-        if staged is not None and kept:
-            _overwrite_chunks(staged.where(F.col("chunk").isin(sorted(kept))), path)
+        kept = {r[0] for r in out.select("chunk").distinct().collect()}
+        if kept:
+            writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk")
+            writer.parquet(path)
         drop_chunks(spark, path, [c for c in chunks if c not in kept])
     finally:
-        remove_path(spark, staging)
+        out.unpersist()
 
 
 def chunk_start_col() -> Column:

@@ -30,13 +30,14 @@ def dead_letter_records(
     sink: str,
     batch_id: int,
     max_items: int = 500,
+    n_rejects: int | None = None,
 ) -> DataFrame:
     """Group refused rows (with ``_seq`` and ``_broken``) into dead-letter records.
 
     One record per distinct error (the broken columns) and hash bucket; a
     bucket holds about ``max_items`` items.
     """
-    n = rejects.count()
+    n = rejects.count() if n_rejects is None else n_rejects
     buckets = max(1, -(-n // max_items))
     opts = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     item = F.to_json(F.struct(*[F.col(c) for c in item_columns]), opts)

@@ -28,9 +28,22 @@ FEED_OF = {
 TABLE_OF = {v: k for k, v in FEED_OF.items()}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone; a table stored
+    as a few big row groups would otherwise be validated by a few tasks.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return df if name == "tenants" else spread(df)
 
 
 def checked_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -18,17 +18,19 @@ double effect. No watermark is set: a late row is an ordinary upsert.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import specs
 from marketlake.operators.keyed import latest_by
 from marketlake.operators.validate import check_feed, split
 from marketlake.plans import layout
+from marketlake.session import path_exists
 from marketlake.sources import deadletter
-from marketlake.sources.feeds import TABLE_OF
+from marketlake.sources.feeds import TABLE_OF, spread
 
 KIND_OF_FEED = {"bar_feed": "bars", "option_feed": "options", "fundamental_feed": "fundamentals", "news_feed": "news"}
 
@@ -73,21 +75,24 @@ def apply_feed_batch(
     """Validate, dead-letter and merge one batch of ``feed`` deliveries; returns its counts."""
     spark = batch.sparkSession
     spec = specs.ALL_TABLES[TABLE_OF[feed]]
-    checked = check_feed(feed, batch, tenants).persist()
+    checked = check_feed(feed, spread(batch), tenants).persist()
     try:
-        valid, rejects = split(checked)
-        refused = rejects.dropDuplicates(["_seq"])
+        obs = Observation(f"{feed}-{batch_id}-{uuid.uuid4().hex[:8]}")
+        observed = checked.observe(
+            obs, F.count(F.lit(1)).alias("received"), F.count_if(F.size("_broken") > 0).alias("rejected")
+        )
+        valid, _ = split(checked)
+        refused = observed.where(F.size("_broken") > 0).dropDuplicates(["_seq"])
         refused.select(F.lit(feed).alias("feed"), F.col("_seq").alias("seq"), F.col("_broken").alias("columns")).write.mode(
             "overwrite"
         ).parquet(f"{store.refusals(feed)}/batch_id={batch_id}")
-        items = [c for c in spec.names if c not in ("created_at", "updated_at")] + ["_seq"]
-        records = deadletter.dead_letter_records(refused, items, spec.name, batch_id)
-        deadletter.write_dead_letters(records, store.deadletters(feed), batch_id)
+        counts = obs.get
+        if counts["rejected"]:
+            items = [c for c in spec.names if c not in ("created_at", "updated_at")] + ["_seq"]
+            records = deadletter.dead_letter_records(refused, items, spec.name, batch_id, n_rejects=int(counts["rejected"]))
+            deadletter.write_dead_letters(records, store.deadletters(feed), batch_id)
         mode = "diff" if spec.diff_aware else "replace"
         res = layout.merge_into(spark, spec, store.table(spec.name), latest_by(valid, spec.key), mode=mode)
-        counts = checked.agg(
-            F.count(F.lit(1)).alias("received"), F.count_if(F.size("_broken") > 0).alias("rejected")
-        ).first()
         report = {
             "feed": feed,
             "batch_id": int(batch_id),
@@ -189,5 +194,11 @@ def batch_reports(spark: SparkSession, store: StoreLayout, feed: str) -> DataFra
     return spark.read.parquet(store.reports(feed))
 
 
+REFUSAL_SCHEMA = "feed string, seq bigint, columns array<string>, batch_id bigint"
+
+
 def refusals(spark: SparkSession, store: StoreLayout, feed: str) -> DataFrame:
+    """Refused deliveries of ``feed`` logged by all batches (none when nothing was refused)."""
+    if not path_exists(spark, store.refusals(feed)):
+        return spark.createDataFrame([], REFUSAL_SCHEMA).select("feed", "seq", "columns")
     return spark.read.parquet(store.refusals(feed)).select("feed", "seq", "columns")
