@@ -205,7 +205,6 @@ CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -215,7 +214,8 @@ CSV_OPTIONS = {
 
 def write_csv_file(df: DataFrame, order: list[str], dest: str, null_marker: str = "\\N") -> None:
     """One headed CSV file at ``dest`` (gzip for ``.gz``): fields quoted where needed,
-    quotes doubled, NULLs as the marker, empty strings as ``""``."""
+    quotes doubled, NULLs as the marker, empty strings as ``""`` (the writer's
+    default, which the reader turns back into empty strings)."""
     staging = f"{dest}.staging-{uuid.uuid4().hex[:8]}"
     opts = dict(CSV_OPTIONS, nullValue=null_marker)
     if dest.endswith(".gz"):
