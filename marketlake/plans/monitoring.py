@@ -52,3 +52,15 @@ def json_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprint_col(F.col("document"), 64).alias("fingerprint"),
     )
     return configs.unionByName(docs)
+
+
+# Reference SQL (DuckDB) for the write statistics.
+WRITE_STATS_SQL = """
+WITH a AS (SELECT DISTINCT entry_id, sink, timezone('UTC', ts) AS ts, status, "rows" FROM coordinator_log)
+SELECT sink, date_trunc('hour', ts) AS bucket, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'failure') AS failures,
+       coalesce(sum("rows") FILTER (WHERE status = 'success'), 0) AS rows_written,
+       (count(*) - count(*) FILTER (WHERE status = 'failure')) / count(*) AS success_ratio,
+       count(*) / 3600.0 AS rate_per_s
+FROM a GROUP BY sink, date_trunc('hour', ts)
+"""

@@ -77,3 +77,57 @@ def cleanup_old_runs(spark: SparkSession, data_dir: str, as_of: str = AS_OF, day
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     remove_path(spark, staging)
     return spark.createDataFrame([(int(counts["deleted"]), int(counts["remaining"]))], "deleted bigint, remaining bigint")
+
+
+# Reference SQL (DuckDB) for the run reads: the fold written as aggregates.
+RUNS_CTE = """
+starts AS (
+  SELECT run_id AS id, arg_min({'e': event_id, 'ts': timezone('UTC', ts), 'job_name': job_name,
+                                'provider': provider}, event_id) AS s
+  FROM run_events WHERE kind = 'start' GROUP BY run_id),
+ev AS (SELECT e.*, timezone('UTC', e.ts) AS uts FROM run_events e JOIN starts s ON e.run_id = s.id
+       WHERE e.event_id > s.s.e),
+eff AS (
+  SELECT run_id,
+         coalesce(sum(coalesce(rows_written, 0)) FILTER (WHERE kind = 'progress'), 0) AS rw,
+         coalesce(sum(coalesce(rows_failed, 0)) FILTER (WHERE kind = 'progress'), 0) AS rf,
+         max(uts) FILTER (WHERE kind = 'progress' AND heartbeat) AS hb,
+         arg_max({'status': status, 'ts': uts}, event_id) FILTER (WHERE kind = 'complete') AS c
+  FROM ev GROUP BY run_id),
+runs AS (
+  SELECT s.id, s.s.job_name AS job_name, s.s.provider AS provider, coalesce(eff.c.status, 'running') AS status,
+         coalesce(eff.rw, 0) AS rows_written, coalesce(eff.rf, 0) AS rows_failed,
+         s.s.ts AS started_at, eff.c.ts AS completed_at, eff.hb AS last_heartbeat,
+         CAST(round((epoch_us(eff.c.ts) - epoch_us(s.s.ts)) / 1000.0) AS BIGINT) AS elapsed_ms
+  FROM starts s LEFT JOIN eff ON eff.run_id = s.id)
+"""
+
+RUN_ELAPSED_MS_SQL = f"WITH {RUNS_CTE} SELECT id, elapsed_ms FROM runs"
+
+GET_RUN_SQL = f"""WITH {RUNS_CTE}
+SELECT id, job_name, status, rows_written, rows_failed, started_at, completed_at, elapsed_ms FROM runs
+WHERE id = (SELECT min(run_id) FROM run_events WHERE kind = 'start')
+"""
+
+STUCK_RUNS_SQL = f"""WITH {RUNS_CTE}
+SELECT id, job_name, started_at, last_heartbeat FROM runs
+WHERE status = 'running' AND (last_heartbeat IS NULL OR last_heartbeat < TIMESTAMP '2025-06-01 23:45:00')
+"""
+
+RECENT_RUNS_SQL = f"""WITH {RUNS_CTE}
+SELECT id, job_name, status, started_at, completed_at, rows_written FROM runs
+ORDER BY started_at DESC, id DESC LIMIT 50
+"""
+
+JOB_RUNS_SUMMARY_SQL = f"""WITH {RUNS_CTE}
+SELECT job_name, provider, status, count(*) AS run_count, avg(elapsed_ms) AS avg_duration_ms,
+       sum(rows_written) AS total_rows, max(started_at) AS last_run_at,
+       count(*) FILTER (WHERE status = 'failure') AS failure_count
+FROM runs WHERE started_at > TIMESTAMP '2025-06-01 00:00:00' GROUP BY job_name, provider, status
+"""
+
+CLEANUP_OLD_RUNS_SQL = f"""WITH {RUNS_CTE}
+SELECT count(*) FILTER (WHERE completed_at < TIMESTAMP '2025-03-04 00:00:00') AS deleted,
+       count(*) FILTER (WHERE completed_at IS NULL OR completed_at >= TIMESTAMP '2025-03-04 00:00:00') AS remaining
+FROM runs
+"""
