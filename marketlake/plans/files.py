@@ -37,6 +37,12 @@ class IngestResult:
     table: DataFrame        # winning rows, public and hidden columns
     quarantine: DataFrame   # path, line_no, stage, reasons
     report: DataFrame       # per path: lines, ingested
+    cached: tuple = ()      # intermediate frames shared by the three outputs
+
+    def release(self) -> None:
+        """Drop the shared intermediates once the outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def ndjson_read(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
@@ -65,7 +71,7 @@ def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[st
     spec = SPEC_OF_KIND[kind]
     order = order or ["path", "line_no"]
     decoded = ndjson.decode(lines)
-    parsed = ndjson.coerce(decoded.where("decoded"), kind)
+    parsed = ndjson.coerce(decoded.where("decoded"), kind).persist()
     ok = parsed.where(F.size("_coerce_errors") == 0)
     rows = ok.select(
         *ndjson.model_fields(kind),
@@ -75,7 +81,7 @@ def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[st
         F.lit(0).cast("long").alias("seq"),
         F.current_timestamp().alias("received_at"),
     )
-    checked = CHECK_OF_KIND[kind](rows, tenants)
+    checked = CHECK_OF_KIND[kind](rows, tenants).persist()
     valid, rejects = split(checked)
     winners = latest_by(valid, spec.key, order="_src_order")
     table = stamp_new_rows(winners, spec).select(*spec.names, "_seq")
@@ -93,7 +99,7 @@ def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[st
         .join(valid.groupBy(F.col("_src_path").alias("path")).agg(F.count(F.lit(1)).alias("ingested")), "path", "left")
         .select("path", "lines", F.coalesce("ingested", F.lit(0)).cast("long").alias("ingested"))
     )
-    return IngestResult(table, quarantine, report)
+    return IngestResult(table, quarantine, report, (parsed, checked))
 
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | None) -> DataFrame:
@@ -105,6 +111,7 @@ def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | Non
     layout.write_table(res.table, spec, path)
     res.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/{kind}")
     res.report.write.mode("overwrite").parquet(f"{root}/reports/{kind}")
+    res.release()
     return layout.public(layout.read_table(spark, spec, path), spec)
 
 
@@ -319,5 +326,6 @@ def dlq_reingest(spark: SparkSession, data_dir: str, store: str | None = None) -
     path = f"{root}/bars"
     layout.write_table(res.table, specs.BARS, path)
     res.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    res.release()
     return layout.public(layout.read_table(spark, specs.BARS, path), specs.BARS)
 

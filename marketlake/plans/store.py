@@ -149,10 +149,14 @@ def merge_by_key(spark: SparkSession, data_dir: str, store: str | None = None) -
     n = feed.select("seq").distinct().count()
     split_seq = kth_smallest(feed, "seq", (n + 1) // 2) if n else None
     valid, _ = split(checked_feed(spark, data_dir, "bar_feed"))
-    early = valid.where(F.col("_seq") <= F.lit(split_seq)) if split_seq is not None else valid.where(F.lit(False))
-    late = valid.where(F.col("_seq") > F.lit(split_seq)) if split_seq is not None else valid
-    layout.write_table(build_table(early, spec), spec, path)
-    layout.merge_into(spark, spec, path, latest_by(late, spec.key), mode="replace")
+    valid = valid.persist()
+    try:
+        early = valid.where(F.col("_seq") <= F.lit(split_seq)) if split_seq is not None else valid.where(F.lit(False))
+        late = valid.where(F.col("_seq") > F.lit(split_seq)) if split_seq is not None else valid
+        layout.write_table(build_table(early, spec), spec, path)
+        layout.merge_into(spark, spec, path, latest_by(late, spec.key), mode="replace")
+    finally:
+        valid.unpersist()
     return layout.public(layout.read_table(spark, spec, path), spec)
 
 
