@@ -115,6 +115,43 @@ def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | Non
     return layout.public(layout.read_table(spark, spec, path), spec)
 
 
+def ndjson_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Ingest every bars, fundamentals, news and options file into its table.
+
+    Returns the ingest report: per kind and file, the lines read (blank and
+    comment lines skipped) and the rows ingested (valid lines).
+    """
+    root = store or run_dir(spark, "ingest")
+    out = None
+    for kind in ("bars", "fundamentals", "news", "options"):
+        _ingest_kind(spark, data_dir, kind, root)
+        rep = spark.read.parquet(f"{root}/reports/{kind}").select(F.lit(kind).alias("kind"), "path", "lines", "ingested")
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def coerce_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every ingest line by its kind's record model.
+
+    One row per non-skipped line: ``coerced`` is true when the line is one
+    JSON object whose required fields are present and whose values all
+    parse; ``errors`` lists what failed (field and reason).
+    """
+    lines = load(spark, data_dir, "file_lines").where(F.col("kind") != "deadletter")
+    decoded = ndjson.decode(lines.select("line_id", "kind", "path", "line_no", "line"))
+    out = decoded.where(~F.col("decoded")).select(
+        "line_id", "kind", "path", "line_no", F.lit(False).alias("coerced"),
+        F.array(F.lit("line:not a JSON object")).alias("errors"),
+    )
+    for kind in ("bars", "fundamentals", "news", "options"):
+        part = ndjson.coerce(decoded.where(F.col("decoded") & (F.col("kind") == kind)), kind).select(
+            "line_id", "kind", "path", "line_no", (F.size("_coerce_errors") == 0).alias("coerced"),
+            F.col("_coerce_errors").alias("errors"),
+        )
+        out = out.unionByName(part)
+    return out
+
+
 def ndjson_ingest_bars(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ingest every bars file into an empty bars table (7-day chunks)."""
     return _ingest_kind(spark, data_dir, "bars", store)

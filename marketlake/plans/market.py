@@ -168,15 +168,21 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reject_summary(checked)
 
 
-def refused_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every refused tenant-feed delivery with the columns that broke a rule."""
+def refused_deliveries(spark: SparkSession, data_dir: str, feeds=None) -> DataFrame:
+    """Every refused delivery with the columns that broke a rule (tenant feeds by default)."""
     out = None
-    for feed in ("bar_feed", "option_feed", "fundamental_feed", "news_feed"):
+    for feed in feeds or ("bar_feed", "option_feed", "fundamental_feed", "news_feed"):
         part = quality.refused_columns(checked_feed(spark, data_dir, feed), feed)
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table constraints applied to all six feeds: each refused delivery
+    (distinct feed and seq) with the sorted input columns that break a rule."""
+    return refused_deliveries(spark, data_dir, feeds=tuple(FEED_OF.values()))
+
+
 
 # Reference SQL (DuckDB) for the jobs above whose whole result SQL can state.
 _BARS = f"WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE}"

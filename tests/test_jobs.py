@@ -148,3 +148,17 @@ def test_cascade_delete_removes_only_the_tenant(spark, small_dir, scratch):
     owned = built_table(spark, small_dir, "bars").where(F.col("tenant_id") == birch).count()
     assert out["bars"]["rows_before"] - out["bars"]["rows_after"] == owned
     assert out["tenants"]["rows_before"] - out["tenants"]["rows_after"] == 1
+
+
+def test_check_constraints_lists_each_refused_delivery_once(spark, small_dir):
+    from marketlake.plans import files
+    from marketlake.sources.feeds import checked_feed
+
+    got = market.check_constraints(spark, small_dir)
+    assert got.count() == got.select("feed", "seq").distinct().count()
+    for feed in ("bar_feed", "signal_feed", "ohlcv_feed"):
+        refused = checked_feed(spark, small_dir, feed).where(F.size("_broken") > 0).select("_seq").distinct().count()
+        assert got.where(F.col("feed") == feed).count() == refused
+    lines = files.coerce_records(spark, small_dir)
+    assert lines.count() == files.ndjson_read(spark, small_dir).count()
+    assert lines.where("coerced").count() <= files.ndjson_read(spark, small_dir).where("decoded").count()
