@@ -109,12 +109,7 @@ def merge_frames(target: DataFrame, changes: DataFrame, spec: specs.TableSpec, m
         newer = in_c & (~in_t)
     else:
         newer = in_c & (~in_t | (F.col("c._seq") > F.col("t._seq")))
-    if mode == "diff":
-        changed = newer & (~in_t | _differs(spec, "t", "c"))
-    elif mode == "first":
-        changed = newer
-    else:
-        changed = newer
+    changed = newer & (~in_t | _differs(spec, "t", "c")) if mode == "diff" else newer
 
     outcome = (
         F.when(newer & ~in_t, F.lit(INSERTED))
@@ -129,11 +124,13 @@ def merge_frames(target: DataFrame, changes: DataFrame, spec: specs.TableSpec, m
             continue
         new = F.col(f"c.{name}") if name in changes.columns else F.lit(None).cast(spec.dtype(name))
         old = F.col(f"t.{name}")
-        if name == "id" and "id" not in key:
+        if name == "created_at":
+            cols.append(F.when(in_t, old).otherwise(F.col("c.received_at")).alias(name))
+        elif name == "id":
             derived = ident_from(*[F.col(k) for k in key])
             cols.append(F.when(in_t, old).otherwise(F.coalesce(new, derived)).alias(name))
-        elif name == "created_at":
-            cols.append(F.when(in_t, old).otherwise(F.col("c.received_at")).alias(name))
+        elif name in spec.kept_on_match:
+            cols.append(F.when(in_t, old).otherwise(new).alias(name))
         elif name == "updated_at":
             cols.append(F.when(changed, F.col("c.received_at")).otherwise(old).alias(name))
         else:

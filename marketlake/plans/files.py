@@ -185,10 +185,6 @@ def write_lines_file(df: DataFrame, line_col: str, order: list[str], dest: str)
     publish_single_file(df.sparkSession, staging, dest)
 
 
-BAR_EXPORT_COLUMNS = ["ts", "tenant_id", "vendor", "symbol", "timeframe", "open_price", "high_price",
-                      "low_price", "close_price", "volume", "id"]
-
-
 def export_slice(table: DataFrame, spec: specs.TableSpec, tenants: DataFrame, tenant: str | None, start, end,
                  vendor=None, symbol=None, timeframe=None) -> DataFrame:
     """One tenant's filtered slice with its NDJSON line (time order)."""

@@ -141,9 +141,7 @@ MAX_VENDOR_LEN = 50
 MAX_SYMBOL_LEN = 20
 MAX_TIMEFRAME_LEN = 16
 
-# Allowed values of the outbox and run-tracking enumerations.
+# Allowed values of the outbox enumerations and of option types.
 OUTBOX_STATUSES = ("queued", "running", "completed", "failed", "deadletter")
 OUTBOX_PRIORITIES = ("low", "medium", "high", "urgent")
-RUN_MODES = ("live", "backfill")
-RUN_STATUSES = ("running", "success", "failure", "cancelled")
 OPTION_TYPES = ("C", "P")
