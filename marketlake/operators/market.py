@@ -115,12 +115,17 @@ def data_freshness(bars: DataFrame, fundamentals: DataFrame, news: DataFrame) ->
 def bucket_col(ts: Column, width: str) -> Column:
     """Start of the bucket of ``width`` holding ``ts``.
 
-    Days and hours start at 00:00 UTC, weeks on Monday (``date_trunc``);
-    other widths are epoch-aligned windows.
+    Days and hours start at 00:00 UTC, weeks on Monday (``date_trunc``, or a
+    Monday-aligned window for widths in whole weeks of days); other widths are
+    epoch-aligned windows.
     """
     units = {"1 day": "day", "1 week": "week", "1 hour": "hour", "1 minute": "minute", "1 month": "month"}
     if width in units:
         return F.date_trunc(units[width], ts)
+    n, unit = width.split()
+    if unit.startswith("day") and int(n) % 7 == 0:
+        # whole weeks: 1970-01-01 was a Thursday, so shift the origin to Monday
+        return F.window(ts, width, startTime="4 days").getField("start")
     return F.window(ts, width).getField("start")
 
 

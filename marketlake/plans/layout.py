@@ -63,6 +63,10 @@ def read_table(spark: SparkSession, spec: specs.TableSpec, path: str, start=None
     whole chunk folders, and is pushed into the Parquet reader for row-group
     skipping inside the chunks it opens.
     """
+    if isinstance(start, dt.datetime):
+        start = start.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(end, dt.datetime):
+        end = end.strftime("%Y-%m-%d %H:%M:%S.%f")
     schema = stored_schema(spec)
     if not path_exists(spark, path):
         df = spark.createDataFrame([], schema)

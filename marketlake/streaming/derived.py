@@ -79,11 +79,11 @@ def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout
                 .distinct()
                 .persist()
             )
-            days = sorted(r[0] for r in touched.select(F.to_date("bucket")).distinct().collect())
-            if days:
-                lo, hi = days[0], days[-1]
-                stored = layout.read_table(spark, specs.BARS, bars_path, start=f"{lo} 00:00:00",
-                                           end=f"{hi} 23:59:59.999999")
+            span = touched.agg(
+                F.min("bucket").alias("lo"), F.max(F.col("bucket") + F.expr(f"interval {width}")).alias("hi")
+            ).first()
+            if span["lo"] is not None:
+                stored = layout.read_table(spark, specs.BARS, bars_path, start=span["lo"], end=span["hi"])
                 stored = stored.withColumn("bucket", market_ops.bucket_col(F.col("ts"), width))
                 stored = stored.join(touched, ["tenant_id", "vendor", "symbol", "timeframe", "bucket"], "left_semi")
                 fresh = market_ops.ohlcv_rollup(stored.drop("bucket"), timeframe, width)

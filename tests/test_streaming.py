@@ -1,6 +1,8 @@
 import os
 import time
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -95,7 +97,8 @@ def test_run_state_stream_equals_batch(spark, small_dir, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
-def test_rollup_stream_equals_batch_rollup(spark, small_dir, scratch):
+@pytest.mark.parametrize("width", ["1 day", "7 days"])
+def test_rollup_stream_equals_batch_rollup(spark, small_dir, scratch, width):
     from marketlake.operators.market import ohlcv_rollup
 
     feed = load(spark, small_dir, "bar_feed")
@@ -103,7 +106,9 @@ def test_rollup_stream_equals_batch_rollup(spark, small_dir, scratch):
     write_parts(feed, src_dir, ["received_at", "seq"], 3)
     store = StoreLayout(f"{scratch}/store")
     src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{src_dir}/*")
-    derived.run_rollup_stream(spark, src, store, load(spark, small_dir, "tenants")).awaitTermination()
+    derived.run_rollup_stream(spark, src, store, load(spark, small_dir, "tenants"), width=width).awaitTermination()
     got = layout.read_table(spark, derived.ROLLUP, store.table(derived.ROLLUP.name)).select(*derived.ROLLUP.names)
-    want = ohlcv_rollup(built_table(spark, small_dir, "bars")).select(*derived.ROLLUP.names)
+    want = ohlcv_rollup(built_table(spark, small_dir, "bars"), width=width).select(*derived.ROLLUP.names)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    if width == "7 days":
+        assert all(r["bucket"].weekday() == 0 for r in got.select("bucket").collect())
