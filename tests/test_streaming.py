@@ -112,3 +112,25 @@ def test_rollup_stream_equals_batch_rollup(spark, small_dir, scratch, width):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     if width == "7 days":
         assert all(r["bucket"].weekday() == 0 for r in got.select("bucket").collect())
+
+
+def test_retried_batch_duplicates_nothing(spark, small_dir, scratch):
+    from marketlake.sources import deadletter
+    from marketlake.streaming.ingest import apply_feed_batch
+
+    feed = load(spark, small_dir, "bar_feed")
+    tenants = load(spark, small_dir, "tenants")
+    store = StoreLayout(f"{scratch}/store")
+    first = apply_feed_batch(feed, 3, "bar_feed", store, tenants)
+    table = public_rows(layout.read_table(spark, specs.BARS, store.table("bars")), specs.BARS,
+                        list(specs.BARS.key) + list(specs.BARS.measures) + ["updated_at"])
+    letters = deadletter.read_dead_letters(spark, store.deadletters("bar_feed")).count()
+    refused = spark.read.parquet(store.refusals("bar_feed")).count()
+    again = apply_feed_batch(feed, 3, "bar_feed", store, tenants)
+    assert again["written"] == 0 and again["received"] == first["received"]
+    assert deadletter.read_dead_letters(spark, store.deadletters("bar_feed")).count() == letters
+    assert spark.read.parquet(store.refusals("bar_feed")).count() == refused > 0
+    assert public_rows(layout.read_table(spark, specs.BARS, store.table("bars")), specs.BARS,
+                       list(specs.BARS.key) + list(specs.BARS.measures) + ["updated_at"]) == table
+    reports = spark.read.parquet(store.reports("bar_feed"))
+    assert reports.count() == 1
