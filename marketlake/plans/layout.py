@@ -89,16 +89,36 @@ def public(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return df.select(*spec.names)
 
 
+# Sessions shuffling into at most this many partitions write without
+# re-clustering: their file count (partitions x chunks) is small anyway.
+CLUSTER_WRITES_ABOVE_PARTITIONS = 64
+
+
+def clustered_by_time(df: DataFrame, time_col: str) -> DataFrame:
+    """Cluster rows by chunk before a partitioned write.
+
+    After a shuffle on the key every task holds rows of every chunk, so a
+    partitioned write would produce tasks x chunks small files. For large
+    inputs the ``rebalance`` hint hash-clusters rows by chunk and lets
+    adaptive execution split a hot chunk over several tasks and merge small
+    ones, so files stay few and of a reasonable size without a sampling pass.
+    """
+    shuffle_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if shuffle_parts > CLUSTER_WRITES_ABOVE_PARTITIONS:
+        df = df.hint("rebalance", "chunk")
+    return df.sortWithinPartitions("chunk", time_col)
+
+
 def write_table(df: DataFrame, spec: specs.TableSpec, path: str) -> None:
     """Replace the whole table at ``path`` with ``df`` (public plus hidden columns)."""
     cols = spec.names + hidden_columns(spec)
-    out = with_chunk(df.select(*cols), spec).sortWithinPartitions("chunk", spec.time_col)
+    out = clustered_by_time(with_chunk(df.select(*cols), spec), spec.time_col)
     out.write.mode("overwrite").partitionBy("chunk").parquet(path)
 
 
-def _overwrite_chunks(df: DataFrame, path: str) -> None:
+def _overwrite_chunks(df: DataFrame, path: str, time_col: str) -> None:
     (
-        df.sortWithinPartitions("chunk")
+        clustered_by_time(df, time_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("chunk")
@@ -169,7 +189,7 @@ def merge_into(
             rewrite = [r["chunk"] for r in per_chunk if r["ins"] + r["upd"] + r["adv"] > 0]
             if rewrite:
                 cols = spec.names + hidden_columns(spec) + ["chunk"]
-                _overwrite_chunks(merged.where(F.col("chunk").isin(rewrite)).select(*cols), path)
+                _overwrite_chunks(merged.where(F.col("chunk").isin(rewrite)).select(*cols), path, spec.time_col)
             return MergeResult(
                 changes=sum(r["given"] for r in per_chunk),
                 inserted=sum(r["ins"] for r in per_chunk),
@@ -190,7 +210,7 @@ def _insert_all(spark: SparkSession, spec: specs.TableSpec, path: str, changes:
     obs = Observation(f"insert-{uuid.uuid4().hex[:8]}")
     cols = spec.names + hidden_columns(spec) + ["chunk"]
     rows = stamp_new_rows(changes, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
-    _overwrite_chunks(rows, path)
+    _overwrite_chunks(rows, path, spec.time_col)
     n = int(obs.get.get("n", 0) or 0)
     chunks = len(chunk_dirs(spark, path))
     return MergeResult(changes=n, inserted=n, chunks_touched=chunks, chunks_rewritten=chunks)

@@ -107,3 +107,19 @@ def test_first_mode_keeps_existing_rows(spark, scratch):
     assert res.inserted == 1
     closes = sorted(float(r["close_price"]) for r in table_rows(spark, path).values())
     assert closes == [2.0, 5.0]
+
+
+def test_large_shuffle_writes_are_clustered_by_chunk(spark, scratch):
+    rows = [bar(i, t=f"2025-03-{3 + i % 20:02d} 10:00:00", symbol=f"s{i % 7}", c=float(i)) for i in range(1, 200)]
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        path = f"{scratch}/bars"
+        layout.write_table(build_table(valid_bars(spark, rows), specs.BARS), specs.BARS, path)
+        more = latest_by(valid_bars(spark, [bar(500, t="2025-03-05 11:00:00", c=9.0)]), specs.BARS.key)
+        layout.merge_into(spark, specs.BARS, path, more)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    chunks = files_by_chunk(path)
+    # without clustering each of the 100 shuffle partitions would write a file into every chunk
+    assert sum(len(f) for f in chunks.values()) < 10 * len(chunks)
+    assert len(table_rows(spark, path)) == len({(r[6], r[4]) for r in rows}) + 1
