@@ -103,10 +103,29 @@ def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[st
 
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | None) -> DataFrame:
-    spec = SPEC_OF_KIND[kind]
     root = store or run_dir(spark, f"ingest-{kind}")
     lines = load(spark, data_dir, "file_lines").where(F.col("kind") == kind).select("path", "line_no", "line")
-    res = ingest_lines(lines, kind, load(spark, data_dir, "tenants"))
+    return _write_ingest(spark, lines, kind, load(spark, data_dir, "tenants"), root)
+
+
+def ingest_files(spark: SparkSession, files, kind: str, tenants: DataFrame, store: str | None = None,
+                 path_column: str | None = None) -> DataFrame:
+    """Ingest NDJSON files (gzip by suffix) of one kind into an empty table under ``store``.
+
+    ``files`` is a path, glob or list of paths; ``path_column`` names a
+    partition column holding each file's logical path when the files were
+    laid out partitioned by it. Writes the table in time chunks, the
+    quarantine (undecodable, uncoercible and invalid lines with path and line
+    number) and the per-file report, and returns the table.
+    """
+    root = store or run_dir(spark, f"ingest-{kind}")
+    lines = ndjson.read_lines(spark, files, path_column=path_column)
+    return _write_ingest(spark, lines, kind, tenants, root)
+
+
+def _write_ingest(spark: SparkSession, lines: DataFrame, kind: str, tenants: DataFrame, root: str) -> DataFrame:
+    spec = SPEC_OF_KIND[kind]
+    res = ingest_lines(lines, kind, tenants)
     path = f"{root}/{spec.name}"
     layout.write_table(res.table, spec, path)
     res.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/{kind}")
