@@ -151,6 +151,12 @@ class MergeResult:
     chunks_rewritten: int = 0
 
 
+# A batch of at most this many changes is merged by broadcasting its keys:
+# stored rows are not shuffled, and chunks that only gain new keys get the
+# new rows appended instead of being rewritten.
+BROADCAST_MERGE_MAX_CHANGES = 1_000_000
+
+
 def merge_into(
     spark: SparkSession,
     spec: specs.TableSpec,
@@ -160,11 +166,19 @@ def merge_into(
 ) -> MergeResult:
     """Merge ``changes`` (valid, normalised, one row per key) into the table at ``path``.
 
-    See ``marketlake.operators.keyed.merge_frames`` for the modes. The merged
-    rows of the touched chunks are persisted once; their outcome counts pick
-    the chunks to rewrite, which then replace their folders through a
-    dynamic partition overwrite (Spark stages the new files and swaps the
-    partitions at commit, so the chunks being read stay intact until then).
+    See ``marketlake.operators.keyed.merge_frames`` for the modes.
+
+    * A batch of bounded size broadcasts its keys to find the stored rows it
+      matches (the table's touched chunks are scanned, not shuffled). Only
+      chunks where a matched key really changes are rewritten; chunks that
+      merely gain new keys get the new rows appended as new files.
+    * A larger batch joins the touched chunks with the changes in one shuffle
+      and rewrites every chunk with an insert or update.
+
+    Rewrites replace chunk folders through a dynamic partition overwrite
+    (Spark stages the new files and swaps the partitions at commit, so the
+    chunks being read stay intact until then). Every path is idempotent: a
+    replayed batch matches its own earlier writes and changes nothing.
     Returns the counts of the write; ``changes`` is the number of change rows.
     """
     changes = with_chunk(changes, spec)
@@ -176,34 +190,80 @@ def merge_into(
         touched = sorted(r[0] for r in changes.select("chunk").distinct().collect())
         if not touched:
             return MergeResult()
-        target = read_table(spark, spec, path).where(F.col("chunk").isin([c for c in touched if c in existing]))
-        merged = with_chunk(merge_frames(target.drop("chunk"), changes.drop("chunk"), spec, mode), spec).persist()
-        try:
-            per_chunk = merged.groupBy("chunk").agg(
-                F.count_if(F.col("_outcome") == INSERTED).alias("ins"),
-                F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
-                F.count_if(F.col("_outcome") == UNCHANGED).alias("same"),
-                F.count_if(F.col("_advanced")).alias("adv"),
-                F.count_if(F.col("_in_changes")).alias("given"),
-            ).collect()
-            rewrite = [r["chunk"] for r in per_chunk if r["ins"] + r["upd"] + r["adv"] > 0]
-            if rewrite:
-                cols = spec.names + hidden_columns(spec) + ["chunk"]
-                _overwrite_chunks(merged.where(F.col("chunk").isin(rewrite)).select(*cols), path, spec.time_col)
-            return MergeResult(
-                changes=sum(r["given"] for r in per_chunk),
-                inserted=sum(r["ins"] for r in per_chunk),
-                updated=sum(r["upd"] for r in per_chunk),
-                unchanged=sum(r["same"] for r in per_chunk),
-                chunks_touched=len(touched),
-                chunks_rewritten=len(rewrite),
-            )
-        finally:
-            merged.unpersist()
+        n = changes.count()
+        if n <= BROADCAST_MERGE_MAX_CHANGES:
+            return _merge_by_broadcast_keys(spark, spec, path, changes, mode, touched, existing, n)
+        res = _merge_chunks(spark, spec, path, changes, mode, touched, existing)
+        res.chunks_touched = len(touched)
+        return res
     finally:
         changes.unpersist()
 
 
+def _merge_chunks(spark, spec, path, changes, mode, chunks, existing) -> MergeResult:
+    """Full merge of ``changes`` with every stored row of ``chunks``; rewrites changed chunks."""
+    target = read_table(spark, spec, path).where(F.col("chunk").isin([c for c in chunks if c in existing]))
+    merged = with_chunk(merge_frames(target.drop("chunk"), changes.drop("chunk"), spec, mode), spec).persist()
+    try:
+        per_chunk = merged.groupBy("chunk").agg(
+            F.count_if(F.col("_outcome") == INSERTED).alias("ins"),
+            F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
+            F.count_if(F.col("_outcome") == UNCHANGED).alias("same"),
+            F.count_if(F.col("_advanced")).alias("adv"),
+            F.count_if(F.col("_in_changes")).alias("given"),
+        ).collect()
+        rewrite = [r["chunk"] for r in per_chunk if r["ins"] + r["upd"] + r["adv"] > 0]
+        if rewrite:
+            cols = spec.names + hidden_columns(spec) + ["chunk"]
+            _overwrite_chunks(merged.where(F.col("chunk").isin(rewrite)).select(*cols), path, spec.time_col)
+        return MergeResult(
+            changes=sum(r["given"] for r in per_chunk),
+            inserted=sum(r["ins"] for r in per_chunk),
+            updated=sum(r["upd"] for r in per_chunk),
+            unchanged=sum(r["same"] for r in per_chunk),
+            chunks_touched=len(chunks),
+            chunks_rewritten=len(rewrite),
+        )
+    finally:
+        merged.unpersist()
+
+
+def _merge_by_broadcast_keys(spark, spec, path, changes, mode, touched, existing, n) -> MergeResult:
+    key = list(spec.key)
+    old = [c for c in touched if c in existing]
+    target = read_table(spark, spec, path).where(F.col("chunk").isin(old))
+    # stored rows whose key is in the batch: the batch's keys are broadcast (at most n rows)
+    hits = target.join(F.broadcast(changes.select(*key)), key, "left_semi").persist()
+    try:
+        hit_keys = F.broadcast(hits.select(*key))
+        outcome = merge_frames(hits.drop("chunk"), changes.join(hit_keys, key, "left_semi").drop("chunk"), spec, mode)
+        per_chunk = with_chunk(outcome, spec).groupBy("chunk").agg(
+            F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
+            F.count_if(F.col("_outcome") == UNCHANGED).alias("same"),
+            F.count_if(F.col("_advanced")).alias("adv"),
+        ).collect()
+        rewrite = sorted(r["chunk"] for r in per_chunk if r["upd"] + r["adv"] > 0)
+        res = MergeResult(changes=n, chunks_touched=len(touched))
+        if rewrite:
+            part = _merge_chunks(spark, spec, path, changes.where(F.col("chunk").isin(rewrite)), mode, rewrite, existing)
+            res.inserted += part.inserted
+            res.updated += part.updated
+            res.unchanged += part.unchanged
+            res.chunks_rewritten = part.chunks_rewritten
+        res.unchanged += sum(r["same"] for r in per_chunk if r["chunk"] not in rewrite)
+        # keys new to the table in the other chunks: appended as new files
+        fresh = changes.where(~F.col("chunk").isin(rewrite)) if rewrite else changes
+        fresh = fresh.join(hit_keys, key, "left_anti")
+        obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
+        cols = spec.names + hidden_columns(spec) + ["chunk"]
+        rows = stamp_new_rows(fresh, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
+        clustered_by_time(rows, spec.time_col).write.mode("append").partitionBy("chunk").parquet(path)
+        res.inserted += int(obs.get.get("n", 0) or 0)
+        return res
+    finally:
+        hits.unpersist()
+
+
 def _insert_all(spark: SparkSession, spec: specs.TableSpec, path: str, changes: DataFrame) -> MergeResult:
     """First write into an empty table: every change is an insert, so no join is
     needed and the counts are observed during the write itself."""

@@ -123,3 +123,27 @@ def test_large_shuffle_writes_are_clustered_by_chunk(spark, scratch):
     # without clustering each of the 100 shuffle partitions would write a file into every chunk
     assert sum(len(f) for f in chunks.values()) < 10 * len(chunks)
     assert len(table_rows(spark, path)) == len({(r[6], r[4]) for r in rows}) + 1
+
+
+def test_inserts_are_appended_without_rewriting(spark, scratch):
+    path = f"{scratch}/bars"
+    layout.merge_into(spark, specs.BARS, path, latest_by(valid_bars(spark, [bar(1), bar(2, t="2025-03-04 10:00:00")]), specs.BARS.key))
+    old = files_by_chunk(path)["chunk=2025-02-27"]
+    res = layout.merge_into(spark, specs.BARS, path, latest_by(valid_bars(spark, [bar(3, t="2025-03-05 10:00:00")]), specs.BARS.key))
+    now = files_by_chunk(path)["chunk=2025-02-27"]
+    assert res.inserted == 1 and res.chunks_rewritten == 0
+    assert set(old) < set(now)
+    assert len(table_rows(spark, path)) == 3
+
+
+def test_large_batch_path_gives_the_same_table(spark, scratch, monkeypatch):
+    first = [bar(1, c=1.0), bar(2, t="2025-04-20 10:00:00", c=5.0), bar(3, t="2025-03-04 10:00:00")]
+    later = [bar(5, c=None), bar(6, t="2025-05-20 10:00:00"), bar(0, t="2025-03-04 10:00:00", c=7.0)]
+    out = []
+    for limit in (layout.BROADCAST_MERGE_MAX_CHANGES, 0):
+        monkeypatch.setattr(layout, "BROADCAST_MERGE_MAX_CHANGES", limit)
+        path = f"{scratch}/bars-{limit}"
+        for rows in (first, later):
+            layout.merge_into(spark, specs.BARS, path, latest_by(valid_bars(spark, rows), specs.BARS.key))
+        out.append({k: (r["close_price"], r["_seq"], r["id"]) for k, r in table_rows(spark, path).items()})
+    assert out[0] == out[1] and len(out[0]) == 4
