@@ -8,6 +8,8 @@ persists between runs and a processing-time trigger to keep them running.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,44 +161,44 @@ def tracked_backfill(spark: SparkSession, data_dir: str, job_name: str = "ohlcv_
         feed = feed.where(F.col("provider") == provider)
     feed = feed.where((F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp")))
     checked = check_ohlcv(feed).persist()
+    run_id = int(time.time() * 1_000_000)
     try:
         deliveries = checked.dropDuplicates(["_seq"])
         valid, _ = split(deliveries)
         layout.merge_into(spark, specs.OHLCV, st.table(specs.OHLCV.name), latest_by(valid, specs.OHLCV.key), mode="diff")
+        ok = F.size("_broken") == 0
+        # collect_set merges per-partition sets, so its size is bounded by the distinct symbols
         stats = deliveries.agg(
-            F.count_if(F.size("_broken") == 0).alias("rows_written"),
-            F.count_if(F.size("_broken") > 0).alias("rows_failed"),
-            F.array_sort(F.collect_set(F.when(F.size("_broken") == 0, F.col("symbol")))).alias("symbols"),
-            F.min(F.when(F.size("_broken") == 0, F.col("ts"))).alias("min_ts"),
-            F.max(F.when(F.size("_broken") == 0, F.col("ts"))).alias("max_ts"),
+            F.count_if(ok).alias("rows_written"),
+            F.count_if(~ok).alias("rows_failed"),
+            F.array_sort(F.collect_set(F.when(ok, F.col("symbol")))).alias("symbols"),
+            F.min(F.when(ok, F.col("ts"))).alias("min_ts"),
+            F.max(F.when(ok, F.col("ts"))).alias("max_ts"),
+        )
+        calls = F.array(*[
+            F.struct(F.lit(run_id * 10 + i).cast("long").alias("event_id"), F.lit(kind).alias("kind"))
+            for i, kind in enumerate(("start", "progress", "complete"), start=1)
+        ])
+        events = stats.select(F.explode(calls).alias("e"), "*").select(
+            F.col("e.event_id").alias("event_id"), F.lit(run_id).cast("long").alias("run_id"),
+            F.col("e.kind").alias("kind"), F.current_timestamp().alias("ts"),
+            F.lit(job_name).alias("job_name"), F.lit("ohlcv").alias("dataset_name"),
+            F.lit(provider).cast("string").alias("provider"), F.lit("backfill").alias("mode"),
+            F.to_json(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end"),
+                               F.lit(provider).cast("string").alias("provider"))).alias("config"),
+            F.lit(None).cast("string").alias("pipeline_version"),
+            F.when(F.col("e.kind") == "progress", F.col("rows_written")).alias("rows_written"),
+            F.when(F.col("e.kind") == "progress", F.col("rows_failed")).alias("rows_failed"),
+            F.when(F.col("e.kind") == "progress", F.col("symbols")).alias("symbols"),
+            F.when(F.col("e.kind") == "progress", F.col("min_ts")).alias("min_ts"),
+            F.when(F.col("e.kind") == "progress", F.col("max_ts")).alias("max_ts"),
+            F.when(F.col("e.kind") == "progress", F.lit(True)).alias("heartbeat"),
+            F.when(F.col("e.kind") == "complete", F.lit("success")).alias("status"),
+            F.lit(None).cast("string").alias("error_message"),
         )
+        events.write.mode("append").parquet(st.table("run_events"))
     finally:
-        pass
-    run_id = 1
-    events = stats.select(
-        F.array(
-            F.struct(F.lit(1).cast("long").alias("event_id"), F.lit("start").alias("kind")),
-            F.struct(F.lit(2).cast("long").alias("event_id"), F.lit("progress").alias("kind")),
-            F.struct(F.lit(3).cast("long").alias("event_id"), F.lit("complete").alias("kind")),
-        ).alias("_e"), "*",
-    ).select(F.explode("_e").alias("e"), "*").select(
-        F.col("e.event_id").alias("event_id"), F.lit(run_id).cast("long").alias("run_id"), F.col("e.kind").alias("kind"),
-        F.current_timestamp().alias("ts"),
-        F.lit(job_name).alias("job_name"), F.lit("ohlcv").alias("dataset_name"),
-        F.lit(provider).cast("string").alias("provider"), F.lit("backfill").alias("mode"),
-        F.to_json(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end"), F.lit(provider).cast("string").alias("provider"))).alias("config"),
-        F.lit(None).cast("string").alias("pipeline_version"),
-        F.when(F.col("e.kind") == "progress", F.col("rows_written")).alias("rows_written"),
-        F.when(F.col("e.kind") == "progress", F.col("rows_failed")).alias("rows_failed"),
-        F.when(F.col("e.kind") == "progress", F.col("symbols")).alias("symbols"),
-        F.when(F.col("e.kind") == "progress", F.col("min_ts")).alias("min_ts"),
-        F.when(F.col("e.kind") == "progress", F.col("max_ts")).alias("max_ts"),
-        F.when(F.col("e.kind") == "progress", F.lit(True)).alias("heartbeat"),
-        F.when(F.col("e.kind") == "complete", F.lit("success")).alias("status"),
-        F.lit(None).cast("string").alias("error_message"),
-    )
-    events.write.mode("append").parquet(st.table("run_events"))
-    checked.unpersist()
+        checked.unpersist()
     folded = run_ops.fold_runs(spark.read.parquet(st.table("run_events")))
     folded.write.mode("overwrite").parquet(st.table("job_runs"))
     return spark.read.parquet(st.table("job_runs")).where(F.col("id") == run_id).select(

@@ -162,3 +162,18 @@ def test_check_constraints_lists_each_refused_delivery_once(spark, small_dir):
     lines = files.coerce_records(spark, small_dir)
     assert lines.count() == files.ndjson_read(spark, small_dir).count()
     assert lines.where("coerced").count() <= files.ndjson_read(spark, small_dir).where("decoded").count()
+
+
+def test_tracked_backfill_records_the_run(spark, small_dir, scratch):
+    from marketlake.plans import streams
+
+    feed = load(spark, small_dir, "ohlcv_feed").toPandas().drop_duplicates("seq")
+    feed = feed[(feed.ts >= "2025-04-01") & (feed.ts < "2025-04-08")]
+    ok = feed[["open", "high", "low", "close", "volume"]].notna().all(axis=1)
+    run = streams.tracked_backfill(spark, small_dir, store=f"{scratch}/b").collect()
+    assert len(run) == 1
+    r = run[0]
+    assert (r["mode"], r["status"], r["job_name"]) == ("backfill", "success", "ohlcv_backfill")
+    assert r["rows_written"] == int(ok.sum()) and r["rows_failed"] == int((~ok).sum())
+    assert r["symbols"] == sorted(set(feed[ok].symbol.str.upper()))
+    assert r["min_ts"] == feed[ok].ts.min().to_pydatetime() and r["max_ts"] == feed[ok].ts.max().to_pydatetime()
