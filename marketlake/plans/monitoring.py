@@ -64,3 +64,28 @@ SELECT sink, date_trunc('hour', ts) AS bucket, count(*) AS attempts,
        count(*) / 3600.0 AS rate_per_s
 FROM a GROUP BY sink, date_trunc('hour', ts)
 """
+
+# Reference SQL (DuckDB) for the latency histogram and its interpolated percentiles.
+_BOUNDS = "[" + ", ".join(repr(b) for b in ops.LATENCY_BOUNDS) + "]"
+LATENCY_HISTOGRAM_SQL = f"""
+WITH a AS (SELECT DISTINCT entry_id, sink, latency_s FROM coordinator_log WHERE latency_s IS NOT NULL),
+h AS (SELECT sink, [{", ".join(f"count(*) FILTER (WHERE latency_s <= {b!r})" for b in ops.LATENCY_BOUNDS)}, count(*)] AS counts
+      FROM a GROUP BY sink),
+q AS (SELECT * FROM (VALUES (0.5, 'p50'), (0.95, 'p95'), (0.99, 'p99')) v(q, name)),
+r AS (SELECT h.sink, h.counts, q.name, h.counts[{len(ops.LATENCY_BOUNDS) + 1}] * q.q AS rank FROM h CROSS JOIN q),
+i AS (SELECT *, list_position(list_transform(counts, lambda c: c >= rank), true) AS idx FROM r),
+v AS (
+  SELECT sink, counts, name,
+         CASE WHEN idx > {len(ops.LATENCY_BOUNDS)} THEN {ops.LATENCY_BOUNDS[-1]!r}
+              ELSE (CASE WHEN idx = 1 THEN 0.0 ELSE {_BOUNDS}[idx - 1] END)
+                   + ({_BOUNDS}[idx] - (CASE WHEN idx = 1 THEN 0.0 ELSE {_BOUNDS}[idx - 1] END))
+                   * (rank - (CASE WHEN idx = 1 THEN 0 ELSE counts[idx - 1] END))
+                   / (counts[idx] - (CASE WHEN idx = 1 THEN 0 ELSE counts[idx - 1] END))
+         END AS value
+  FROM i)
+SELECT sink, counts,
+       max(value) FILTER (WHERE name = 'p50') AS p50,
+       max(value) FILTER (WHERE name = 'p95') AS p95,
+       max(value) FILTER (WHERE name = 'p99') AS p99
+FROM v GROUP BY sink, counts
+"""
