@@ -341,3 +341,10 @@ totals AS (
 SELECT f.feed, f.column_name, count(DISTINCT f.seq) AS rejected, count(DISTINCT f.seq) / t.n AS share
 FROM flags f JOIN totals t USING (feed) GROUP BY f.feed, f.column_name, t.n
 """)
+
+BARS_WINDOW_SQL = _BARS + f""",
+top AS (SELECT upper(symbol) AS s FROM bar_feed WHERE symbol IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT ts, tenant_id, vendor, symbol, timeframe, open_price, high_price, low_price, close_price, volume FROM bars
+WHERE tenant_id = {_ACME} AND symbol = (SELECT s FROM top) AND timeframe = '1m' AND vendor = 'tessera'
+  AND ts >= TIMESTAMP '2025-03-03 00:00:00' AND ts < TIMESTAMP '2025-06-02 00:00:00'
+"""

@@ -21,6 +21,7 @@ from marketlake.plans.common import tenant_id_for
 from marketlake.plans.outbox import outbox_table
 from marketlake.session import path_exists, remove_path, run_dir
 from marketlake.sources.feeds import built_table, checked_feed, load
+from marketlake.sources.feeds_sql import BARS_TABLE_CTE, KNOWN_TENANTS_CTE
 
 
 def _store(spark: SparkSession, store: str | None) -> str:
@@ -214,3 +215,26 @@ def tenant_cascade_delete(
     return spark.createDataFrame([(n, before[n], after[n]) for n in order],
                                  "table_name string, rows_before bigint, rows_after bigint")
 
+
+
+# Reference SQL (DuckDB) for the layout jobs: 7-day chunks counted from 1970-01-01.
+_CHUNK = "(TIMESTAMP '1970-01-01 00:00:00' + to_days(CAST(floor(datediff('day', DATE '1970-01-01', CAST(ts AS DATE)) / 7) * 7 AS INTEGER)))"
+_BARS_SQL = f"WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE}"
+
+CHUNKED_WRITE_SQL = _BARS_SQL + f"""
+SELECT ts, tenant_id, vendor, symbol, timeframe, close_price, {_CHUNK} AS chunk_start FROM bars
+"""
+
+COMPACT_COLD_CHUNKS_SQL = _BARS_SQL + f""",
+c AS (SELECT {_CHUNK} AS chunk_start FROM bars)
+SELECT chunk_start, count(*) AS rows FROM c
+WHERE chunk_start + INTERVAL 7 DAY <= TIMESTAMP '2025-06-30 00:00:00' - INTERVAL 90 DAY
+GROUP BY chunk_start
+"""
+
+APPLY_RETENTION_SQL = _BARS_SQL + f""",
+c AS (SELECT {_CHUNK} AS chunk_start FROM bars)
+SELECT chunk_start, count(*) AS rows_before,
+       CASE WHEN chunk_start + INTERVAL 7 DAY <= TIMESTAMP '2025-04-01 00:00:00' THEN 0 ELSE count(*) END AS rows_after
+FROM c GROUP BY chunk_start
+"""
