@@ -381,3 +381,17 @@ def dlq_reingest(spark: SparkSession, data_dir: str, store: str | None = None) -
     res.release()
     return layout.public(layout.read_table(spark, specs.BARS, path), specs.BARS)
 
+
+
+# Reference SQL (DuckDB): the oldest decodable dead-letter records, fields defaulted.
+DLQ_REPLAY_SQL = r"""
+WITH l AS (SELECT line_id, line FROM file_lines
+           WHERE kind = 'deadletter' AND NOT regexp_matches(line, '^\s*$') AND NOT regexp_matches(line, '^\s*#')),
+d AS (SELECT line_id, line FROM l WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT line_id,
+       coalesce(TRY_CAST(json_extract_string(line, '$.ts') AS DOUBLE), 0.0) AS ts,
+       coalesce(json_extract_string(line, '$.error'), '') AS error,
+       coalesce(CAST(json_extract(line, '$.metadata') AS VARCHAR), '{}') AS metadata,
+       coalesce(json_extract_string(line, '$.items[*]'), []) AS items
+FROM d ORDER BY ts, line_id LIMIT 100
+"""
