@@ -395,3 +395,13 @@ SELECT line_id,
        coalesce(json_extract_string(line, '$.items[*]'), []) AS items
 FROM d ORDER BY ts, line_id LIMIT 100
 """
+
+# Reference SQL (DuckDB): decoded ingest lines and their top-level keys.
+NDJSON_READ_SQL = r"""
+WITH l AS (SELECT line_id, path, line_no, line FROM file_lines
+           WHERE kind <> 'deadletter' AND NOT regexp_matches(line, '^\s*$') AND NOT regexp_matches(line, '^\s*#')),
+d AS (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS decoded FROM l)
+SELECT line_id, path, line_no, decoded,
+       CASE WHEN decoded THEN list_sort(list_distinct(json_keys(line))) END AS fields
+FROM d
+"""
