@@ -348,3 +348,10 @@ SELECT ts, tenant_id, vendor, symbol, timeframe, open_price, high_price, low_pri
 WHERE tenant_id = {_ACME} AND symbol = (SELECT s FROM top) AND timeframe = '1m' AND vendor = 'tessera'
   AND ts >= TIMESTAMP '2025-03-03 00:00:00' AND ts < TIMESTAMP '2025-06-02 00:00:00'
 """
+
+# The refusal flags of the reject report: one row per delivery and broken column.
+REJECT_FLAGS_SQL_PREFIX = REJECT_SUMMARY_SQL[: REJECT_SUMMARY_SQL.index("totals AS (")].rstrip().rstrip(",")
+
+CHECK_CONSTRAINTS_SQL = REJECT_FLAGS_SQL_PREFIX + """
+SELECT feed, seq, list_sort(list_distinct(list(column_name))) AS columns FROM flags GROUP BY feed, seq
+"""

@@ -9,6 +9,7 @@ from marketlake.operators import outbox as ops
 from marketlake.plans.common import DEFAULT_TENANT_LABEL, tenant_id_for
 from marketlake.session import run_dir
 from marketlake.sources.feeds import load
+from marketlake.sources.feeds_sql import KNOWN_TENANTS_CTE
 
 
 def outbox_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +42,17 @@ def job_queue_health(spark: SparkSession, data_dir: str, tenant: str | None = No
     return ops.job_queue_health(market.tenant_scope(outbox_table(spark, data_dir), tenants, tenant))
 
 
-# Reference SQL (DuckDB): the outbox as enqueue_jobs builds it, counted for one tenant.
-JOB_QUEUE_HEALTH_SQL = """
-WITH known AS (SELECT DISTINCT lower(id) AS tid FROM tenants),
+# Reference SQL (DuckDB): the outbox as enqueue_jobs builds it (needs ``known``).
+OUTBOX_CTE = """
 r AS (SELECT request_id, idempotency_key, lower(tenant_id) AS tenant_id, payload,
              coalesce(status, 'queued') AS status, coalesce(priority, 'medium') AS priority FROM job_requests),
 ok AS (SELECT * FROM r WHERE (tenant_id IN (SELECT tid FROM known)) IS TRUE AND payload IS NOT NULL
        AND json_valid(payload) AND status IN ('queued', 'running', 'completed', 'failed', 'deadletter')
        AND priority IN ('low', 'medium', 'high', 'urgent')),
 outbox AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY idempotency_key ORDER BY request_id) = 1)
+"""
+
+JOB_QUEUE_HEALTH_SQL = f"WITH {KNOWN_TENANTS_CTE}, {OUTBOX_CTE}" + """
 SELECT status, priority, count(*) AS job_count FROM outbox
 WHERE tenant_id = (SELECT lower(id) FROM tenants WHERE tenant_id = 'acme-capital')
 GROUP BY status, priority

@@ -92,12 +92,16 @@ eff AS (
          coalesce(sum(coalesce(rows_written, 0)) FILTER (WHERE kind = 'progress'), 0) AS rw,
          coalesce(sum(coalesce(rows_failed, 0)) FILTER (WHERE kind = 'progress'), 0) AS rf,
          max(uts) FILTER (WHERE kind = 'progress' AND heartbeat) AS hb,
-         arg_max({'status': status, 'ts': uts}, event_id) FILTER (WHERE kind = 'complete') AS c
+         arg_max(symbols, event_id) FILTER (WHERE kind = 'progress' AND symbols IS NOT NULL) AS syms,
+         min(timezone('UTC', min_ts)) FILTER (WHERE kind = 'progress') AS mn,
+         max(timezone('UTC', max_ts)) FILTER (WHERE kind = 'progress') AS mx,
+         arg_max({'status': status, 'err': error_message, 'ts': uts}, event_id) FILTER (WHERE kind = 'complete') AS c
   FROM ev GROUP BY run_id),
 runs AS (
   SELECT s.id, s.s.job_name AS job_name, s.s.provider AS provider, coalesce(eff.c.status, 'running') AS status,
          coalesce(eff.rw, 0) AS rows_written, coalesce(eff.rf, 0) AS rows_failed,
          s.s.ts AS started_at, eff.c.ts AS completed_at, eff.hb AS last_heartbeat,
+         eff.syms AS symbols, eff.mn AS min_ts, eff.mx AS max_ts, eff.c.err AS error_message,
          CAST(round((epoch_us(eff.c.ts) - epoch_us(s.s.ts)) / 1000.0) AS BIGINT) AS elapsed_ms
   FROM starts s LEFT JOIN eff ON eff.run_id = s.id)
 """

@@ -21,7 +21,14 @@ from marketlake.plans.common import tenant_id_for
 from marketlake.plans.outbox import outbox_table
 from marketlake.session import path_exists, remove_path, run_dir
 from marketlake.sources.feeds import built_table, checked_feed, load
-from marketlake.sources.feeds_sql import BARS_TABLE_CTE, KNOWN_TENANTS_CTE
+from marketlake.plans.outbox import OUTBOX_CTE
+from marketlake.sources.feeds_sql import (
+    BARS_TABLE_CTE,
+    FUNDAMENTALS_TABLE_CTE,
+    KNOWN_TENANTS_CTE,
+    NEWS_TABLE_CTE,
+    OPTIONS_TABLE_CTE,
+)
 
 
 def _store(spark: SparkSession, store: str | None) -> str:
@@ -238,3 +245,20 @@ SELECT chunk_start, count(*) AS rows_before,
        CASE WHEN chunk_start + INTERVAL 7 DAY <= TIMESTAMP '2025-04-01 00:00:00' THEN 0 ELSE count(*) END AS rows_after
 FROM c GROUP BY chunk_start
 """
+
+_BIRCH = "(SELECT lower(id) FROM tenants WHERE tenant_id = 'birch-quant')"
+TENANT_CASCADE_DELETE_SQL = (
+    f"WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE}, {OPTIONS_TABLE_CTE}, {FUNDAMENTALS_TABLE_CTE}, {NEWS_TABLE_CTE}, "
+    f"{OUTBOX_CTE}"
+    + f"""
+SELECT 'tenants' AS table_name, (SELECT count(*) FROM tenants) AS rows_before,
+       (SELECT count(*) FROM tenants WHERE lower(id) IS DISTINCT FROM {_BIRCH}) AS rows_after
+UNION ALL SELECT 'bars', (SELECT count(*) FROM bars), (SELECT count(*) FROM bars WHERE tenant_id IS DISTINCT FROM {_BIRCH})
+UNION ALL SELECT 'options_snap', (SELECT count(*) FROM options_snap),
+       (SELECT count(*) FROM options_snap WHERE tenant_id IS DISTINCT FROM {_BIRCH})
+UNION ALL SELECT 'fundamentals', (SELECT count(*) FROM fundamentals),
+       (SELECT count(*) FROM fundamentals WHERE tenant_id IS DISTINCT FROM {_BIRCH})
+UNION ALL SELECT 'news', (SELECT count(*) FROM news), (SELECT count(*) FROM news WHERE tenant_id IS DISTINCT FROM {_BIRCH})
+UNION ALL SELECT 'jobs_outbox', (SELECT count(*) FROM outbox),
+       (SELECT count(*) FROM outbox WHERE tenant_id IS DISTINCT FROM {_BIRCH})
+""")

@@ -20,6 +20,15 @@ from marketlake.operators.validate import check_ohlcv, split
 from marketlake.plans import layout
 from marketlake.session import run_dir
 from marketlake.sources.feeds import TABLE_OF, load
+from marketlake.plans.market import OHLCV_ROLLUP_SQL, REJECT_FLAGS_SQL_PREFIX
+from marketlake.plans.runs import RUNS_CTE
+from marketlake.sources.feeds_sql import (
+    BARS_TABLE_CTE,
+    FUNDAMENTALS_TABLE_CTE,
+    KNOWN_TENANTS_CTE,
+    NEWS_TABLE_CTE,
+    OPTIONS_TABLE_CTE,
+)
 from marketlake.streaming import derived
 from marketlake.streaming.ingest import (
     KIND_OF_FEED,
@@ -204,3 +213,51 @@ def tracked_backfill(spark: SparkSession, data_dir: str, job_name: str = "ohlcv_
     return spark.read.parquet(st.table("job_runs")).where(F.col("id") == run_id).select(
         "job_name", "mode", "status", "rows_written", "rows_failed", "symbols", "min_ts", "max_ts"
     )
+
+
+# Reference SQL (DuckDB) for the streams whose final state SQL can state.
+ROLLUP_REFRESH_SQL = OHLCV_ROLLUP_SQL
+
+STREAM_DEAD_LETTER_SQL = REJECT_FLAGS_SQL_PREFIX + """
+SELECT feed, seq, list_sort(list_distinct(list(column_name))) AS columns FROM flags
+WHERE feed IN ('bar_feed', 'option_feed', 'fundamental_feed', 'news_feed') GROUP BY feed, seq
+"""
+
+MIXED_STREAM_ROUTE_SQL = (
+    f"WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE}, {OPTIONS_TABLE_CTE}, {FUNDAMENTALS_TABLE_CTE}, {NEWS_TABLE_CTE}"
+    + """
+SELECT 'bars' AS kind, (SELECT count(*) FROM bar_feed) AS received,
+       (SELECT count(*) FROM bar_feed) - (SELECT count(*) FROM bars_valid) AS rejected, (SELECT count(*) FROM bars) AS stored
+UNION ALL SELECT 'options', (SELECT count(*) FROM option_feed),
+       (SELECT count(*) FROM option_feed) - (SELECT count(*) FROM opt_valid), (SELECT count(*) FROM options_snap)
+UNION ALL SELECT 'fundamentals', (SELECT count(*) FROM fundamental_feed),
+       (SELECT count(*) FROM fundamental_feed) - (SELECT count(*) FROM fund_valid), (SELECT count(*) FROM fundamentals)
+UNION ALL SELECT 'news', (SELECT count(*) FROM news_feed),
+       (SELECT count(*) FROM news_feed) - (SELECT count(*) FROM news_valid), (SELECT count(*) FROM news)
+""")
+
+STREAM_WRITE_STATS_SQL = """
+WITH a AS (SELECT DISTINCT entry_id, sink, timezone('UTC', ts) AS ts, status, "rows" FROM coordinator_log)
+SELECT sink, date_trunc('minute', ts) AS bucket, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'failure') AS failures,
+       coalesce(sum("rows") FILTER (WHERE status = 'success'), 0) AS rows_written
+FROM a GROUP BY sink, date_trunc('minute', ts)
+"""
+
+STREAM_JOB_RUN_STATE_SQL = f"""WITH {RUNS_CTE}
+SELECT id, job_name, status, rows_written, rows_failed, symbols, min_ts, max_ts, error_message,
+       started_at, completed_at, elapsed_ms FROM runs
+"""
+
+TRACKED_BACKFILL_SQL = """
+WITH d AS (
+  SELECT DISTINCT seq, upper(symbol) AS symbol, timezone('UTC', ts) AS ts,
+         (open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL) AS ok
+  FROM ohlcv_feed
+  WHERE timezone('UTC', ts) >= TIMESTAMP '2025-04-01 00:00:00' AND timezone('UTC', ts) < TIMESTAMP '2025-04-08 00:00:00')
+SELECT 'ohlcv_backfill' AS job_name, 'backfill' AS mode, 'success' AS status,
+       count(*) FILTER (WHERE ok) AS rows_written, count(*) FILTER (WHERE NOT ok) AS rows_failed,
+       list_sort(list_distinct(list(symbol) FILTER (WHERE ok))) AS symbols,
+       min(ts) FILTER (WHERE ok) AS min_ts, max(ts) FILTER (WHERE ok) AS max_ts
+FROM d
+"""
