@@ -27,6 +27,13 @@ from marketlake.plans.common import DEFAULT_TENANT_LABEL, tenant_id_for
 from marketlake.session import publish_single_file, run_dir
 from marketlake.sources import deadletter, ndjson
 from marketlake.sources.feeds import built_table, checked_feed, load
+from marketlake.sources.feeds_sql import (
+    BARS_TABLE_CTE,
+    FUNDAMENTALS_TABLE_CTE,
+    KNOWN_TENANTS_CTE,
+    NEWS_TABLE_CTE,
+    OPTIONS_TABLE_CTE,
+)
 
 CHECK_OF_KIND = {"bars": check_bars, "fundamentals": check_fundamentals, "news": check_news, "options": check_options}
 SPEC_OF_KIND = {"bars": specs.BARS, "fundamentals": specs.FUNDAMENTALS, "news": specs.NEWS, "options": specs.OPTIONS}
@@ -405,3 +412,19 @@ SELECT line_id, path, line_no, decoded,
        CASE WHEN decoded THEN list_sort(list_distinct(json_keys(line))) END AS fields
 FROM d
 """
+
+# Reference SQL (DuckDB): rows written per table by the default export of all tables.
+_ACME = "(SELECT lower(id) FROM tenants WHERE tenant_id = 'acme-capital')"
+_SLICE = "TIMESTAMP '2025-04-01 00:00:00' AND {t} < TIMESTAMP '2025-05-01 00:00:00'"
+NDJSON_EXPORT_ALL_SQL = (
+    f"WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE}, {OPTIONS_TABLE_CTE}, {FUNDAMENTALS_TABLE_CTE}, {NEWS_TABLE_CTE}"
+    + f"""
+SELECT 'bars' AS table_name, 'bars-ALL-ALL-2025-04-01T000000Z-2025-05-01T000000Z.ndjson.gz' AS path,
+       (SELECT count(*) FROM bars WHERE tenant_id = {_ACME} AND ts >= {_SLICE.format(t='ts')}) AS rows
+UNION ALL SELECT 'fundamentals', 'fundamentals-ALL-ALL-2025-04-01T000000Z-2025-05-01T000000Z.ndjson.gz',
+       (SELECT count(*) FROM fundamentals WHERE tenant_id = {_ACME} AND "asof" >= {_SLICE.format(t='"asof"')})
+UNION ALL SELECT 'news', 'news-ALL-ALL-2025-04-01T000000Z-2025-05-01T000000Z.ndjson.gz',
+       (SELECT count(*) FROM news WHERE tenant_id = {_ACME} AND published_at >= {_SLICE.format(t='published_at')})
+UNION ALL SELECT 'options_snap', 'options_snap-ALL-ALL-2025-04-01T000000Z-2025-05-01T000000Z.ndjson.gz',
+       (SELECT count(*) FROM options_snap WHERE tenant_id = {_ACME} AND ts >= {_SLICE.format(t='ts')})
+""")

@@ -89,3 +89,27 @@ SELECT sink, counts,
        max(value) FILTER (WHERE name = 'p99') AS p99
 FROM v GROUP BY sink, counts
 """
+
+# Reference SQL (DuckDB): the hysteresis walked sample by sample with a recursive query.
+BACKLOG_TRANSITIONS_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT entry_id, coordinator_id, timezone('UTC', ts) AS ts, queue_size, capacity
+                     FROM coordinator_log),
+z AS (SELECT *, row_number() OVER (PARTITION BY coordinator_id ORDER BY ts, entry_id) AS rn,
+             CASE WHEN queue_size >= greatest(1, floor(capacity * 0.8)) THEN 2
+                  WHEN queue_size > floor(capacity * 0.5) THEN 1 ELSE 0 END AS zone
+      FROM s),
+walk AS (
+  SELECT coordinator_id, rn, zone AS level,
+         CASE WHEN zone = 2 THEN 'hard' WHEN zone = 1 THEN 'soft' END AS event
+  FROM z WHERE rn = 1
+  UNION ALL
+  SELECT z.coordinator_id, z.rn,
+         CASE WHEN z.zone = 0 THEN 0 WHEN z.zone > w.level THEN z.zone ELSE w.level END,
+         CASE WHEN z.zone = 0 AND w.level > 0 THEN 'ok'
+              WHEN z.zone > w.level THEN CASE WHEN z.zone = 2 THEN 'hard' ELSE 'soft' END END
+  FROM walk w JOIN z ON z.coordinator_id = w.coordinator_id AND z.rn = w.rn + 1)
+SELECT z.coordinator_id, z.entry_id, z.ts, w.event AS level, z.queue_size, z.capacity,
+       CASE WHEN z.capacity = 0 THEN 0.0 ELSE z.queue_size / z.capacity END AS utilization,
+       CASE WHEN w.event = 'ok' THEN 'queue_recovered' END AS reason
+FROM walk w JOIN z USING (coordinator_id, rn) WHERE w.event IS NOT NULL
+"""

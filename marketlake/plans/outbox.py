@@ -44,8 +44,9 @@ def job_queue_health(spark: SparkSession, data_dir: str, tenant: str | None = No
 
 # Reference SQL (DuckDB): the outbox as enqueue_jobs builds it (needs ``known``).
 OUTBOX_CTE = """
-r AS (SELECT request_id, idempotency_key, lower(tenant_id) AS tenant_id, payload,
-             coalesce(status, 'queued') AS status, coalesce(priority, 'medium') AS priority FROM job_requests),
+r AS (SELECT request_id, idempotency_key, lower(tenant_id) AS tenant_id, job_type, payload,
+             coalesce(status, 'queued') AS status, coalesce(priority, 'medium') AS priority,
+             coalesce(retries, 0) AS retries, timezone('UTC', requested_at) AS requested_at FROM job_requests),
 ok AS (SELECT * FROM r WHERE (tenant_id IN (SELECT tid FROM known)) IS TRUE AND payload IS NOT NULL
        AND json_valid(payload) AND status IN ('queued', 'running', 'completed', 'failed', 'deadletter')
        AND priority IN ('low', 'medium', 'high', 'urgent')),
@@ -57,3 +58,10 @@ SELECT status, priority, count(*) AS job_count FROM outbox
 WHERE tenant_id = (SELECT lower(id) FROM tenants WHERE tenant_id = 'acme-capital')
 GROUP BY status, priority
 """
+
+# The outbox rows themselves; ids and stamps as this library fills them
+# (request id, request time).
+ENQUEUE_JOBS_SQL = f"WITH {KNOWN_TENANTS_CTE}, {OUTBOX_CTE}" + """
+SELECT idempotency_key, request_id AS id, tenant_id, job_type, payload, status, priority, retries,
+       requested_at AS created_at, requested_at AS updated_at FROM outbox
+"""

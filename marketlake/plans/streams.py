@@ -28,6 +28,7 @@ from marketlake.sources.feeds_sql import (
     KNOWN_TENANTS_CTE,
     NEWS_TABLE_CTE,
     OPTIONS_TABLE_CTE,
+    SIGNALS_TABLE_CTE,
 )
 from marketlake.streaming import derived
 from marketlake.streaming.ingest import (
@@ -261,3 +262,19 @@ SELECT 'ohlcv_backfill' AS job_name, 'backfill' AS mode, 'success' AS status,
        min(ts) FILTER (WHERE ok) AS min_ts, max(ts) FILTER (WHERE ok) AS max_ts
 FROM d
 """
+
+# The write-on-change streams after one pass over their feed: stamps are the
+# arrival time of the delivery written.
+OHLCV_DIFF_INGEST_SQL = """
+WITH t AS (SELECT seq, provider, upper(symbol) AS symbol, "interval", timezone('UTC', ts) AS ts,
+                  open, high, low, close, volume, timezone('UTC', received_at) AS received_at
+           FROM ohlcv_feed
+           WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL)
+SELECT provider, symbol, "interval", ts, open, high, low, close, volume, received_at AS created_at,
+       received_at AS updated_at
+FROM t QUALIFY row_number() OVER (PARTITION BY provider, symbol, "interval", ts ORDER BY seq DESC) = 1
+"""
+
+SIGNALS_DIFF_INGEST_SQL = f"WITH {SIGNALS_TABLE_CTE}" + """
+SELECT provider, symbol, ts, name, value, score, metadata, created_at FROM signals
+"""

@@ -96,6 +96,7 @@ news AS (
 SIGNALS_TABLE_CTE = """
 sig_typed AS (
   SELECT seq, provider, upper(symbol) AS symbol, timezone('UTC', ts) AS ts, name, value, score, metadata,
+         timezone('UTC', received_at) AS created_at,
          (value IS NOT NULL AND (metadata IS NULL OR json_valid(metadata))) AS ok
   FROM signal_feed),
 signals AS (

@@ -21,7 +21,9 @@ def norm(v):
     if isinstance(v, Decimal):
         return format(v.normalize(), "f") if v == v else "nan"
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else f"{v:.9g}"
+        if math.isnan(v):
+            return "nan"
+        return f"{v + 0.0:.9g}"  # -0.0 and 0.0 are the same value
     if isinstance(v, int):
         return str(v)
     if isinstance(v, dt.datetime):
