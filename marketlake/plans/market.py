@@ -16,6 +16,7 @@ from marketlake.operators.validate import split
 from marketlake.plans.common import DEFAULT_TENANT_LABEL, tenant_id_for, top_symbols
 from marketlake.sources.feeds import FEED_OF, built_table, checked_feed, load
 from marketlake.sources.feeds_sql import (
+    BAR_ID_SQL,
     BARS_TABLE_CTE,
     FUNDAMENTALS_TABLE_CTE,
     KNOWN_TENANTS_CTE,
@@ -355,3 +356,15 @@ REJECT_FLAGS_SQL_PREFIX = REJECT_SUMMARY_SQL[: REJECT_SUMMARY_SQL.index("totals
 CHECK_CONSTRAINTS_SQL = REJECT_FLAGS_SQL_PREFIX + """
 SELECT feed, seq, list_sort(list_distinct(list(column_name))) AS columns FROM flags GROUP BY feed, seq
 """
+
+_BAR_COLS = "ts, tenant_id, vendor, symbol, timeframe, open_price, high_price, low_price, close_price, volume"
+
+TENANT_SCOPE_SQL = _BARS + f"""
+SELECT {_BAR_COLS}, {BAR_ID_SQL} AS id FROM bars WHERE tenant_id = {_ACME}
+"""
+
+FILTERED_SLICE_SQL = _BARS + f"""
+SELECT {_BAR_COLS}, {BAR_ID_SQL} AS id FROM bars
+WHERE tenant_id = {_ACME} AND vendor = 'tessera' AND timeframe = '1h'
+  AND ts >= TIMESTAMP '2025-04-01 00:00:00' AND ts < TIMESTAMP '2025-04-15 00:00:00'
+"""

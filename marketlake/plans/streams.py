@@ -23,7 +23,11 @@ from marketlake.sources.feeds import TABLE_OF, load
 from marketlake.plans.market import OHLCV_ROLLUP_SQL, REJECT_FLAGS_SQL_PREFIX
 from marketlake.plans.runs import RUNS_CTE
 from marketlake.sources.feeds_sql import (
+    BAR_ID_SQL,
     BARS_TABLE_CTE,
+    FUNDAMENTAL_ID_SQL,
+    NEWS_ID_SQL,
+    OPTION_ID_SQL,
     FUNDAMENTALS_TABLE_CTE,
     KNOWN_TENANTS_CTE,
     NEWS_TABLE_CTE,
@@ -278,3 +282,26 @@ FROM t QUALIFY row_number() OVER (PARTITION BY provider, symbol, "interval", ts
 SIGNALS_DIFF_INGEST_SQL = f"WITH {SIGNALS_TABLE_CTE}" + """
 SELECT provider, symbol, ts, name, value, score, metadata, created_at FROM signals
 """
+
+
+# The tenant tables after one pass over their feed; ids as derived above and
+# stamps the arrival time of the delivery written.
+BARS_INGEST_SQL = f"WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE}" + f"""
+SELECT ts, tenant_id, vendor, symbol, timeframe, open_price, high_price, low_price, close_price, volume,
+       {BAR_ID_SQL} AS id, received_at AS created_at, received_at AS updated_at FROM bars
+"""
+
+OPTIONS_INGEST_SQL = f"WITH {KNOWN_TENANTS_CTE}, {OPTIONS_TABLE_CTE}" + f"""
+SELECT ts, tenant_id, vendor, symbol, expiry, option_type, strike, iv, delta, gamma, oi, volume, spot,
+       {OPTION_ID_SQL} AS id, received_at AS created_at, received_at AS updated_at FROM options_snap
+"""
+
+FUNDAMENTALS_INGEST_SQL = f"WITH {KNOWN_TENANTS_CTE}, {FUNDAMENTALS_TABLE_CTE}" + f"""
+SELECT "asof", tenant_id, vendor, symbol, total_assets, total_liabilities, net_income, eps,
+       {FUNDAMENTAL_ID_SQL} AS id, received_at AS created_at, received_at AS updated_at FROM fundamentals
+"""
+
+NEWS_INGEST_SQL = f"WITH {KNOWN_TENANTS_CTE}, {NEWS_TABLE_CTE}" + f"""
+SELECT published_at, tenant_id, vendor, {NEWS_ID_SQL} AS id, symbol, title, url, sentiment_score,
+       received_at AS created_at, received_at AS updated_at FROM news
+"""

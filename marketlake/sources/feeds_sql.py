@@ -24,7 +24,7 @@ bars_typed AS (
          open_price AS raw_open, high_price AS raw_high, low_price AS raw_low, close_price AS raw_close,
          {_dec('open_price', 20, 8)} AS open_price, {_dec('high_price', 20, 8)} AS high_price,
          {_dec('low_price', 20, 8)} AS low_price, {_dec('close_price', 20, 8)} AS close_price,
-         volume, id
+         volume, id, timezone('UTC', received_at) AS received_at
   FROM bar_feed),
 bars_checked AS (
   SELECT *, (lower(tenant_id) IN (SELECT tid FROM known)) IS TRUE
@@ -45,7 +45,8 @@ opt_typed AS (
          timezone('UTC', ts) AS ts,
          strike AS raw_strike, iv AS raw_iv, delta AS raw_delta, gamma AS raw_gamma, spot AS raw_spot,
          {_dec('strike', 12, 2)} AS strike, {_dec('iv', 6, 4)} AS iv, {_dec('delta', 8, 6)} AS delta,
-         {_dec('gamma', 10, 8)} AS gamma, {_dec('spot', 12, 4)} AS spot, oi, volume
+         {_dec('gamma', 10, 8)} AS gamma, {_dec('spot', 12, 4)} AS spot, oi, volume, id,
+         timezone('UTC', received_at) AS received_at
   FROM option_feed),
 opt_valid AS (
   SELECT * FROM opt_typed
@@ -65,7 +66,8 @@ fund_typed AS (
   SELECT seq, lower(tenant_id) AS tenant_id, vendor, upper(symbol) AS symbol, timezone('UTC', "asof") AS "asof",
          total_assets AS raw_ta, total_liabilities AS raw_tl, net_income AS raw_ni, eps AS raw_eps,
          {_dec('total_assets', 25, 2)} AS total_assets, {_dec('total_liabilities', 25, 2)} AS total_liabilities,
-         {_dec('net_income', 25, 2)} AS net_income, {_dec('eps', 10, 4)} AS eps
+         {_dec('net_income', 25, 2)} AS net_income, {_dec('eps', 10, 4)} AS eps, id,
+         timezone('UTC', received_at) AS received_at
   FROM fundamental_feed),
 fund_valid AS (
   SELECT * FROM fund_typed
@@ -81,7 +83,8 @@ fundamentals AS (
 NEWS_TABLE_CTE = f"""
 news_typed AS (
   SELECT seq, lower(tenant_id) AS tenant_id, vendor, timezone('UTC', published_at) AS published_at, title, id,
-         upper(symbol) AS symbol, url, sentiment_score AS raw_sent, {_dec('sentiment_score', 5, 4)} AS sentiment_score
+         upper(symbol) AS symbol, url, sentiment_score AS raw_sent, {_dec('sentiment_score', 5, 4)} AS sentiment_score,
+         timezone('UTC', received_at) AS received_at
   FROM news_feed),
 news_valid AS (
   SELECT *, CASE WHEN id IS NULL THEN [symbol, title, url] END AS content_key FROM news_typed
@@ -103,3 +106,18 @@ signals AS (
   SELECT * FROM sig_typed WHERE ok
   QUALIFY row_number() OVER (PARTITION BY provider, symbol, ts, name ORDER BY seq DESC) = 1)
 """
+
+
+def derived_id(*cols: str) -> str:
+    """The id derived from a tuple of values: SHA-256 of the JSON array of their
+    texts, shaped as a UUID (equal tuples give equal ids)."""
+    h = "sha256(to_json([" + ", ".join(f"CAST({c} AS VARCHAR)" for c in cols) + "]))"
+    parts = [f"substr({h}, {a}, {b})" for a, b in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return " || '-' || ".join(parts)
+
+
+# Ids of the keyed tables: the supplied id, else one derived from the key.
+BAR_ID_SQL = f"coalesce(id, {derived_id('ts', 'tenant_id', 'vendor', 'symbol', 'timeframe')})"
+OPTION_ID_SQL = f"coalesce(id, {derived_id('ts', 'tenant_id', 'vendor', 'symbol', 'expiry', 'option_type', 'strike')})"
+FUNDAMENTAL_ID_SQL = f"coalesce(id, {derived_id('"asof"', 'tenant_id', 'vendor', 'symbol')})"
+NEWS_ID_SQL = f"coalesce(id, {derived_id('epoch_us(published_at)', 'tenant_id', 'vendor', 'symbol', 'title', 'url')})"
