@@ -5,8 +5,8 @@ UTC instants with microsecond precision.
 
 Jobs that persist state (tables, stream checkpoints, staging output) place it
 under the shared folder the cluster names in ``spark.checkpoint.dir``. Only
-when that setting is absent (a local session, as in tests) is a private
-temporary folder chosen and recorded in the session.
+when that setting is absent in a local session (as in tests) is a private
+temporary folder used.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -24,12 +24,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder for job state, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide folder for job state, from ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. On a cluster
+    such a folder would be visible to one machine only, so there it's an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="marketlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -38,6 +43,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/marketlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back: computed once, and safe from lost executors."""
+    path = run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
