@@ -81,7 +81,8 @@ def license_notices(docs: DataFrame, templates: Sequence[Template] = NOTICES, co
     Words are runs of ASCII letters (in any case), digits and non-ASCII
     characters. A match gives the template's label and number, the share of its
     distinct words in the block, and ``first_word``: where the template's words
-    stand consecutively (``in_order``), else where the block starts. Blocks
+    stand consecutively (``in_order``), else where the block starts. Of templates
+    with nearly the same words, those that the block holds best count. Blocks
     overlap, so that every consecutive occurrence lies within one. Null and empty
     texts match nothing. Word frequencies are counted over all of ``docs`` first.
     """
@@ -97,6 +98,8 @@ def license_notices(docs: DataFrame, templates: Sequence[Template] = NOTICES, co
         ordered = sorted(set(phrase.tolist()))
         for place, word in enumerate(ordered[: len(ordered) - needed[t] + 1]):
             prefixes.setdefault(word, []).append((t, len(ordered) - place))
+    sets = [set(p.tolist()) for p in phrases]
+    alike = [{u for u, other in enumerate(sets) if u != t and len(own & other) >= containment * len(own)} for t, own in enumerate(sets)]
     rare = np.isin(np.arange(len(vocabulary)), list(prefixes))
     longest = max(map(len, phrases))
     width, stride = 2 * longest, longest + 1
@@ -111,11 +114,10 @@ def license_notices(docs: DataFrame, templates: Sequence[Template] = NOTICES, co
             block = words[start : start + width]
             held = np.unique(block[block >= 0]).tolist()
             near = {t for place, word in enumerate(held) for t, left in prefixes.get(word, ()) if min(left, len(held) - place) >= needed[t]}
-            for t in near:
-                phrase = phrases[t]
-                whole = set(phrase.tolist())
-                share = len(whole.intersection(held)) / len(whole)
-                if share >= containment - 1e-9:
+            shares = {t: len(sets[t].intersection(held)) / len(sets[t]) for t in near}
+            for t, share in shares.items():
+                if share >= containment - 1e-9 and all(shares.get(u, 0) <= share for u in alike[t]):
+                    phrase = phrases[t]
                     runs = np.flatnonzero(block[: len(block) - len(phrase) + 1] == phrase[0]) if len(block) >= len(phrase) else []
                     runs = [int(r) for r in runs if (block[r : r + len(phrase)] == phrase).all()]
                     for at in runs or [0]:
