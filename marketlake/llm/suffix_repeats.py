@@ -81,7 +81,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
     and overlapping places count. Null and short texts are kept as they are,
     rows that repeat an id are documents of their own, other columns are ignored.
     """
-    texts = distinct_texts(docs, text_col, id_col)
+    # The order of documents doesn't matter here. With the same columns in every use, the texts are shuffled once.
+    texts = distinct_texts(docs, text_col, id_col).withColumn("first_id", F.lit(0).cast("long"))
     names = repeated_windows(texts, lambda batch: _sampled(batch, length))
     near = texts.join(names, ["key_a", "key_b"])
     repeats = repeated_windows(near, lambda batch: _merged(batch, length))

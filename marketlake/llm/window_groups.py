@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Entries that a task gathers before it packs and sends them.
-ENTRIES_AT_ONCE = 3_000_000
+ENTRIES_AT_ONCE = 1_500_000
 
 PACKED = "bucket int, texts binary, counts binary, gaps binary, keys binary"
 MARKS = "key_a long, key_b long, starts binary"

@@ -53,7 +53,7 @@ def remove_repeated_runs(docs: DataFrame, length: int = 20, text_col: str = "tex
     equal in id and text are one document given twice and get equal results,
     other columns are ignored.
     """
-    texts = distinct_texts(docs, text_col, id_col)
+    texts = distinct_texts(docs, text_col, id_col).drop("copied")
     estimated = repeated_windows(texts, lambda batch: _cells(batch, length))
     repeats = repeated_windows(texts.join(estimated, ["key_a", "key_b"]), lambda batch: _exact(batch, length), later=True)
 
