@@ -7,7 +7,7 @@ of long results so that two runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import byte_pairs, personal_data
@@ -27,6 +27,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _digest(kept: Column) -> Column:
+    return F.sha2(kept.cast("binary"), 256)
+
+
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License labels of every document, and the places of the base phrases."""
     docs = _table(spark, folder, "documents")
@@ -73,15 +77,15 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 400-byte strings that occur anywhere else."""
-    cut = remove_repeats(_table(spark, folder, "documents"), length=400)
+    cut = remove_repeats(_table(spark, folder, "documents"), length=400, returned=_digest)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.col("kept").alias("kept_sha256"))
 
 
 def cut_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the runs of 20 words that occur earlier."""
-    cut = remove_repeated_runs(_table(spark, folder, "documents"), length=20)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = remove_repeated_runs(_table(spark, folder, "documents"), length=20, returned=_digest)
+    return cut.select("doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,12 @@ so the chance of a false match stays tiny at any corpus size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.text_arrays import FIRST, SECOND, byte_sums, pieces
@@ -72,12 +72,14 @@ def _merged(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ..
         yield text + row, at, FIRST.of(byte_sums(data), start, start + length), SECOND.of(byte_sums(data, SECOND), start, start + length)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", id_col: str = "doc_id",
+                   returned: Callable[[Column], Column] = lambda kept: kept) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes starting at two or more places.
 
     Returns one row per document: the id, ``n_bytes``, ``spans`` (the removed
     runs as [start, end) byte offsets) and ``kept`` (the remaining bytes;
-    binary, as a cut may fall within a character). Places in the same document
+    binary, as a cut may fall within a character). ``returned`` can turn these into
+    something smaller, such as a digest, before they are moved to their documents. Places in the same document
     and overlapping places count. Null and short texts are kept as they are,
     rows that repeat an id are documents of their own, other columns are ignored.
     """
@@ -96,7 +98,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
 
     @F.pandas_udf("binary")
     def rest(text: pd.Series, starts: pd.Series, copied: pd.Series) -> pd.Series:
-        def cut(data: bytes, starts: list[bytes] | None, twice: bool) -> bytes:
+        def cut(data: bytes, starts: bytes | None, twice: bool) -> bytes:
             if twice and len(data) >= length:
                 return b""
             cuts = covered_spans(starts_of(starts), length)
@@ -106,7 +108,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
 
     cut = texts.join(repeats, ["key_a", "key_b"], "left").select(
         "key_a", "key_b", F.octet_length("text").cast("long").alias("n_bytes"),
-        spans("starts", F.octet_length("text"), "copied").alias("spans"), rest("text", "starts", "copied").alias("kept"),
+        spans("starts", F.octet_length("text"), "copied").alias("spans"), returned(rest("text", "starts", "copied")).alias("kept"),
     )
     a, b = text_keys(F.col(text_col))
     return docs.select(F.col(id_col), a.alias("key_a"), b.alias("key_b")).join(cut, ["key_a", "key_b"]).drop("key_a", "key_b")

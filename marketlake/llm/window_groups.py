@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 ENTRIES_AT_ONCE = 1_500_000
 
 PACKED = "bucket int, texts binary, counts binary, gaps binary, keys binary"
+PACKED_NAMES = ["bucket", "texts", "counts", "gaps", "keys"]
 MARKS = "key_a long, key_b long, starts binary"
 
 #: (batch, row offset of the piece) -> text row, position in the text, key, key for the range.
@@ -53,25 +54,31 @@ def _numbers(planes: bytes, dtype: type) -> np.ndarray:
 
 
 def _row(bucket: int, texts: np.ndarray, text: np.ndarray, at: np.ndarray, keys: np.ndarray) -> tuple:
-    first = np.flatnonzero(np.diff(text, prepend=-1))
-    gaps = np.diff(at, prepend=0)
+    first = np.flatnonzero(np.diff(text, prepend=text.dtype.type(-1)))
+    gaps = np.diff(at, prepend=at.dtype.type(0))
     gaps[first] = at[first]
     counts = np.diff(np.append(first, len(text)))
     return bucket, _planes(texts[text[first]].ravel()), _planes(counts.astype(np.uint32)), _planes(gaps.astype(np.uint32)), keys.tobytes()
 
 
+def _columns(rows: list[tuple]) -> list[pa.Array]:
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    return [pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])]
+
+
 def _entries(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts (key_a, key_b, first_id), the text of each entry and its position."""
     texts, counts = _numbers(row["texts"], np.int64).reshape(-1, 3), _numbers(row["counts"], np.uint32).astype(np.int64)
     gaps = _numbers(row["gaps"], np.uint32).astype(np.int64)
     total, first = np.cumsum(gaps), np.cumsum(counts) - counts
-    return texts, np.repeat(np.arange(len(counts)), counts), total - np.repeat(total[first] - gaps[first], counts)
+    return texts, np.repeat(np.arange(len(counts), dtype=np.int32), counts), (total - np.repeat(total[first] - gaps[first], counts)).astype(np.int32)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int, later: bool) -> Iterator[pa.RecordBatch]:
     def send(texts: list[np.ndarray], held: list[tuple]) -> pa.RecordBatch:
         ids = np.concatenate(texts)
-        text, at, keys, ranges = (np.concatenate(x) for x in zip(*held, strict=True))
+        text, at, keys, bucket = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
         if later:  # the first in document order stands for the others
             rank = np.empty(len(ids), np.int64)
             rank[np.lexsort((ids[:, 1], ids[:, 0], ids[:, 2]))] = np.arange(len(ids))
@@ -89,21 +96,20 @@ def _pack(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int, lat
         if len(known):
             for part in np.split(known, np.flatnonzero(np.diff(text[known] // 64)) + 1):
                 rows.append(_row(int(ids[text[part[0]], 0] % buckets), ids, text[part], at[part], keys[:0]))
-        bucket = (ranges[sent] % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.uint32)
+        bucket = bucket[sent]
         order = sent[np.argsort(bucket, kind="stable")]
         ends = np.cumsum(np.bincount(bucket, minlength=buckets))
         for k in np.flatnonzero(np.diff(ends, prepend=0)):
             part = order[ends[k - 1] if k else 0 : ends[k]]
             rows.append(_row(int(k), ids, text[part], at[part], keys[part]))
-        columns = zip(*rows, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(next(columns), pa.int32()), *(pa.array(x, pa.binary()) for x in columns)], ["bucket", "texts", "counts", "gaps", "keys"])
+        return pa.RecordBatch.from_arrays(_columns(rows), PACKED_NAMES)
 
     texts, held, rows, entries = [], [], 0, 0
     for batch in batches:
         texts.append(np.stack([batch.column(x).to_numpy(zero_copy_only=False) for x in ("key_a", "key_b", "first_id")], axis=1).astype(np.int64))
         for text, at, keys, ranges in windows(batch):
             if len(text):
-                held.append((text + rows, at, keys, ranges))
+                held.append(((text + rows).astype(np.int32), at.astype(np.int32), keys, (ranges % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.uint32)))
                 entries += len(text)
         rows += batch.num_rows
         if entries >= ENTRIES_AT_ONCE:
@@ -113,60 +119,73 @@ def _pack(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int, lat
         yield send(texts, held)
 
 
-def _repeated(table: pa.Table, later: bool) -> pa.Table:
-    """Marks of one key range: windows whose key occurs again, or (later) earlier in document order."""
-    ids, text, at, keys, n = [], [], [], [], 0
-    out: list[tuple[int, int, bytes]] = []
-
-    def mark(ids: np.ndarray, text: np.ndarray, at: np.ndarray) -> None:
-        if len(text):
-            for k, starts in zip(text[np.flatnonzero(np.diff(text, prepend=-1))], np.split(at, np.flatnonzero(np.diff(text)) + 1), strict=True):
-                out.append((int(ids[k, 0]), int(ids[k, 1]), starts.astype(np.uint32).tobytes()))
+def _repeated(table: pa.Table, buckets: int, later: bool) -> pa.Table:
+    """Marks of one key range: windows whose key occurs again, or (later) earlier in document order.
 
+    The marks of texts that belong together are packed into one row again.
+    """
+    ids, text, at, keys, known, n = [], [], [], [], [], 0
     for row in table.select(["texts", "counts", "gaps", "keys"]).to_pylist():
         own_ids, own_text, own_at = _entries(row)
-        if row["keys"]:
-            ids.append(own_ids), text.append(own_text + n), at.append(own_at), keys.append(row["keys"])
-            n += len(own_ids)
-        else:
-            mark(own_ids, own_text, own_at)
-    if keys:
-        ids, text, at = np.concatenate(ids), np.concatenate(text), np.concatenate(at)
-        width = sum(map(len, keys)) // len(text)
-        keys = np.frombuffer(b"".join(keys), np.uint32 if width == 4 else np.uint64)
+        ids.append(own_ids), text.append(own_text + np.int32(n)), at.append(own_at), keys.append(row["keys"])
+        known.append(np.full(len(own_at), not row["keys"]))
+        n += len(own_ids)
+    ids, text, at, known = (np.concatenate(x) for x in (ids, text, at, known))
+    sent, found = np.flatnonzero(~known), known
+    if len(sent):
+        keys = b"".join(keys)
+        keys = np.frombuffer(keys, np.uint32 if len(keys) == 4 * len(sent) else np.uint64)
         order = np.argsort(keys, kind="stable")
         again = keys[order[1:]] == keys[order[:-1]]
-        found = np.zeros(len(keys), bool)
-        found[order[1:]] |= again
-        found[order[:-1]] |= again
+        twice = np.zeros(len(keys), bool)
+        twice[order[1:]] |= again
+        twice[order[:-1]] |= again
         if later:
-            some = np.flatnonzero(found)
-            who = ids[text[some]]
-            some = some[np.lexsort((at[some], who[:, 1], who[:, 0], who[:, 2], keys[some]))]
+            some = np.flatnonzero(twice)
+            who = ids[text[sent[some]]]
+            some = some[np.lexsort((at[sent[some]], who[:, 1], who[:, 0], who[:, 2], keys[some]))]
             first = np.ones(len(some), bool)
             first[1:] = keys[some[1:]] != keys[some[:-1]]
-            found[some[first]] = False
-        found = np.flatnonzero(found)
-        mark(ids, text[found], at[found])
-    a, b, starts = zip(*out, strict=True) if out else ((), (), ())
-    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(starts, pa.binary())], names=["key_a", "key_b", "starts"])
+            twice[some[first]] = False
+        found[sent[twice]] = True
+    found = np.flatnonzero(found)
+    part = ids[text[found], 0] % buckets
+    found, part = found[order := np.argsort(part, kind="stable")], part[order]
+    rows = [_row(int(part[k[0]]), ids, text[found[k]], at[found[k]], at[:0]) for k in np.split(np.arange(len(found)), np.flatnonzero(np.diff(part)) + 1) if len(k)]
+    return pa.table(_columns(rows), names=PACKED_NAMES)
+
+
+def _united(table: pa.Table) -> pa.Table:
+    """The marks of each text from all key ranges, in one row."""
+    ids, text, at, n = [], [], [], 0
+    for row in table.select(["texts", "counts", "gaps"]).to_pylist():
+        own_ids, own_text, own_at = _entries(row)
+        ids.append(own_ids), text.append(own_text + np.int32(n)), at.append(own_at)
+        n += len(own_ids)
+    ids, text, at = (np.concatenate(x) for x in (ids, text, at))
+    names, text_of = np.unique(ids[:, :2], axis=0, return_inverse=True)
+    text = text_of.ravel()[text]
+    order = np.lexsort((at, text))
+    text, at = text[order], at[order]
+    starts = [np.diff(np.unique(x), prepend=np.int32(0)).tobytes() for x in np.split(at, np.flatnonzero(np.diff(text)) + 1)]
+    return pa.table([pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(starts, pa.binary())], names=["key_a", "key_b", "starts"])
 
 
 def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False) -> DataFrame:
-    """Per text (key_a, key_b), the starts of its windows that recur, as lists of packed numbers.
+    """Per text (key_a, key_b), the packed starts of its windows that recur.
 
     ``texts`` has the columns of ``distinct_texts``. With ``later``, the first
     occurrence in order of (first_id, text, position) isn't marked.
     """
     buckets = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     packed = texts.mapInArrow(lambda batches: _pack(batches, windows, buckets, later), PACKED)
-    marks = packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, later), MARKS)
-    return marks.groupBy("key_a", "key_b").agg(F.collect_list("starts").alias("starts"))
+    marks = packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, buckets, later), PACKED)
+    return marks.groupBy("bucket").applyInArrow(_united, MARKS)
 
 
-def starts_of(packed: list[bytes] | None) -> np.ndarray:
+def starts_of(packed: bytes | None) -> np.ndarray:
     """The sorted starts that ``repeated_windows`` gives for a text."""
-    return np.unique(np.frombuffer(b"".join(packed), np.uint32)).astype(np.int64) if packed is not None and len(packed) else np.zeros(0, np.int64)
+    return np.cumsum(np.frombuffer(packed or b"", np.int32), dtype=np.int64)
 
 
 def covered_spans(starts: np.ndarray, length: int) -> np.ndarray:

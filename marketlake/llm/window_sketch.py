@@ -11,12 +11,12 @@ sparse at any corpus size and no task holds more than its ranges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.text_arrays import FIRST, NOT_SPACE, SECOND, pieces, run_starts, word_bounds, word_keys
@@ -42,14 +42,16 @@ def _exact(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...
         yield text + row, at, *keys
 
 
-def remove_repeated_runs(docs: DataFrame, length: int = 20, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, length: int = 20, text_col: str = "text", id_col: str = "doc_id",
+                         returned: Callable[[Column], Column] = lambda kept: kept) -> DataFrame:
     """Cut every word that lies in a run of ``length`` words which also starts earlier.
 
     Earlier means a smaller id, or the same document and an earlier word. Words
     are separated by ASCII white space and compared byte by byte. Returns one row
     per document: the id, ``n_words``, ``n_removed``, ``spans`` (removed runs as
     [start, end) word numbers) and ``kept`` (the other words joined by one
-    space). Null texts have no words, documents without an id come last, rows
+    space). ``returned`` can turn these into something smaller, such as a digest,
+    before they are moved to their documents. Null texts have no words, documents without an id come last, rows
     equal in id and text are one document given twice and get equal results,
     other columns are ignored.
     """
@@ -68,12 +70,13 @@ def remove_repeated_runs(docs: DataFrame, length: int = 20, text_col: str = "tex
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "spans", "kept"])
 
     first = texts.join(repeats, ["key_a", "key_b"], "left").select("key_a", "key_b", "first_id", cut("text", "starts").alias("cut"))
+    first = first.select("key_a", "key_b", "first_id", "cut.n_words", "cut.n_removed", "cut.spans", returned(F.col("cut.kept")).alias("kept"))
     a, b = text_keys(F.col(text_col))
     rows = docs.select(F.col(id_col), a.alias("key_a"), b.alias("key_b")).join(first, ["key_a", "key_b"])
     # In a later copy of a text every full run has an earlier start.
-    copy = (F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)) > F.col("first_id")) & (F.col("cut.n_words") >= length)
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("cut.n_words").alias("end")))
+    copy = (F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)) > F.col("first_id")) & (F.col("n_words") >= length)
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end")))
     return rows.select(
-        id_col, "cut.n_words", F.when(copy, F.col("cut.n_words")).otherwise(F.col("cut.n_removed")).alias("n_removed"),
-        F.when(copy, whole).otherwise(F.col("cut.spans")).alias("spans"), F.when(copy, "").otherwise(F.col("cut.kept")).alias("kept"),
+        id_col, "n_words", F.when(copy, F.col("n_words")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(copy, whole).otherwise(F.col("spans")).alias("spans"), F.when(copy, returned(F.lit(""))).otherwise(F.col("kept")).alias("kept"),
     )
