@@ -45,9 +45,11 @@ def _value_form(v) -> str:
     if isinstance(v, list):
         return "[" + ",".join(_value_form(x) for x in v) + "]"
     if isinstance(v, Decimal):
-        if v.is_zero():
-            return "0"
-        return str(v.normalize())
+        # From the digits themselves: arithmetic would round to the context's precision and range.
+        sign, digits, exponent = v.as_tuple()
+        text = "".join(map(str, digits)).lstrip("0")
+        short = text.rstrip("0")
+        return f"{'-' * sign}{short}e{exponent + len(text) - len(short)}" if short else "0"
     return json.dumps(v)
 
 

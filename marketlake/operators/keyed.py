@@ -42,7 +42,7 @@ def stamp_new_rows(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     out = df
     if "id" in spec.names and "id" not in spec.key:
         out = out.withColumn("id", F.coalesce(F.col("id"), ident_from(*[F.col(k) for k in spec.key])))
-    out = out.withColumn("created_at", F.col("received_at"))
+    out = out.withColumn("created_at", F.col("received_at")).withColumn("_seq", F.coalesce("_seq", F.lit(0)))
     if "updated_at" in spec.names:
         out = out.withColumn("updated_at", F.col("received_at"))
     return out
@@ -90,6 +90,9 @@ def merge_frames(target: DataFrame, changes: DataFrame, spec: specs.TableSpec, m
       ``updated_at`` alone;
     * ``first``: existing rows win; only new keys are inserted.
 
+    A change without a delivery number (``_seq`` is NULL, as in files) wins over the
+    stored row but keeps its number, so that later deliveries still apply.
+
     Returns the merged rows with ``_outcome`` (inserted, updated, unchanged or
     kept) and ``_advanced`` (the stored ``_seq`` moved although nothing visible
     changed, so the chunk still needs a rewrite).
@@ -108,7 +111,7 @@ def merge_frames(target: DataFrame, changes: DataFrame, spec: specs.TableSpec, m
     if mode == "first":
         newer = in_c & (~in_t)
     else:
-        newer = in_c & (~in_t | (F.col("c._seq") > F.col("t._seq")))
+        newer = in_c & (~in_t | F.col("c._seq").isNull() | (F.col("c._seq") > F.col("t._seq")))
     changed = newer & (~in_t | _differs(spec, "t", "c")) if mode == "diff" else newer
 
     outcome = (
@@ -135,7 +138,7 @@ def merge_frames(target: DataFrame, changes: DataFrame, spec: specs.TableSpec, m
             cols.append(F.when(changed, F.col("c.received_at")).otherwise(old).alias(name))
         else:
             cols.append(F.when(changed, new).otherwise(old).alias(name))
-    seq = F.when(newer, F.col("c._seq")).otherwise(F.col("t._seq")).alias("_seq")
+    seq = F.when(newer, F.coalesce("c._seq", "t._seq", F.lit(0))).otherwise(F.col("t._seq")).alias("_seq")
     cols.append(seq)
     for e in extra:
         cols.append(F.when(changed, F.col(f"c.{e}")).otherwise(F.col(f"t.{e}")).alias(e))

@@ -44,7 +44,8 @@ class IngestResult:
     table: DataFrame        # winning rows, public and hidden columns
     quarantine: DataFrame   # path, line_no, stage, reasons
     report: DataFrame       # per path: lines, ingested
-    cached: tuple = ()      # intermediate frames shared by the three outputs
+    cached: tuple = ()      # intermediate frames shared by the outputs
+    changes: DataFrame | None = None  # winning rows as changes to a stored table
 
     def release(self) -> None:
         """Drop the shared intermediates once the outputs are written."""
@@ -106,7 +107,8 @@ def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[st
         .join(valid.groupBy(F.col("_src_path").alias("path")).agg(F.count(F.lit(1)).alias("ingested")), "path", "left")
         .select("path", "lines", F.coalesce("ingested", F.lit(0)).cast("long").alias("ingested"))
     )
-    return IngestResult(table, quarantine, report, (parsed, checked))
+    changes = winners.withColumn("_seq", F.lit(None).cast("long")).drop("_src_order")
+    return IngestResult(table, quarantine, report, (parsed, checked), changes)
 
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | None) -> DataFrame:
@@ -117,7 +119,7 @@ def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | Non
 
 def ingest_files(spark: SparkSession, files, kind: str, tenants: DataFrame, store: str | None = None,
                  path_column: str | None = None) -> DataFrame:
-    """Ingest NDJSON files (gzip by suffix) of one kind into an empty table under ``store``.
+    """Ingest NDJSON files (gzip by suffix) of one kind into its table under ``store``.
 
     ``files`` is a path, glob or list of paths; ``path_column`` names a
     partition column holding each file's logical path when the files were
@@ -134,7 +136,7 @@ def _write_ingest(spark: SparkSession, lines: DataFrame, kind: str, tenants: Dat
     spec = SPEC_OF_KIND[kind]
     res = ingest_lines(lines, kind, tenants)
     path = f"{root}/{spec.name}"
-    layout.write_table(res.table, spec, path)
+    layout.merge_into(spark, spec, path, res.changes, mode="diff")
     res.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/{kind}")
     res.report.write.mode("overwrite").parquet(f"{root}/reports/{kind}")
     res.release()
@@ -327,7 +329,7 @@ def restore_bars_csv(spark: SparkSession, csv_path: str, tenants: DataFrame, tab
     raw = read_csv_file(spark, csv_path, schema, null_marker).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )
-    vol = F.col("volume").try_cast(T.DecimalType(38, 6))
+    vol = F.col("volume").try_cast(T.DecimalType(38, 18))
     typed = raw.select(
         F.col("ts").try_cast(T.TimestampType()).alias("ts"),
         "tenant_id", "vendor", "symbol", "timeframe", "open_price", "high_price", "low_price", "close_price",
@@ -349,9 +351,9 @@ def restore_bars_csv(spark: SparkSession, csv_path: str, tenants: DataFrame, tab
     checked = checked.withColumn("_broken", F.array_sort(F.array_union("_broken", extra)))
     valid, _ = split(checked)
     winners = latest_by(valid, specs.BARS.key, order="_src_order").withColumn(
-        "_seq", F.unix_micros(F.current_timestamp())
+        "_seq", F.lit(None).cast("long")
     )
-    return layout.merge_into(spark, specs.BARS, table_path, winners.drop("_src_order"), mode="replace")
+    return layout.merge_into(spark, specs.BARS, table_path, winners.drop("_src_order"), mode="diff")
 
 
 def dlq_replay(spark: SparkSession, data_dir: str, max_records: int = 100) -> DataFrame:
@@ -383,8 +385,9 @@ def dlq_reingest(spark: SparkSession, data_dir: str, store: str | None = None) -
     )
     res = ingest_lines(items, "bars", load(spark, data_dir, "tenants"), order=["record_ts", "line_id", "pos"])
     path = f"{root}/bars"
-    layout.write_table(res.table, specs.BARS, path)
+    layout.merge_into(spark, specs.BARS, path, res.changes, mode="diff")
     res.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    res.report.write.mode("overwrite").parquet(f"{root}/reports/deadletter")
     res.release()
     return layout.public(layout.read_table(spark, specs.BARS, path), specs.BARS)
 

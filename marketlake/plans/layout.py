@@ -89,24 +89,15 @@ def public(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return df.select(*spec.names)
 
 
-# Sessions shuffling into at most this many partitions write without
-# re-clustering: their file count (partitions x chunks) is small anyway.
-CLUSTER_WRITES_ABOVE_PARTITIONS = 64
-
-
 def clustered_by_time(df: DataFrame, time_col: str) -> DataFrame:
     """Cluster rows by chunk before a partitioned write.
 
     After a shuffle on the key every task holds rows of every chunk, so a
-    partitioned write would produce tasks x chunks small files. For large
-    inputs the ``rebalance`` hint hash-clusters rows by chunk and lets
+    partitioned write would produce tasks x chunks small files. The ``rebalance`` hint hash-clusters rows by chunk and lets
     adaptive execution split a hot chunk over several tasks and merge small
     ones, so files stay few and of a reasonable size without a sampling pass.
     """
-    shuffle_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if shuffle_parts > CLUSTER_WRITES_ABOVE_PARTITIONS:
-        df = df.hint("rebalance", "chunk")
-    return df.sortWithinPartitions("chunk", time_col)
+    return df.hint("rebalance", "chunk").sortWithinPartitions("chunk", time_col)
 
 
 def write_table(df: DataFrame, spec: specs.TableSpec, path: str) -> None:
@@ -151,12 +142,6 @@ class MergeResult:
     chunks_rewritten: int = 0
 
 
-# A batch of at most this many changes is merged by broadcasting its keys:
-# stored rows are not shuffled, and chunks that only gain new keys get the
-# new rows appended instead of being rewritten.
-BROADCAST_MERGE_MAX_CHANGES = 1_000_000
-
-
 def merge_into(
     spark: SparkSession,
     spec: specs.TableSpec,
@@ -168,12 +153,10 @@ def merge_into(
 
     See ``marketlake.operators.keyed.merge_frames`` for the modes.
 
-    * A batch of bounded size broadcasts its keys to find the stored rows it
-      matches (the table's touched chunks are scanned, not shuffled). Only
-      chunks where a matched key really changes are rewritten; chunks that
-      merely gain new keys get the new rows appended as new files.
-    * A larger batch joins the touched chunks with the changes in one shuffle
-      and rewrites every chunk with an insert or update.
+    The batch's keys are joined with the touched chunks to find the stored rows
+    they match; the planner broadcasts the keys when they are few. Only chunks
+    where a matched key really changes are rewritten; chunks that merely gain
+    new keys get the new rows appended as new files.
 
     Rewrites replace chunk folders through a dynamic partition overwrite
     (Spark stages the new files and swaps the partitions at commit, so the
@@ -190,12 +173,7 @@ def merge_into(
         touched = sorted(r[0] for r in changes.select("chunk").distinct().collect())
         if not touched:
             return MergeResult()
-        n = changes.count()
-        if n <= BROADCAST_MERGE_MAX_CHANGES:
-            return _merge_by_broadcast_keys(spark, spec, path, changes, mode, touched, existing, n)
-        res = _merge_chunks(spark, spec, path, changes, mode, touched, existing)
-        res.chunks_touched = len(touched)
-        return res
+        return _merge_matches(spark, spec, path, changes, mode, touched, existing, changes.count())
     finally:
         changes.unpersist()
 
@@ -228,14 +206,14 @@ def _merge_chunks(spark, spec, path, changes, mode, chunks, existing) -> MergeRe
         merged.unpersist()
 
 
-def _merge_by_broadcast_keys(spark, spec, path, changes, mode, touched, existing, n) -> MergeResult:
+def _merge_matches(spark, spec, path, changes, mode, touched, existing, n) -> MergeResult:
     key = list(spec.key)
     old = [c for c in touched if c in existing]
     target = read_table(spark, spec, path).where(F.col("chunk").isin(old))
-    # stored rows whose key is in the batch: the batch's keys are broadcast (at most n rows)
-    hits = target.join(F.broadcast(changes.select(*key)), key, "left_semi").persist()
+    # stored rows whose key is in the batch
+    hits = target.join(changes.select(*key), key, "left_semi").persist()
     try:
-        hit_keys = F.broadcast(hits.select(*key))
+        hit_keys = hits.select(*key)
         outcome = merge_frames(hits.drop("chunk"), changes.join(hit_keys, key, "left_semi").drop("chunk"), spec, mode)
         per_chunk = with_chunk(outcome, spec).groupBy("chunk").agg(
             F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
@@ -254,11 +232,11 @@ def _merge_by_broadcast_keys(spark, spec, path, changes, mode, touched, existing
         # keys new to the table in the other chunks: appended as new files
         fresh = changes.where(~F.col("chunk").isin(rewrite)) if rewrite else changes
         fresh = fresh.join(hit_keys, key, "left_anti")
-        obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
-        cols = spec.names + hidden_columns(spec) + ["chunk"]
-        rows = stamp_new_rows(fresh, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
-        clustered_by_time(rows, spec.time_col).write.mode("append").partitionBy("chunk").parquet(path)
-        res.inserted += int(obs.get.get("n", 0) or 0)
+        inserted = fresh.count()
+        if inserted:
+            rows = stamp_new_rows(fresh, spec).select(*spec.names, *hidden_columns(spec), "chunk")
+            clustered_by_time(rows, spec.time_col).write.mode("append").partitionBy("chunk").parquet(path)
+        res.inserted += inserted
         return res
     finally:
         hits.unpersist()
@@ -271,8 +249,8 @@ def _insert_all(spark: SparkSession, spec: specs.TableSpec, path: str, changes:
     cols = spec.names + hidden_columns(spec) + ["chunk"]
     rows = stamp_new_rows(changes, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
     _overwrite_chunks(rows, path, spec.time_col)
-    n = int(obs.get.get("n", 0) or 0)
     chunks = len(chunk_dirs(spark, path))
+    n = int(obs.get.get("n", 0) or 0) if chunks else 0
     return MergeResult(changes=n, inserted=n, chunks_touched=chunks, chunks_rewritten=chunks)
 
 

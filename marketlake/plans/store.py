@@ -121,14 +121,14 @@ def chunk_stats(spark: SparkSession, data_dir: str, store: str | None = None) ->
     ).select(layout.chunk_start_col().alias("chunk_start"), "rows", "min_ts", "max_ts", "files", "bytes")
 
 
-def kth_smallest(df: DataFrame, col: str, k: int, parts: int = 64):
+def kth_smallest(df: DataFrame, col: str, k: int):
     """The ``k``-th smallest (1-based) distinct value of ``col``, exactly.
 
     Values are range-partitioned and sorted; per-partition counts (one small
     row per partition) locate the partition holding rank ``k``, and only that
     partition is searched. No value list passes through one task or the driver.
     """
-    s = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(parts, col)
+    s = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(col)
     s = s.withColumn("_p", F.spark_partition_id()).persist()
     try:
         counts = sorted(

@@ -51,7 +51,7 @@ TENANT_FEEDS = ("bar_feed", "option_feed", "fundamental_feed", "news_feed")
 
 def _source(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     schema = load(spark, data_dir, feed).schema
-    return read_feed_stream(spark, data_dir, feed, schema, glob=f"{feed}.parquet")
+    return read_feed_stream(spark, data_dir, feed, schema, glob=f"{feed}.parquet*")
 
 
 def _store(spark: SparkSession, store: str | None, job: str) -> StoreLayout:
@@ -62,7 +62,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str, store: str | None
     """Stream ``feed`` into its keyed table and return the table."""
     st = _store(spark, store, f"stream-{feed}")
     spec = specs.ALL_TABLES[TABLE_OF[feed]]
-    tenants = load(spark, data_dir, "tenants") if spec in specs.TENANT_TABLES else None
+    tenants = (lambda: load(spark, data_dir, "tenants")) if spec in specs.TENANT_TABLES else None
     run_feed_stream(spark, _source(spark, data_dir, feed), feed, st, tenants).awaitTermination()
     return layout.public(layout.read_table(spark, spec, st.table(spec.name)), spec)
 
@@ -100,7 +100,7 @@ def signals_diff_ingest(spark: SparkSession, data_dir: str, store: str | None =
 def _run_mixed(spark: SparkSession, data_dir: str, store: str | None) -> StoreLayout:
     st = _store(spark, store, "stream-mixed")
     source = tag_feeds({f: _source(spark, data_dir, f) for f in TENANT_FEEDS})
-    run_mixed_stream(spark, source, st, load(spark, data_dir, "tenants")).awaitTermination()
+    run_mixed_stream(spark, source, st, lambda: load(spark, data_dir, "tenants")).awaitTermination()
     return st
 
 
@@ -133,7 +133,7 @@ def stream_dead_letter(spark: SparkSession, data_dir: str, store: str | None = N
 def rollup_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the daily roll-up of 1-minute bars current while bars stream in."""
     st = _store(spark, store, "stream-rollup")
-    derived.run_rollup_stream(spark, _source(spark, data_dir, "bar_feed"), st, load(spark, data_dir, "tenants")).awaitTermination()
+    derived.run_rollup_stream(spark, _source(spark, data_dir, "bar_feed"), st, lambda: load(spark, data_dir, "tenants")).awaitTermination()
     return layout.public(layout.read_table(spark, derived.ROLLUP, st.table(derived.ROLLUP.name)), derived.ROLLUP)
 
 
@@ -155,7 +155,7 @@ def stream_job_run_state(spark: SparkSession, data_dir: str, store: str | None =
     """The run-tracking table kept current from the streaming run event log."""
     st = _store(spark, store, "stream-job-runs")
     derived.run_job_state_stream(spark, _source(spark, data_dir, "run_events"), st).awaitTermination()
-    return spark.read.parquet(st.table("job_runs")).select(
+    return derived.job_runs(spark, st).select(
         "id", "job_name", "status", "rows_written", "rows_failed", "symbols", "min_ts", "max_ts",
         "error_message", "started_at", "completed_at", "elapsed_ms",
     )

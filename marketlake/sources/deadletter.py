@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.sources.ndjson import skipped
+from marketlake.sources.ndjson import object_keys, skipped
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("ts", T.StringType()),
@@ -69,7 +69,7 @@ def decode_records(lines: DataFrame) -> DataFrame:
     A line is decodable when it is one JSON object. Defaults: ts 0.0, error
     empty, metadata ``{}``, items empty.
     """
-    df = lines.where(~skipped(F.col("line"))).where(F.json_object_keys("line").isNotNull())
+    df = lines.where(~skipped(F.col("line"))).where(object_keys(F.col("line")).isNotNull())
     rec = F.from_json(F.col("line"), RECORD_SCHEMA)
     return df.withColumn("_r", rec).select(
         *[c for c in lines.columns if c != "line"],

@@ -23,8 +23,8 @@ from marketlake.operators import market as market_ops
 from marketlake.operators import runs
 from marketlake.operators.validate import check_feed, split
 from marketlake.plans import layout
-from marketlake.session import path_exists, remove_path
-from marketlake.streaming.ingest import StoreLayout, apply_feed_batch
+from marketlake.session import list_dirs, path_exists, remove_path
+from marketlake.streaming.ingest import StoreLayout, Tenants, apply_feed_batch, current
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,7 +55,7 @@ ATTEMPTS = specs.TableSpec(
 )
 
 
-def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, tenants: DataFrame,
+def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, tenants: Tenants,
                       timeframe: str = "1m", width: str = "1 day", trigger: dict | None = None):
     """Apply bar deliveries as the bars ingest does, then refresh the roll-up buckets they touch.
 
@@ -63,15 +63,14 @@ def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout
     their stored bars are re-aggregated (the chunks holding them are read,
     and a semi-join keeps the touched series) and merged into the roll-up.
     """
-    tenants = tenants.persist()
     bars_path = store.table("bars")
     rollup_path = store.table(ROLLUP.name)
 
     def handle(batch, batch_id):
-        batch = batch.persist()
+        batch, known = batch.persist(), current(tenants)
         try:
-            apply_feed_batch(batch, batch_id, "bar_feed", store, tenants)
-            valid, _ = split(check_feed("bar_feed", batch, tenants))
+            apply_feed_batch(batch, batch_id, "bar_feed", store, known)
+            valid, _ = split(check_feed("bar_feed", batch, known))
             touched = (
                 valid.where(F.col("timeframe") == timeframe)
                 .select("tenant_id", "vendor", "symbol", "timeframe",
@@ -138,17 +137,32 @@ def run_write_stats_stream(spark: SparkSession, source: DataFrame, store: StoreL
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_job_state_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, trigger: dict | None = None):
-    """Keep the run-tracking table current: each batch's events fold onto the stored runs."""
+def job_runs(spark: SparkSession, store: StoreLayout, before: int | None = None) -> DataFrame | None:
+    """The last complete version of the run-tracking table (before a batch), or None."""
     path = store.table("job_runs")
+    versions = sorted((int(name.removeprefix("version=")) for name in list_dirs(spark, path)), reverse=True)
+    for version in versions:
+        if (before is None or version < before) and path_exists(spark, f"{path}/version={version}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/version={version}")
+    return None
+
+
+def run_job_state_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, trigger: dict | None = None):
+    """Keep the run-tracking table current: each batch's events fold onto the stored runs.
+
+    Every batch writes a new version of the table, named by its id, from the
+    version before it. So a batch that is run again gives the same version, and
+    a crash while writing leaves the version before it in place.
+    """
+    written = []
 
     def handle(batch, batch_id):
-        prior = spark.read.parquet(path) if path_exists(spark, path) else None
-        folded = runs.fold_runs(batch, prior)
-        staging = f"{path}.staging-{batch_id}"
-        folded.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-        remove_path(spark, staging)
+        folded = runs.fold_runs(batch, job_runs(spark, store, before=batch_id))
+        path = f"{store.table('job_runs')}/version={batch_id}"
+        folded.write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > 2:
+            remove_path(spark, written.pop(0))
 
     w = source.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint("job_runs"))
     return w.trigger(**(trigger or {"availableNow": True})).start()
@@ -164,11 +178,7 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("utilization", T.DoubleType()),
     T.StructField("reason", T.StringType()),
 ])
-LEVEL_STATE = T.StructType([
-    T.StructField("level", T.IntegerType()),
-    T.StructField("last_ts", T.TimestampType()),
-    T.StructField("last_entry", T.LongType()),
-])
+LEVEL_STATE = T.StructType([T.StructField("level", T.IntegerType())])
 
 
 def _zone(size: int, capacity: int) -> int:
@@ -183,15 +193,13 @@ def _zone(size: int, capacity: int) -> int:
 
 def _hysteresis(key, batches, state):
     """One coordinator's samples of this batch, in (ts, entry_id) order, against its stored level."""
-    level, last_ts, last_entry = (state.get if state.exists else (0, None, None))
+    level = state.get[0] if state.exists else 0
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    pdf = pd.concat(frames).drop_duplicates("entry_id").sort_values(["ts", "entry_id"])
+    pdf = pd.concat(frames).sort_values(["ts", "entry_id"])
     out = []
     for row in pdf.itertuples(index=False):
-        if last_ts is not None and (row.ts, row.entry_id) <= (last_ts, last_entry):
-            continue
         z = _zone(int(row.queue_size), int(row.capacity))
         event = None
         if z == 0 and level > 0:
@@ -202,8 +210,7 @@ def _hysteresis(key, batches, state):
             util = 0.0 if row.capacity == 0 else float(row.queue_size) / float(row.capacity)
             out.append((key[0], int(row.entry_id), row.ts, event, int(row.queue_size), int(row.capacity), util,
                         "queue_recovered" if event == "ok" else None))
-        last_ts, last_entry = row.ts, int(row.entry_id)
-    state.update((level, last_ts, last_entry))
+    state.update((level,))
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in EVENT_SCHEMA.fields])
 
@@ -211,10 +218,12 @@ def _hysteresis(key, batches, state):
 def run_backlog_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, trigger: dict | None = None):
     """Back-pressure events per coordinator, live; one level per coordinator kept in state.
 
+    A sample that arrives late is judged against the level at its arrival; a
+    repeated one is dropped by its entry id, in this batch or a later one.
     Events go to a Parquet sink whose commits are tied to the checkpoint,
     so a restart neither loses nor repeats events.
     """
-    samples = source.select("coordinator_id", "entry_id", "ts", "queue_size", "capacity")
+    samples = source.select("coordinator_id", "entry_id", "ts", "queue_size", "capacity").dropDuplicates(["entry_id"])
     events = samples.groupBy("coordinator_id").applyInPandasWithState(
         _hysteresis, EVENT_SCHEMA, LEVEL_STATE, "append", GroupStateTimeout.NoTimeout
     )

@@ -19,6 +19,7 @@ double effect. No watermark is set: a late row is an ordinary upsert.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +36,14 @@ from marketlake.sources.feeds import TABLE_OF, spread
 KIND_OF_FEED = {"bar_feed": "bars", "option_feed": "options", "fundamental_feed": "fundamentals", "news_feed": "news"}
 
 
+#: The tenant table, or a function that reads it; a running stream calls it for every batch and so knows new tenants.
+Tenants = DataFrame | Callable[[], DataFrame]
+
+
+def current(tenants: Tenants | None) -> DataFrame | None:
+    return tenants() if callable(tenants) and not isinstance(tenants, DataFrame) else tenants
+
+
 @dataclass(frozen=True)
 class StoreLayout:
     """Where a store keeps its tables, logs and stream checkpoints."""
@@ -57,12 +66,15 @@ class StoreLayout:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, feed: str, schema, max_files_per_trigger: int = 1,
+def read_feed_stream(spark: SparkSession, folder: str, feed: str, schema, max_bytes_per_trigger: int = 64 << 30,
                      glob: str | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``feed`` in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    reader = reader.option("pathGlobFilter", glob or f"{feed}*.parquet")
-    return reader.parquet(folder)
+    """A streaming DataFrame over ``feed`` in ``folder``: single Parquet files, or folders of part files.
+
+    A batch takes as many new files as ``max_bytes_per_trigger`` allows.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    name = glob or f"{feed}*.parquet*"
+    return reader.parquet(f"{folder.rstrip('/')}/{name if '*' in name else name + '*'}")
 
 
 def apply_feed_batch(
@@ -114,7 +126,7 @@ def run_feed_stream(
     source: DataFrame,
     feed: str,
     store: StoreLayout,
-    tenants: DataFrame | None = None,
+    tenants: Tenants | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
 ):
@@ -123,11 +135,8 @@ def run_feed_stream(
     ``trigger`` defaults to ``availableNow`` (process what is there, then
     stop); pass ``{"processingTime": "5 seconds"}`` for a continuous ingest.
     """
-    if tenants is not None:
-        tenants = tenants.persist()
-
     def handle(batch, batch_id):
-        apply_feed_batch(batch, batch_id, feed, store, tenants)
+        apply_feed_batch(batch, batch_id, feed, store, current(tenants))
 
     w = source.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint(query_name or feed))
     w = w.trigger(**(trigger or {"availableNow": True}))
@@ -138,7 +147,7 @@ def run_mixed_stream(
     spark: SparkSession,
     source: DataFrame,
     store: StoreLayout,
-    tenants: DataFrame,
+    tenants: Tenants,
     trigger: dict | None = None,
     query_name: str = "mixed",
 ):
@@ -148,16 +157,15 @@ def run_mixed_stream(
     the union of the feeds' columns. Each batch is persisted once and split
     by kind.
     """
-    tenants = tenants.persist()
     feeds = {v: k for k, v in KIND_OF_FEED.items()}
 
     def handle(batch, batch_id):
-        batch = batch.persist()
+        batch, known = batch.persist(), current(tenants)
         try:
             for kind, feed in feeds.items():
                 cols = _feed_columns(feed, batch)
                 part = batch.where(F.col("kind") == kind).select(*cols)
-                apply_feed_batch(part, batch_id, feed, store, tenants)
+                apply_feed_batch(part, batch_id, feed, store, known)
         finally:
             batch.unpersist()
 

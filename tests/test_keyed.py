@@ -136,14 +136,30 @@ def test_inserts_are_appended_without_rewriting(spark, scratch):
     assert len(table_rows(spark, path)) == 3
 
 
-def test_large_batch_path_gives_the_same_table(spark, scratch, monkeypatch):
+def test_merge_appends_new_keys_and_rewrites_changed_chunks(spark, scratch):
     first = [bar(1, c=1.0), bar(2, t="2025-04-20 10:00:00", c=5.0), bar(3, t="2025-03-04 10:00:00")]
     later = [bar(5, c=None), bar(6, t="2025-05-20 10:00:00"), bar(0, t="2025-03-04 10:00:00", c=7.0)]
-    out = []
-    for limit in (layout.BROADCAST_MERGE_MAX_CHANGES, 0):
-        monkeypatch.setattr(layout, "BROADCAST_MERGE_MAX_CHANGES", limit)
-        path = f"{scratch}/bars-{limit}"
-        for rows in (first, later):
-            layout.merge_into(spark, specs.BARS, path, latest_by(valid_bars(spark, rows), specs.BARS.key))
-        out.append({k: (r["close_price"], r["_seq"], r["id"]) for k, r in table_rows(spark, path).items()})
-    assert out[0] == out[1] and len(out[0]) == 4
+    path = f"{scratch}/bars"
+    for rows in (first, later):
+        layout.merge_into(spark, specs.BARS, path, latest_by(valid_bars(spark, rows), specs.BARS.key))
+    found = {str(r["ts"]): (r["close_price"], r["_seq"]) for r in table_rows(spark, path).values()}
+    assert {k: (None if c is None else float(c), s) for k, (c, s) in found.items()} == {
+        "2025-03-03 10:00:00": (None, 5), "2025-03-04 10:00:00": (1.5, 3),
+        "2025-04-20 10:00:00": (5.0, 2), "2025-05-20 10:00:00": (1.5, 6),
+    }
+
+
+def test_rows_without_a_delivery_number_win_but_later_deliveries_still_apply(spark, scratch):
+    path = f"{scratch}/bars"
+
+    def write(row, numbered=True):
+        rows = latest_by(valid_bars(spark, [row]), specs.BARS.key)
+        rows = rows if numbered else rows.withColumn("_seq", F.lit(None).cast("long"))
+        layout.merge_into(spark, specs.BARS, path, rows, mode="diff")
+        (stored,) = table_rows(spark, path).values()
+        return float(stored["close_price"]), stored["_seq"]
+
+    assert write(bar(7, c=1.1)) == (1.1, 7)
+    assert write(bar(0, c=1.2), numbered=False) == (1.2, 7)
+    assert write(bar(6, c=1.3)) == (1.2, 7)
+    assert write(bar(8, c=1.4)) == (1.4, 8)

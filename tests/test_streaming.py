@@ -1,3 +1,5 @@
+import datetime as dt
+import datetime as dt
 import os
 import time
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake import specs
 from marketlake.operators import monitoring, runs
-from marketlake.plans import layout
+from marketlake.plans import layout, streams
 from marketlake.sources.feeds import built_table, load
 from marketlake.streaming import derived
 from marketlake.streaming.ingest import StoreLayout, read_feed_stream, run_feed_stream
@@ -92,7 +94,7 @@ def test_run_state_stream_equals_batch(spark, small_dir, scratch):
     store = StoreLayout(f"{scratch}/store")
     src = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{src_dir}/*")
     derived.run_job_state_stream(spark, src, store).awaitTermination()
-    got = spark.read.parquet(store.table("job_runs")).select(*runs.RUN_COLUMNS)
+    got = derived.job_runs(spark, store).select(*runs.RUN_COLUMNS)
     want = runs.fold_runs(events).select(*runs.RUN_COLUMNS)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
@@ -134,3 +136,37 @@ def test_retried_batch_duplicates_nothing(spark, small_dir, scratch):
                        list(specs.BARS.key) + list(specs.BARS.measures) + ["updated_at"]) == table
     reports = spark.read.parquet(store.reports("bar_feed"))
     assert reports.count() == 1
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small_dir, scratch):
+    for name in ("bar_feed", "tenants"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    parts = streams.bars_ingest(spark, f"{scratch}/in", f"{scratch}/a").drop("created_at", "updated_at")
+    single = streams.bars_ingest(spark, small_dir, f"{scratch}/b").drop("created_at", "updated_at")
+    assert parts.count() == single.count() > 0
+    assert parts.exceptAll(single).isEmpty()
+
+
+def test_a_run_event_batch_applied_twice_counts_once(spark, small_dir, scratch):
+    events = spark.read.parquet(f"{small_dir}/run_events.parquet")
+    once = derived.runs.fold_runs(events, None).agg(F.sum("rows_written")).first()[0]
+    store = StoreLayout(scratch)
+    for checkpoint in ("first", "again"):  # a lost checkpoint runs batch 0 again
+        source = read_feed_stream(spark, small_dir, "run_events", events.schema)
+        fresh = StoreLayout(scratch)
+        object.__setattr__(fresh, "checkpoint", lambda name, c=checkpoint: f"{scratch}/_checkpoints/{c}")
+        derived.run_job_state_stream(spark, source, fresh).awaitTermination()
+    assert derived.job_runs(spark, store).agg(F.sum("rows_written")).first()[0] == once
+
+
+def test_a_late_sample_is_judged_and_a_repeat_is_not(spark, scratch):
+    schema = "coordinator_id string, entry_id long, ts timestamp, queue_size long, capacity long"
+    at = lambda minute: dt.datetime(2025, 3, 3, 10, minute)
+    source = f"{scratch}/in"
+    store = StoreLayout(f"{scratch}/store")
+    for rows in ([("c", 2, at(5), 10, 100)], [("c", 1, at(1), 95, 100)], [("c", 1, at(1), 95, 100), ("c", 3, at(6), 10, 100), ("c", 1, at(1), 95, 100)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{source}/log.parquet")
+        stream = read_feed_stream(spark, source, "log", spark.createDataFrame([], schema).schema)
+        derived.run_backlog_stream(spark, stream, store).awaitTermination()
+    events = spark.read.schema(derived.EVENT_SCHEMA).parquet(store.table("backlog_events"))
+    assert sorted((r.entry_id, r.level) for r in events.collect()) == [(1, "hard"), (3, "ok")]
