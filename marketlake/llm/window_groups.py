@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Entries that a task gathers before it packs and sends them.
-ENTRIES_AT_ONCE = 1_500_000
+ENTRIES_AT_ONCE = 750_000
 
 PACKED = "bucket int, texts binary, counts binary, gaps binary, keys binary"
 PACKED_NAMES = ["bucket", "texts", "counts", "gaps", "keys"]
@@ -66,6 +66,13 @@ def _columns(rows: list[tuple]) -> list[pa.Array]:
     return [pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])]
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Packed rows one at a time, so that a range's batches needn't be held together."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield {name: batch.column(name)[k].as_py() for name in PACKED_NAMES}
+
+
 def _entries(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts (key_a, key_b, first_id), the text of each entry and its position."""
     texts, counts = _numbers(row["texts"], np.int64).reshape(-1, 3), _numbers(row["counts"], np.uint32).astype(np.int64)
@@ -119,27 +126,30 @@ def _pack(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int, lat
         yield send(texts, held)
 
 
-def _repeated(table: pa.Table, buckets: int, later: bool) -> pa.Table:
+def _repeated(batches: Iterator[pa.RecordBatch], buckets: int, later: bool) -> pa.RecordBatch:
     """Marks of one key range: windows whose key occurs again, or (later) earlier in document order.
 
     The marks of texts that belong together are packed into one row again.
     """
     ids, text, at, keys, known, n = [], [], [], [], [], 0
-    for row in table.select(["texts", "counts", "gaps", "keys"]).to_pylist():
+    for row in _rows(batches):
         own_ids, own_text, own_at = _entries(row)
         ids.append(own_ids), text.append(own_text + np.int32(n)), at.append(own_at), keys.append(row["keys"])
         known.append(np.full(len(own_at), not row["keys"]))
         n += len(own_ids)
+    keys = b"".join(keys)
     ids, text, at, known = (np.concatenate(x) for x in (ids, text, at, known))
     sent, found = np.flatnonzero(~known), known
     if len(sent):
-        keys = b"".join(keys)
         keys = np.frombuffer(keys, np.uint32 if len(keys) == 4 * len(sent) else np.uint64)
-        order = np.argsort(keys, kind="stable")
-        again = keys[order[1:]] == keys[order[:-1]]
+        order = np.argsort(keys)
+        ordered = keys[order]
+        again = ordered[1:] == ordered[:-1]
+        del ordered
         twice = np.zeros(len(keys), bool)
         twice[order[1:]] |= again
         twice[order[:-1]] |= again
+        del order, again
         if later:
             some = np.flatnonzero(twice)
             who = ids[text[sent[some]]]
@@ -148,11 +158,12 @@ def _repeated(table: pa.Table, buckets: int, later: bool) -> pa.Table:
             first[1:] = keys[some[1:]] != keys[some[:-1]]
             twice[some[first]] = False
         found[sent[twice]] = True
+    del keys, sent
     found = np.flatnonzero(found)
-    part = ids[text[found], 0] % buckets
+    part = (ids[:, 0] % buckets).astype(np.int32)[text[found]]
     found, part = found[order := np.argsort(part, kind="stable")], part[order]
     rows = [_row(int(part[k[0]]), ids, text[found[k]], at[found[k]], at[:0]) for k in np.split(np.arange(len(found)), np.flatnonzero(np.diff(part)) + 1) if len(k)]
-    return pa.table(_columns(rows), names=PACKED_NAMES)
+    return pa.RecordBatch.from_arrays(_columns(rows), PACKED_NAMES)
 
 
 def _united(table: pa.Table) -> pa.Table:
@@ -179,7 +190,11 @@ def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False) ->
     """
     buckets = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     packed = texts.mapInArrow(lambda batches: _pack(batches, windows, buckets, later), PACKED)
-    marks = packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, buckets, later), PACKED)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _repeated(batches, buckets, later)
+
+    marks = packed.groupBy("bucket").applyInArrow(marked, PACKED)
     return marks.groupBy("bucket").applyInArrow(_united, MARKS)
 
 
