@@ -85,9 +85,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
     """
     # The order of documents doesn't matter here. With the same columns in every use, the texts are shuffled once.
     texts = distinct_texts(docs, text_col, id_col).withColumn("first_id", F.lit(0).cast("long"))
-    names = repeated_windows(texts, lambda batch: _sampled(batch, length))
+    names = repeated_windows(texts, lambda batch: _sampled(batch, length), ranges=0.5)
     near = texts.join(names, ["key_a", "key_b"])
-    repeats = repeated_windows(near, lambda batch: _merged(batch, length))
+    repeats = repeated_windows(near, lambda batch: _merged(batch, length), ranges=2)
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
     def spans(starts: pd.Series, size: pd.Series, copied: pd.Series) -> pd.Series:

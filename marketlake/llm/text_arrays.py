@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in runs of about this many bytes, which bounds memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: Marks, for each byte value, whether it belongs to a word.
 NOT_SPACE = np.ones(256, bool)

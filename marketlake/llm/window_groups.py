@@ -113,15 +113,16 @@ def _pack(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int, lat
 
     texts, held, rows, entries = [], [], 0, 0
     for batch in batches:
-        texts.append(np.stack([batch.column(x).to_numpy(zero_copy_only=False) for x in ("key_a", "key_b", "first_id")], axis=1).astype(np.int64))
+        own = np.stack([batch.column(x).to_numpy(zero_copy_only=False) for x in ("key_a", "key_b", "first_id")], axis=1).astype(np.int64)
+        texts.append(own)
         for text, at, keys, ranges in windows(batch):
             if len(text):
                 held.append(((text + rows).astype(np.int32), at.astype(np.int32), keys, (ranges % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.uint32)))
                 entries += len(text)
+            if entries >= ENTRIES_AT_ONCE:
+                yield send(texts, held)
+                texts, rows, entries = [own], 0, 0
         rows += batch.num_rows
-        if entries >= ENTRIES_AT_ONCE:
-            yield send(texts, held)
-            texts, held, rows, entries = [], [], 0, 0
     if held:
         yield send(texts, held)
 
@@ -182,13 +183,16 @@ def _united(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(starts, pa.binary())], names=["key_a", "key_b", "starts"])
 
 
-def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False) -> DataFrame:
+def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False, ranges: float = 1) -> DataFrame:
     """Per text (key_a, key_b), the packed starts of its windows that recur.
 
     ``texts`` has the columns of ``distinct_texts``. With ``later``, the first
-    occurrence in order of (first_id, text, position) isn't marked.
+    occurrence in order of (first_id, text, position) isn't marked. ``ranges``
+    is the number of key ranges per shuffle partition: more of them for windows
+    at every byte, so that one fits in memory, fewer for sparse windows, as each
+    range names the texts again.
     """
-    buckets = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    buckets = max(1, int(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * ranges))
     packed = texts.mapInArrow(lambda batches: _pack(batches, windows, buckets, later), PACKED)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
