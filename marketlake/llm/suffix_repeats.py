@@ -29,7 +29,7 @@ from marketlake.llm.window_groups import covered_spans, distinct_texts, repeated
 
 #: Two perfect difference sets: every distance modulo the period occurs between two members.
 COVERS = {
-    273: (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256),
+    133: (1, 11, 16, 40, 41, 43, 52, 60, 74, 78, 121, 128),
     13: (0, 1, 3, 9),
 }
 
@@ -87,7 +87,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
     texts = distinct_texts(docs, text_col, id_col).withColumn("first_id", F.lit(0).cast("long"))
     names = repeated_windows(texts, lambda batch: _sampled(batch, length), ranges=0.5)
     near = texts.join(names, ["key_a", "key_b"])
-    repeats = repeated_windows(near, lambda batch: _merged(batch, length), ranges=2)
+    repeats = repeated_windows(near, lambda batch: _merged(batch, length))
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
     def spans(starts: pd.Series, size: pd.Series, copied: pd.Series) -> pd.Series:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Entries that a task gathers before it packs and sends them.
-ENTRIES_AT_ONCE = 750_000
+ENTRIES_AT_ONCE = 1_500_000
 
 PACKED = "bucket int, texts binary, counts binary, gaps binary, keys binary"
 PACKED_NAMES = ["bucket", "texts", "counts", "gaps", "keys"]
@@ -188,9 +188,8 @@ def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False, ra
 
     ``texts`` has the columns of ``distinct_texts``. With ``later``, the first
     occurrence in order of (first_id, text, position) isn't marked. ``ranges``
-    is the number of key ranges per shuffle partition: more of them for windows
-    at every byte, so that one fits in memory, fewer for sparse windows, as each
-    range names the texts again.
+    is the number of key ranges per shuffle partition: fewer of them suit sparse
+    windows, as each range names the texts again.
     """
     buckets = max(1, int(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * ranges))
     packed = texts.mapInArrow(lambda batches: _pack(batches, windows, buckets, later), PACKED)
