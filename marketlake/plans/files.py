@@ -283,11 +283,15 @@ CSV_OPTIONS = {
 def write_csv_file(df: DataFrame, order: list[str], dest: str, null_marker: str = "\\N") -> None:
     """One headed CSV file at ``dest`` (gzip for ``.gz``): fields quoted where needed,
     quotes doubled, NULLs as the marker, empty strings as ``""`` (the writer's
-    default, which the reader turns back into empty strings)."""
+    default, which the reader turns back into empty strings). Text equal to the
+    marker would come back as NULL, so it fails the export."""
     staging = f"{dest}.staging-{uuid.uuid4().hex[:8]}"
     opts = dict(CSV_OPTIONS, nullValue=null_marker)
     if dest.endswith(".gz"):
         opts["compression"] = "gzip"
+    for name in [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]:
+        refused = F.raise_error(F.lit(f"{name} holds the text {null_marker}, which marks NULL; choose another null marker"))
+        df = df.withColumn(name, F.when(F.col(name) == null_marker, refused).otherwise(F.col(name)))
     ordered = df.orderBy(*order) if order else df
     ordered.coalesce(1).write.mode("overwrite").options(**opts).csv(staging)
     publish_single_file(df.sparkSession, staging, dest)

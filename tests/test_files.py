@@ -150,3 +150,12 @@ def test_strict_mode_names_the_first_bad_line(spark, small_dir):
         pytest.skip("no undecodable line in this data set")
     with pytest.raises(ValueError, match=r"\.ndjson(\.gz)?:\d+: line is not a JSON object"):
         files.ndjson_read(spark, small_dir, mode="strict")
+
+
+def test_csv_refuses_text_equal_to_the_null_marker(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "\\N"), (2, None), (3, "")], "id long, title string")
+    with pytest.raises(Exception, match="marks NULL"):
+        files.write_csv_file(rows, ["id"], f"{tmp_path}/refused.csv")
+    files.write_csv_file(rows, ["id"], f"{tmp_path}/kept.csv", null_marker="<null>")
+    back = files.read_csv_file(spark, f"{tmp_path}/kept.csv", rows.schema, null_marker="<null>")
+    assert sorted(map(tuple, back.collect())) == [(1, "\\N"), (2, None), (3, "")]
