@@ -143,6 +143,6 @@ def merge_frames(target: DataFrame, changes: DataFrame, spec: specs.TableSpec, m
     for e in extra:
         cols.append(F.when(changed, F.col(f"c.{e}")).otherwise(F.col(f"t.{e}")).alias(e))
     cols.append(outcome.alias("_outcome"))
-    cols.append((newer & ~changed).alias("_advanced"))
+    cols.append((newer & ~changed & F.col("c._seq").isNotNull()).alias("_advanced"))
     cols.append(in_c.alias("_in_changes"))
     return j.select(*cols)

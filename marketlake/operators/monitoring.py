@@ -186,3 +186,30 @@ def drift_summary(drift: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "missing_in_registry").alias("missing"),
         F.timestamp_seconds(F.max(F.when(F.col("status") == "drift", F.col("registry_fetched_at")))).alias("last_drift_at"),
     )
+
+
+def schema_drift_history(snapshots: DataFrame) -> DataFrame:
+    """How often, and when last, each local schema differed from a registry copy.
+
+    Every registry copy is compared with the newest local document of its time; one
+    older than all local documents is no check. Text that is not JSON is compared as it
+    stands. Only fingerprints are shuffled, not documents.
+    """
+    text = F.sha2(F.encode("document", "UTF-8"), 256)
+    is_local = F.col("side") == "local"
+    rows = snapshots.where(F.col("side").isin("local", "registry")).select(
+        "track", "name", "fetched_at", "snapshot_id", is_local.alias("_local"),
+        F.coalesce(json_fingerprint(F.col("document"), 64), text).alias("_sha"))
+    until_now = Window.partitionBy("track", "name").orderBy("fetched_at", F.desc("_local"), "snapshot_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_local_sha", F.last(F.when(F.col("_local"), F.col("_sha")), ignorenulls=True).over(until_now))
+    drifts = ~F.col("_local") & (F.col("_sha") != F.col("_local_sha"))
+    return (
+        rows.groupBy("track", "name").agg(
+            F.count_if(~F.col("_local") & F.col("_local_sha").isNotNull()).alias("checks"),
+            F.count_if(drifts).alias("drifts"),
+            F.max(F.when(drifts, F.col("fetched_at"))).alias("last_drift_at"),
+            F.bool_or("_local").alias("_known"),
+        )
+        .where("_known").drop("_known")
+    )

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.jsonfn import json_fingerprint
@@ -33,6 +33,9 @@ RUN_COLUMNS = [
 # order "last" values across batches.
 STATE_COLUMNS = ["_start_event", "_symbols_event", "last_heartbeat", "_complete_event"]
 
+# Upper bounds (seconds) of the run-duration buckets; a final bucket holds all runs.
+DURATION_BOUNDS = [1, 5, 10, 30, 60, 300, 600, 1800, 3600]
+
 
 def _ts_text(col):
     return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
@@ -202,3 +205,33 @@ def job_runs_summary(runs: DataFrame, as_of, hours: float = 24) -> DataFrame:
 def expired_runs(runs: DataFrame, as_of, days: float = 90) -> Column:
     """Condition for runs completed strictly before the cutoff; unfinished runs never match."""
     return F.col("completed_at").isNotNull() & (F.col("completed_at") < _cut(as_of, days=days))
+
+
+def run_metrics(events: DataFrame) -> DataFrame:
+    """Completions, their summed duration and cumulative duration buckets per job,
+    provider, mode and status.
+
+    Every completion counts, described by its run's latest earlier start; one without
+    such a start is ignored. Progress calls, which may be many, are left out before the
+    shuffle, so a run brings only a few rows.
+    """
+    earlier = Window.partitionBy("run_id").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.when(F.col("kind") == "start", F.struct("ts", "job_name", "provider", "mode"))
+    ended = (
+        events.where(F.col("kind").isin("start", "complete"))
+        .withColumn("_start", F.last(start, ignorenulls=True).over(earlier))
+        .where((F.col("kind") == "complete") & F.col("status").isin("success", "failure", "cancelled"))
+        .where(F.col("_start").isNotNull())
+    )
+    provider = F.when(F.col("_start.provider") != "", F.col("_start.provider")).otherwise("unknown")
+    ms = F.col("_ms")
+    return (
+        ended.select(F.col("_start.job_name").alias("job_name"), provider.alias("provider"), F.col("_start.mode").alias("mode"),
+                     "status", elapsed_ms(F.col("_start.ts"), F.col("ts")).alias("_ms"))
+        .groupBy("job_name", "provider", "mode", "status")
+        .agg(
+            F.count(F.lit(1)).alias("completions"),
+            F.sum(ms).alias("total_ms"),
+            F.array(*[F.count_if(ms <= b * 1000) for b in DURATION_BOUNDS], F.count(F.lit(1))).alias("counts"),
+        )
+    )

@@ -1,10 +1,15 @@
-"""Parameter resolution shared by the jobs."""
+"""Parameters and tables shared by the jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake import specs
+from marketlake.plans import layout
+from marketlake.session import path_exists, run_dir
+from marketlake.sources.feeds import built_table
+
 DEFAULT_TENANT_LABEL = "acme-capital"
 
 
@@ -25,3 +30,22 @@ def top_symbols(feed: DataFrame, n: int) -> list[str]:
         .collect()
     )
     return [r["s"] for r in rows]
+
+
+def keyed_table(spark: SparkSession, data_dir: str, name: str, store: str | None = None, start=None, end=None) -> DataFrame:
+    """A table's public columns: as stored under ``store``, reading only the chunks that
+    ``start`` and ``end`` leave, or without a store as its whole feed gives it."""
+    spec = specs.ALL_TABLES[name]
+    if store is None:
+        return built_table(spark, data_dir, name).select(*spec.names)
+    return layout.public(layout.read_table(spark, spec, f"{store}/{name}", start, end), spec)
+
+
+def filled_store(spark: SparkSession, data_dir: str, names: list[str], store: str | None = None) -> str:
+    """A store folder that holds the named tables; those it lacks are built from their feeds."""
+    store = store or run_dir(spark, "store")
+    for name in names:
+        path = f"{store}/{name}"
+        if not path_exists(spark, path):
+            layout.write_table(built_table(spark, data_dir, name), specs.ALL_TABLES[name], path)
+    return store

@@ -8,12 +8,13 @@ DataFrame. Parameters default to the values used in the documentation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import specs
 from marketlake.operators import market as ops
 from marketlake.operators import quality
 from marketlake.operators.validate import split
-from marketlake.plans.common import DEFAULT_TENANT_LABEL, tenant_id_for, top_symbols
+from marketlake.plans.common import DEFAULT_TENANT_LABEL, keyed_table, tenant_id_for, top_symbols
 from marketlake.sources.feeds import FEED_OF, built_table, checked_feed, load
 from marketlake.sources.feeds_sql import (
     BAR_ID_SQL,
@@ -32,16 +33,16 @@ def _tenant(spark: SparkSession, data_dir: str, tenant: str | None, label: str =
     return tenants, tenant
 
 
-def bars_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars table after ingesting the whole bar feed, public columns."""
-    return built_table(spark, data_dir, "bars").select(*specs.BARS.names)
+def bars_table(spark: SparkSession, data_dir: str, store: str | None = None, start=None, end=None) -> DataFrame:
+    """The bars table: the stored one, or without a store the one the whole bar feed gives."""
+    return keyed_table(spark, data_dir, "bars", store, start, end)
 
 
-def tenant_scope(spark: SparkSession, data_dir: str, tenant: str | None = None) -> DataFrame:
+def tenant_scope(spark: SparkSession, data_dir: str, tenant: str | None = None, store: str | None = None) -> DataFrame:
     """The bars table as one tenant sees it; nothing without a (known) tenant."""
     tenants, tenant = _tenant(spark, data_dir, tenant)
     cols = [c for c in specs.BARS.names if c not in ("created_at", "updated_at")]
-    return ops.tenant_scope(bars_table(spark, data_dir), tenants, tenant).select(*cols)
+    return ops.tenant_scope(bars_table(spark, data_dir, store), tenants, tenant).select(*cols)
 
 
 def tenant_write_check(spark: SparkSession, data_dir: str, tenant: str | None = None) -> DataFrame:
@@ -67,10 +68,11 @@ def filtered_slice(
     timeframe: str | None = "1h",
     start: str = "2025-04-01 00:00:00",
     end: str = "2025-04-15 00:00:00",
+    store: str | None = None,
 ) -> DataFrame:
     """One tenant's bars over ``[start, end)`` with optional filters, in time order."""
     tenants, tenant = _tenant(spark, data_dir, tenant)
-    scoped = ops.tenant_scope(bars_table(spark, data_dir), tenants, tenant)
+    scoped = ops.tenant_scope(bars_table(spark, data_dir, store, start, end), tenants, tenant)
     cols = [c for c in specs.BARS.names if c not in ("created_at", "updated_at")]
     return ops.filtered_slice(scoped, specs.BARS, start, end, vendor, symbol, timeframe, columns=cols)
 
@@ -84,6 +86,7 @@ def bars_window(
     vendor: str = "tessera",
     start: str = "2025-03-03 00:00:00",
     end: str = "2025-06-02 00:00:00",
+    store: str | None = None,
 ) -> DataFrame:
     """One series of one tenant over ``[start, end)``, ascending by time."""
     tenants, tenant = _tenant(spark, data_dir, tenant)
@@ -92,13 +95,13 @@ def bars_window(
     if symbol is None:
         top = top_symbols(load(spark, data_dir, "bar_feed"), 1)
         symbol = top[0].lower() if top else ""
-    scoped = ops.tenant_scope(bars_table(spark, data_dir), tenants, tenant)
+    scoped = ops.tenant_scope(bars_table(spark, data_dir, store, start, end), tenants, tenant)
     return ops.bars_window(scoped, symbol, timeframe, start, end, vendor)
 
 
-def latest_prices_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_prices_view(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Close and time of the newest bar per tenant, vendor and symbol."""
-    return ops.latest_prices_view(bars_table(spark, data_dir))
+    return ops.latest_prices_view(bars_table(spark, data_dir, store))
 
 
 def latest_prices(
@@ -107,6 +110,7 @@ def latest_prices(
     tenant: str | None = None,
     vendor: str = "tessera",
     symbols: list[str] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Latest price of a set of symbols for one tenant and vendor."""
     tenants, tenant = _tenant(spark, data_dir, tenant)
@@ -115,32 +119,36 @@ def latest_prices(
     if symbols is None:
         top = [s.lower() for s in top_symbols(load(spark, data_dir, "bar_feed"), 5)]
         symbols = top + ["zzzz9"] + top[:1]
-    scoped = ops.tenant_scope(bars_table(spark, data_dir), tenants, tenant)
+    scoped = ops.tenant_scope(bars_table(spark, data_dir, store), tenants, tenant)
     return ops.latest_prices(ops.latest_prices_view(scoped), symbols, vendor)
 
 
-def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_freshness(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Newest time held in the bars, fundamentals and news tables."""
-    return ops.data_freshness(
-        built_table(spark, data_dir, "bars"),
-        built_table(spark, data_dir, "fundamentals"),
-        built_table(spark, data_dir, "news"),
-    )
+    return ops.data_freshness(*[keyed_table(spark, data_dir, name, store) for name in ("bars", "fundamentals", "news")])
 
 
-def ohlcv_rollup(spark: SparkSession, data_dir: str, timeframe: str = "1m", width: str = "1 day") -> DataFrame:
+def ohlcv_rollup(spark: SparkSession, data_dir: str, timeframe: str = "1m", width: str = "1 day",
+                 store: str | None = None) -> DataFrame:
     """Daily (or other width) OHLCV bars per series from one source timeframe."""
-    return ops.ohlcv_rollup(bars_table(spark, data_dir), timeframe, width)
+    return ops.ohlcv_rollup(bars_table(spark, data_dir, store), timeframe, width)
 
 
-def option_chain_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_chain_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The current option chain: each contract's newest snapshot."""
-    return ops.option_chain_latest(built_table(spark, data_dir, "options_snap"))
+    return ops.option_chain_latest(keyed_table(spark, data_dir, "options_snap", store))
 
 
-def latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_chain_asof(spark: SparkSession, data_dir: str, as_of: str = "2025-04-15 15:00:00",
+                      store: str | None = None) -> DataFrame:
+    """The option chain as it stood at ``as_of``: each contract's newest snapshot up to then."""
+    snapshots = keyed_table(spark, data_dir, "options_snap", store)
+    return ops.option_chain_latest(snapshots.where(F.col("ts") <= F.lit(as_of).cast("timestamp")))
+
+
+def latest_fundamentals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each company's most recent statement per tenant and vendor."""
-    return ops.latest_fundamentals(built_table(spark, data_dir, "fundamentals"))
+    return ops.latest_fundamentals(keyed_table(spark, data_dir, "fundamentals", store))
 
 
 def tenant_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +231,9 @@ FROM options_snap
 QUALIFY row_number() OVER (PARTITION BY tenant_id, vendor, symbol, expiry, option_type, strike ORDER BY ts DESC) = 1
 """
 
+OPTION_CHAIN_ASOF_SQL = OPTION_CHAIN_LATEST_SQL.replace(
+    "FROM options_snap\nQUALIFY", "FROM options_snap WHERE ts <= TIMESTAMP '2025-04-15 15:00:00'\nQUALIFY")
+
 LATEST_FUNDAMENTALS_SQL = f"WITH {KNOWN_TENANTS_CTE}, {FUNDAMENTALS_TABLE_CTE}" + """
 SELECT tenant_id, vendor, symbol, "asof", total_assets, total_liabilities, net_income, eps FROM fundamentals
 QUALIFY row_number() OVER (PARTITION BY tenant_id, vendor, symbol ORDER BY "asof" DESC) = 1

@@ -40,6 +40,11 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.drift_summary(ops.schema_drift(load(spark, data_dir, "schema_snapshots")))
 
 
+def schema_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local schema: comparisons with registry copies, drifts and the last drift's time."""
+    return ops.schema_drift_history(load(spark, data_dir, "schema_snapshots"))
+
+
 def json_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical fingerprints of run configurations (16 digits) and schema documents (64)."""
     ev = load(spark, data_dir, "run_events")

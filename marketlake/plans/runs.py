@@ -59,6 +59,11 @@ def job_runs_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hou
     return ops.job_runs_summary(runs_state(spark, data_dir), as_of, hours)
 
 
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completions and their duration buckets per job, provider, mode and status."""
+    return ops.run_metrics(load(spark, data_dir, "run_events"))
+
+
 def cleanup_old_runs(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: float = 90,
                      table_path: str | None = None) -> DataFrame:
     """Delete runs completed before the cutoff from the run-tracking table.
@@ -135,3 +140,16 @@ SELECT count(*) FILTER (WHERE completed_at < TIMESTAMP '2025-03-04 00:00:00') AS
        count(*) FILTER (WHERE completed_at IS NULL OR completed_at >= TIMESTAMP '2025-03-04 00:00:00') AS remaining
 FROM runs
 """
+
+# Reference SQL (DuckDB): each completion with the newest start before it.
+RUN_METRICS_SQL = f"""
+WITH s AS (SELECT run_id, event_id, ts, job_name, provider, mode FROM run_events WHERE kind = 'start'),
+c AS (SELECT run_id, event_id, ts, status FROM run_events
+      WHERE kind = 'complete' AND status IN ('success', 'failure', 'cancelled')),
+d AS (SELECT s.job_name, CASE WHEN s.provider <> '' THEN s.provider ELSE 'unknown' END AS provider, s.mode, c.status,
+             CAST(round((epoch_us(c.ts) - epoch_us(s.ts)) / 1000.0) AS BIGINT) AS ms
+      FROM c ASOF JOIN s ON c.run_id = s.run_id AND c.event_id > s.event_id)
+SELECT job_name, provider, mode, status, count(*) AS completions, sum(ms) AS total_ms,
+       [{", ".join(f"count(*) FILTER (WHERE ms <= {b * 1000})" for b in ops.DURATION_BOUNDS)}, count(*)] AS counts
+FROM d GROUP BY job_name, 2, mode, status
+"""

@@ -96,6 +96,14 @@ news AS (
   QUALIFY row_number() OVER (PARTITION BY published_at, tenant_id, vendor, id, content_key ORDER BY seq DESC) = 1)
 """
 
+OHLCV_TABLE_CTE = """
+ohlcv AS (
+  SELECT seq, provider, upper(symbol) AS symbol, "interval", timezone('UTC', ts) AS ts, open, high, low, close, volume
+  FROM ohlcv_feed
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY provider, upper(symbol), "interval", ts ORDER BY seq DESC) = 1)
+"""
+
 SIGNALS_TABLE_CTE = """
 sig_typed AS (
   SELECT seq, provider, upper(symbol) AS symbol, timezone('UTC', ts) AS ts, name, value, score, metadata,
