@@ -14,17 +14,20 @@ from marketlake.llm import byte_pairs, personal_data
 from marketlake.llm.poisson_mix import mix_sources
 from marketlake.llm.quality_ranker import CUT_SCORE, fit_quality
 from marketlake.llm.super_minhash import near_duplicates
+from marketlake.llm.text_arrays import bound_batches
 from marketlake.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model, trained on the folder's labels, rejects."""
+    bound_batches(spark)
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= CUT_SCORE)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id."""
+    bound_batches(spark)
     found = stored(near_duplicates(docs).where("doc_id is not null"), "groups")
     dropped = stored(found.where("not kept").select("doc_id").distinct(), "dropped")
     repeated = stored(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
@@ -34,6 +37,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
+    bound_batches(spark)
     text = personal_data.redact(F.col("text"), personal_data.personal_spans(F.col("text"), personal_data.train()))
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -45,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token numbers of each text (little-endian, four bytes each), and whether they decode to the same text."""
+    bound_batches(spark)
     path = byte_pairs.vocabulary_path()
     encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("token_ids", byte_pairs.encode(F.col("text"), path))
     return encoded.select(

@@ -16,6 +16,7 @@ from marketlake.llm.poisson_mix import mix_sources
 from marketlake.llm.quality_ranker import CUT_SCORE, fit_quality
 from marketlake.llm.suffix_repeats import remove_repeats
 from marketlake.llm.super_minhash import near_duplicates
+from marketlake.llm.text_arrays import bound_batches
 from marketlake.llm.vector_graph import near_vectors
 from marketlake.llm.window_sketch import remove_repeated_runs
 
@@ -24,6 +25,7 @@ PHRASES = ("CC BY", "General Public License", "All rights reserved")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -10,6 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Rows go to Python in batches of about this many bytes. With Spark's default of 64 MB,
+#: buffers on both sides take much of an executor's memory outside the heap.
+BATCH_BYTES = 4 << 20
 
 #: Texts are worked on in runs of about this many bytes, which bounds memory.
 PIECE_BYTES = 1 << 18
@@ -24,6 +29,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small; a row is never split, however long its text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, text bounds, bytes) for runs of rows; null is an empty text."""
     column = column.fill_null("")
