@@ -31,7 +31,7 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
 _LATIN = re.compile(rf"{_CONTRACTIONS}| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 
 #: Encoded words kept by each task.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 def _visible_bytes() -> dict[str, int]:
