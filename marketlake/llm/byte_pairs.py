@@ -30,8 +30,8 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
 #: The same cut for texts of Latin-1 characters, for the faster standard module.
 _LATIN = re.compile(rf"{_CONTRACTIONS}| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 
-#: Encoded words kept by each task.
-CACHED_WORDS = 100_000
+#: Encoded words kept by each task: the newest half, and those used or met before it.
+CACHED_WORDS = 320_000
 
 
 def _visible_bytes() -> dict[str, int]:
@@ -62,6 +62,7 @@ class BytePairs:
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lookahead = self._lookahead()
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _lookahead(self) -> int:
         """The number of following bytes that can decide about a token.
@@ -128,9 +129,12 @@ class BytePairs:
             for word in words.findall(part):
                 packed = known.get(word)
                 if packed is None:
-                    packed = np.fromiter(self.word(word.encode()), "<u4").tobytes()
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
+                    packed = self._older.get(word)
+                    if packed is None:
+                        packed = np.fromiter(self.word(word.encode()), "<u4").tobytes()
+                    if 2 * len(known) >= CACHED_WORDS:
+                        self._older, self._words = known, {}
+                        known = self._words
                     if len(word) < 64:
                         known[word] = packed
                 yield packed
