@@ -86,15 +86,16 @@ def _pack(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int, lat
         ids = np.concatenate(texts)
         text, at, keys, bucket = (np.concatenate(x) for x in zip(*held, strict=True))
         held.clear()
+        order = np.arange(len(keys))
         if later:  # the first in document order stands for the others
             rank = np.empty(len(ids), np.int64)
             rank[np.lexsort((ids[:, 1], ids[:, 0], ids[:, 2]))] = np.arange(len(ids))
             order = np.argsort(rank[text], kind="stable")
-            order = order[np.argsort(keys[order], kind="stable")]
-        else:
-            order = np.argsort(keys, kind="stable")
+        # Only a window of the same range can stand for another: partners in other tasks look for it there.
+        order = order[np.argsort(bucket[order], kind="stable")]
+        order = order[np.argsort(keys[order], kind="stable")]
         again = np.zeros(len(keys), bool)
-        again[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+        again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (bucket[order[1:]] == bucket[order[:-1]])
         known = again.copy()
         if not later:
             known[order[:-1]] |= again[order[1:]]

@@ -21,6 +21,7 @@ from marketlake.llm.simhash import likeness, simhash, within_radius
 from marketlake.llm.suffix_repeats import remove_repeats
 from marketlake.llm.super_minhash import near_duplicates, signature
 from marketlake.llm.vector_graph import near_vectors
+from marketlake.llm.window_groups import repeated_windows, starts_of
 from marketlake.llm.window_sketch import remove_repeated_runs
 
 SCHEMA = "doc_id long, text string, key_a string, kept string"
@@ -76,6 +77,21 @@ def test_repeated_runs_match_brute_force(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("later", [False, True])
+def test_windows_with_equal_keys_in_different_ranges_are_different(spark, later):
+    # Made-up windows: text 2 shares its key with text 1 and its key and range with text 3, which another task holds.
+    ranges = {1: 0, 2: 1, 3: 1}
+
+    def windows(batch):
+        texts = batch.column("key_a").to_pylist()
+        for k, text in enumerate(texts):
+            yield np.array([k]), np.array([10 * text]), np.array([77], np.uint32), np.array([ranges[text]], np.uint64)
+
+    frame = lambda *texts: spark.createDataFrame([(k, k, k) for k in texts], "key_a long, key_b long, first_id long").coalesce(1)
+    found = repeated_windows(frame(1, 2).union(frame(3)), windows, later).collect()
+    assert {r.key_a: starts_of(r.starts).tolist() for r in found} == ({3: [30]} if later else {2: [20], 3: [30]})
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = random.Random(4)
     base = [[f"w{draw.randint(0, 9999)}" for _ in range(120)] for _ in range(12)]
