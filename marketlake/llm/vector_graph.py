@@ -1,11 +1,12 @@
 """Near-duplicate vectors by search in a robust-pruned neighbour graph.
 
-Vectors are placed in overlapping shards around pivots. Each shard builds a
-graph in which every vector keeps a few neighbours that lie in different
-directions; a vector's lists from several shards are united. A search starts at
-the medoid of a shard, moves greedily to ever closer vectors, and then expands
-through everything in range. Shards larger than a block are built and searched
-block by block, so that no task holds a group of unbounded size.
+Every vector belongs to the shard of its nearest pivot, where it is part of a
+graph in which each vector keeps a few neighbours that lie in different
+directions. It also visits the shard of the next pivot, as vectors in
+range may belong there. A search starts at the medoid, moves
+greedily to ever closer vectors, and then expands through everything in range.
+Shards larger than a block are built and searched block by block, so that no
+task holds a group of unbounded size.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from marketlake.session import stored
 #: Vectors of one shard that a task holds as a graph.
 BLOCK = 128
 
+#: Visitors of a shard that a task looks up in one block.
+VISITORS = 512
+
 
 def _pivots(sample: np.ndarray, count: int, seed: int = 5) -> np.ndarray:
     """Unit centres of ``count`` clusters (spherical k-means)."""
@@ -58,25 +62,81 @@ def robust_prune(vectors: np.ndarray, degree: int, slack: float = 1.2) -> list[n
     return out
 
 
-def range_search(query: np.ndarray, vectors: np.ndarray, edges: np.ndarray, medoid: int, least: float, width: int = 24) -> np.ndarray:
-    """Vectors with a cosine of at least ``least``: greedy best-first search, then expansion of all in range.
+def neighbour_graph(vectors: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are neighbours (in both directions), and where searches start: the medoid and one vector of each separate part."""
+    linked = np.zeros((len(vectors), len(vectors)), bool)
+    for k, near in enumerate(robust_prune(vectors, degree)):
+        linked[k, near] = True
+    linked |= linked.T
+    np.fill_diagonal(linked, True)
+    part, last = np.arange(len(vectors)), None
+    while last is None or (part != last).any():
+        last, part = part, np.where(linked, part, len(vectors)).min(1)
+    return linked, np.union1d(part, (vectors @ vectors.sum(0)).argmax())
 
-    ``edges`` holds each vector's neighbours, filled up with its own number.
-    """
+
+def range_search(query: np.ndarray, vectors: np.ndarray, linked: np.ndarray, starts: np.ndarray, least: float, width: int) -> np.ndarray:
+    """Vectors with a cosine of at least ``least``: greedy best-first search, then expansion of all in range."""
     alike, expanded = np.full(len(vectors), -np.inf), np.zeros(len(vectors), bool)
-    alike[medoid] = vectors[medoid] @ query
+    alike[starts] = vectors[starts] @ query
     while True:
-        floor = max(-np.inf, np.partition(alike, -width)[-width]) if len(alike) > width else -np.inf
+        floor = np.partition(alike, -width)[-width] if len(alike) > width else -np.inf
         open_ = np.flatnonzero(~expanded & (alike > -np.inf) & ((alike >= floor) | (alike >= least)))
         if not len(open_):
             return np.flatnonzero(alike >= least)
         best = open_[np.argsort(-alike[open_])[:8]] if alike[open_].max() < least else open_[alike[open_] >= least]
         expanded[best] = True
-        new = np.unique(edges[best])
-        new = new[alike[new] == -np.inf]
+        new = np.flatnonzero(linked[best].any(0) & (alike == -np.inf))
         alike[new] = vectors[new] @ query
 
 
+def _links(placed: DataFrame, least: float, degree: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """The number of links of each vector (id, n), and links (src, dst) that join what is linked."""
+    members = placed.select("id", "label", "vector", "copies", "shards", F.posexplode("shards").alias("place", "shard")).withColumn("home", F.col("place") == 0)
+    count = lambda home, size: F.ceil(F.count_if(F.col("home") == home) / size).cast("int")
+    sizes = members.groupBy("label", "shard").agg(count(True, BLOCK).alias("blocks"), count(False, VISITORS).alias("visits")).where("blocks > 0")
+    part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    members = members.join(sizes, ["label", "shard"]).withColumn("block", F.when(F.col("home"), part("blocks")).otherwise(F.col("blocks") + part("visits")))
+    # Blocks of a shard are searched for each other's vectors and for those of its visitors.
+    others = F.sequence(F.lit(0), F.col("blocks") - 1 + F.when(F.col("home"), F.col("visits")).otherwise(0))
+    asked = members.withColumn("other", F.explode(others))
+    asked = asked.select("label", "shard", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "home", "id", "vector", "copies", "shards")
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        ids, vectors, copies = (np.stack(group[x].to_numpy()) for x in ("id", "vector", "copies"))
+        block, home, shard = group["block"].to_numpy(), group["home"].to_numpy(), group["shard"].iloc[0]
+        linked = np.zeros((len(ids), len(ids)), bool)
+        for one in np.unique(block[home]):
+            own = np.flatnonzero(block == one)
+            graph = neighbour_graph(vectors[own], degree)
+            for q in np.flatnonzero(block != one) if group["a"].iloc[0] != group["b"].iloc[0] else own:
+                linked[q, own[range_search(vectors[q], vectors[own], *graph, least, width)]] = True
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        # A visitor's link can also be found in its own shard if the other vector visits that; such links are named, to count once.
+        twice, shards = np.zeros_like(linked), [set(x) for x in group["shards"]]
+        for q in np.flatnonzero(~home):
+            for k in np.flatnonzero(linked[q]):
+                twice[q, k] = twice[k, q] = group["shards"].iloc[q][0] in shards[k]
+        alone = (linked & ~twice) @ copies
+        some, (src, dst), joins, top = np.flatnonzero(alone), np.nonzero(twice), [], np.arange(len(ids))
+        for q in np.flatnonzero(linked.any(1)):
+            for k in np.flatnonzero(linked[q] & (top != top[q])):
+                if top[k] != top[q]:
+                    joins.append((q, k))
+                    top[top == top[k]] = top[q]
+        a, b = np.array(joins, np.int64).reshape(-1, 2).T
+        return pd.DataFrame({
+            "id": ids[np.concatenate([some, src, a])], "n": np.concatenate([alone[some], copies[dst], np.zeros(len(a), np.int64)]),
+            "other": pd.array([*[None] * len(some), *ids[dst], *ids[b]], "Int64"),
+        })
+
+    answers = stored(asked.groupBy("label", "shard", "a", "b").applyInPandas(search, "id long, n long, other long"), "vector-links")
+    named = answers.where("n > 0 and other is not null").distinct()
+    counts = answers.where("other is null").union(named).groupBy("id").agg(F.sum("n").alias("n"))
+    return counts, answers.where("n = 0").select(F.col("id").alias("src"), F.col("other").alias("dst"))
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, degree: int = 16, sample: int = 20_000, audited: int = 200,
                  id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``, and group what is linked.
@@ -114,45 +174,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, degr
         return pd.Series([np.argsort(-(pivots[x] @ v), kind="stable")[:overlap].astype(np.int32) if x in pivots else np.zeros(1, np.int32) for x, v in zip(labels, vector, strict=True)])
 
     placed = stored(unit.select("id", "label", "vector", "copies", nearest("label", "vector").alias("shards")), "vectors")
-    members = placed.withColumn("shard", F.explode("shards"))
-    sizes = members.groupBy("label", "shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = members.join(sizes, ["label", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        ids, edges = group["id"].to_numpy(), robust_prune(np.stack(group["vector"].to_numpy()), degree)
-        return pd.DataFrame({"id": ids, "near": [ids[e] for e in edges]})
-
-    graph = members.groupBy("label", "shard", "block").applyInPandas(build, "id long, near array<long>")
-    graph = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    # A block's graph answers the queries of every block of its shard.
-    asked = members.join(graph, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = asked.select("label", "shard", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "id", "vector", "copies", "shards", "near")
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        ids, vectors, shards = group["id"].to_numpy(), np.stack(group["vector"].to_numpy()), [set(s) for s in group["shards"]]
-        copies, block, shard = group["copies"].to_numpy(), group["block"].to_numpy(), group["shard"].iloc[0]
-        links, found, top = np.zeros(len(ids), np.int64), [], np.arange(len(ids))
-        for part in np.unique(block):
-            own = np.flatnonzero(block == part)
-            place = {x: k for k, x in enumerate(ids[own])}
-            lists = [[place[x] for x in near if x in place] for near in group["near"].iloc[own]]
-            edges = np.array([[*e, *[k] * (max(map(len, lists)) - len(e))] for k, e in enumerate(lists)], np.int64).reshape(len(own), -1)
-            medoid = int((vectors[own] @ vectors[own].sum(0)).argmax())
-            for q in np.flatnonzero(block != part) if group["a"].iloc[0] != group["b"].iloc[0] else own:
-                for k in own[range_search(vectors[q], vectors[own], edges, medoid, least)]:
-                    # A pair that shares several shards counts in the first of them.
-                    if k != q and min(shards[q] & shards[k]) == shard:
-                        links[q] += copies[k]
-                        if top[k] != top[q]:
-                            found.append((ids[q], ids[k]))
-                            top[top == top[k]] = top[q]
-        some = np.flatnonzero(links)
-        return pd.DataFrame({"id": np.append(ids[some], [a for a, _ in found]).astype(np.int64), "n": np.append(links[some], [0] * len(found)), "other": pd.array([*[None] * len(some), *[b for _, b in found]], "Int64")})
-
-    answers = stored(asked.groupBy("label", "shard", "a", "b").applyInPandas(search, "id long, n long, other long"), "vector-links")
-    
-    links = answers.where("n > 0").groupBy("id").agg(F.sum("n").alias("n"))
-    groups = components(answers.where("other is not null").select(F.col("id").alias("src"), F.col("other").alias("dst")))
+    links, joins = _links(placed, least, degree, width=24)
+    groups = components(joins)
     found = unit.select("key_a", "key_b", F.col("id").alias("first"), "copies", "id").join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
     found = found.select("key_a", "key_b", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "id")

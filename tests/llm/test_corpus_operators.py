@@ -144,6 +144,24 @@ def test_near_vectors_match_brute_force(spark):
     assert all((found[k].component_id == k) == found[k].kept for k in found)
 
 
+def vector_pairs(spark, size):
+    """Random pairs (2k, 2k + 1) with a cosine of 0.94."""
+    draw = np.random.default_rng(size)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(draw.normal(size=(size // 2, 64)))
+    aside = draw.normal(size=first.shape)
+    second = 0.94 * first + np.sqrt(1 - 0.94**2) * unit(aside - (aside * first).sum(1, keepdims=True) * first)
+    return spark.createDataFrame([(2 * k + j, v.tolist(), 0) for k, pair in enumerate(zip(first, second, strict=True)) for j, v in enumerate(pair)], "vec_id long, embedding array<double>, label int")
+
+
+def test_links_of_vectors_count_for_both_ends(spark):
+    # With few neighbours in the graphs, a search from one end often misses the other.
+    found = {r.vec_id: r for r in near_vectors(vector_pairs(spark, 600), degree=3).collect()}
+    assert all(found[k].n_links == found[k + 1].n_links for k in range(0, 600, 2))
+    assert all((found[k + 1].component_id == k) == (found[k].n_links == 1) for k in range(0, 600, 2))
+    assert sum(r.n_links for r in found.values()) >= 0.95 * 600
+
+
 def test_license_places_match_brute_force(spark):
     texts = ["Cc-By 4.0 and cc by", "a GENERAL public\nlicense " * 20, "All rights, reserved.", "rights all reserved", None, "", "x " * 500 + "all rights reserved", "éall rights reserved"]
     frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string")
