@@ -2,8 +2,8 @@
 
 Every vector belongs to the shard of its nearest pivot, where it is part of a
 graph in which each vector keeps a few neighbours that lie in different
-directions. It also visits the shard of the next pivot, as vectors in
-range may belong there. A search starts at the medoid, moves
+directions. It also visits the other shards whose pivots are nearly as close,
+as vectors in range may belong there. A search starts at the medoid, moves
 greedily to ever closer vectors, and then expands through everything in range.
 Shards larger than a block are built and searched block by block, so that no
 task holds a group of unbounded size.
@@ -137,7 +137,7 @@ def _links(placed: DataFrame, least: float, degree: int, width: int) -> tuple[Da
     return counts, answers.where("n = 0").select(F.col("id").alias("src"), F.col("other").alias("dst"))
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, degree: int = 16, sample: int = 20_000, audited: int = 200,
+def near_vectors(vectors: DataFrame, least: float = 0.93, degree: int = 16, sample: int = 20_000, audited: int = 200, wanted: float = 0.9,
                  id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``, and group what is linked.
 
@@ -145,7 +145,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, degr
     directly), ``component_id`` (smallest id reachable, itself included), ``kept``
     (whether that is its own id) and ``recall`` (the share of true links found, as
     measured by brute force for ``audited`` vectors against all others; null if
-    they have none). Vectors that are null, zero or hold null or non-finite
+    they have none). While that is below ``wanted``, the search is repeated with
+    more shards per vector and more steps, in the end through all vectors. Vectors that are null, zero or hold null or non-finite
     numbers, and those without a label or id, link with nothing. Rows equal in id,
     label and vector count as other vectors to each other. Only the pivots are
     fitted on a bounded sample (``sample`` vectors, chosen by a hash); all vectors
@@ -169,19 +170,37 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, degr
     some = unit.orderBy(F.xxhash64("id"), "id").limit(sample).select("label", "vector").toPandas()
     pivots = {label: _pivots(np.stack(group.to_numpy()), max(1, min(counts.get(label, 1) // BLOCK, len(group) // 4))) for label, group in some.groupby("label")["vector"]}
 
-    @F.pandas_udf("array<int>")
-    def nearest(labels: pd.Series, vector: pd.Series) -> pd.Series:
-        return pd.Series([np.argsort(-(pivots[x] @ v), kind="stable")[:overlap].astype(np.int32) if x in pivots else np.zeros(1, np.int32) for x, v in zip(labels, vector, strict=True)])
+    def place(reach: float) -> DataFrame:
+        """Each vector with its shards, its own one first."""
 
-    placed = stored(unit.select("id", "label", "vector", "copies", nearest("label", "vector").alias("shards")), "vectors")
-    links, joins = _links(placed, least, degree, width=24)
+        @F.pandas_udf("array<int>")
+        def nearest(labels: pd.Series, vector: pd.Series) -> pd.Series:
+            rows = []
+            for x, v in zip(labels, vector, strict=True):
+                alike = pivots[x] @ v if x in pivots else np.zeros(1)
+                # Vectors in range differ by at most this length. Seen along the line between two pivots, that is mostly shorter by the root of the dimensions.
+                margin = reach * np.sqrt(2 - 2 * least) * np.sqrt(2 / len(v))
+                order = np.argsort(-alike, kind="stable")
+                rows.append(order[alike[order] >= alike.max() - margin].astype(np.int32))
+            return pd.Series(rows)
+
+        return stored(unit.select("id", "label", "vector", "copies", nearest("label", "vector").alias("shards")), "vectors")
+
+    reach, width, recall = 2.0, 24, None
+    while True:
+        placed = place(reach)
+        links, joins = _links(placed, least, degree, width)
+        recall = _recall(placed, links, least, audited)
+        if recall is None or recall >= wanted or (width >= BLOCK and reach >= 1000):
+            break
+        reach, width = reach * 4, width * 2
     groups = components(joins)
     found = unit.select("key_a", "key_b", F.col("id").alias("first"), "copies", "id").join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
     found = found.select("key_a", "key_b", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "id")
     return rows.select("id", "key_a", "key_b").join(found, ["key_a", "key_b"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"), F.lit(_recall(placed, links, least, audited)).cast("double").alias("recall"),
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"), F.lit(recall).cast("double").alias("recall"),
     )
 
 

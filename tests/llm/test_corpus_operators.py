@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import byte_pairs, personal_data, quality_ranker
+from marketlake.llm import byte_pairs, personal_data, quality_ranker, vector_graph
 from marketlake.llm.components import components
 from marketlake.llm.license_scan import NOTICES, license_notices
 from marketlake.llm.poisson_mix import mix_sources
@@ -162,6 +162,13 @@ def test_links_of_vectors_count_for_both_ends(spark):
     assert sum(r.n_links for r in found.values()) >= 0.95 * 600
 
 
+def test_vectors_are_linked_across_many_shards(spark, monkeypatch):
+    # As many shards as a table of 32,000 vectors has, with pivots fitted on a part of them.
+    monkeypatch.setattr(vector_graph, "BLOCK", 16)
+    found = near_vectors(vector_pairs(spark, 4000), sample=1000).collect()
+    assert sum(r.n_links for r in found) >= 0.99 * 4000
+
+
 def test_license_places_match_brute_force(spark):
     texts = ["Cc-By 4.0 and cc by", "a GENERAL public\nlicense " * 20, "All rights, reserved.", "rights all reserved", None, "", "x " * 500 + "all rights reserved", "éall rights reserved"]
     frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string")
