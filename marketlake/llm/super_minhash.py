@@ -21,7 +21,8 @@ from marketlake.llm.components import components
 from marketlake.llm.text_arrays import FIRST, NOT_SPACE, SECOND, lower, pieces, scramble, word_bounds, word_keys
 from marketlake.session import stored
 
-BANDS, ROWS = 24, 8
+#: Ranks in a signature, and the largest share of pairs at the limit that may have no band in common.
+REGISTERS, MISSED = 192, 0.001
 
 #: Documents of a cluster are compared in blocks of at most about twice this many.
 BLOCK = 120
@@ -29,7 +30,16 @@ BLOCK = 120
 _STEP = 0xD1342543DE82EF95
 
 
-def signature(items: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
+def band_sizes(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each: the longest bands of which pairs with ``percent`` in common share one."""
+    alike = max(percent, 1) / 100
+    for rows in range(REGISTERS, 0, -1):
+        if (1 - alike**rows) ** (REGISTERS // rows) <= MISSED:
+            return REGISTERS // rows, rows
+    return int(np.ceil(np.log(MISSED) / np.log1p(-alike))), 1
+
+
+def signature(items: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     """SuperMinHash ranks (step in the high half, a random number in the low half) of a set of 64-bit keys."""
     ranks = np.full(registers, np.iinfo(np.int64).max)
     for step in range(registers):
@@ -61,15 +71,16 @@ def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
             yield np.unique(FIRST.of(sums, runs, np.minimum(runs + length, b)))
 
 
-def _signed(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _signed(batch: pa.RecordBatch, length: int, percent: int) -> pa.RecordBatch:
     sizes, keys, bands = [], [], []
-    weights = np.multiply.accumulate(np.full(ROWS, FIRST.base))
+    count, rows = band_sizes(percent)
+    weights = np.multiply.accumulate(np.full(rows, FIRST.base))
     for items in shingle_sets(batch.column("text"), length):
         sizes.append(len(items))
         keys.append((int(items.sum().view(np.int64)), int(scramble(items ^ SECOND.base).sum().view(np.int64))))
         if len(items):
-            ranks = signature(items).view(np.uint64).reshape(BANDS, ROWS)
-            bands.append(scramble((ranks * weights).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+            ranks = signature(items, count * rows).view(np.uint64).reshape(count, rows)
+            bands.append(scramble((ranks * weights).sum(1) + np.arange(count, dtype=np.uint64)).view(np.int64))
         else:
             bands.append(None)
     a, b = zip(*keys, strict=True) if keys else ((), ())
@@ -116,7 +127,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     signed = stored(
-        rows.mapInArrow(lambda batches: (_signed(x, shingle_words) for x in batches), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
+        rows.mapInArrow(lambda batches: (_signed(x, shingle_words, percent) for x in batches), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
         "signatures",
     )
     sets = stored(signed.where("id is not null and n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "signatures")

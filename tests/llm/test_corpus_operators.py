@@ -114,6 +114,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
 
 
+def test_pairs_at_the_limit_are_compared(spark):
+    word = itertools.count()
+    take = lambda n: [f"w{next(word)}" for _ in range(n)]
+    rows = []
+    for k in range(0, 3000, 2):
+        shared = take(40)
+        rows += [(k, " ".join(shared + take(5))), (k + 1, " ".join(shared + take(5)))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80)
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(1)
     a = draw.integers(0, 2**63, 400).astype(np.uint64)
