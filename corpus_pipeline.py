@@ -26,13 +26,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Different texts under one id are documents of their own.
+    """
     bound_batches(spark)
-    found = stored(near_duplicates(docs).where("doc_id is not null"), "groups")
-    dropped = stored(found.where("not kept").select("doc_id").distinct(), "dropped")
-    repeated = stored(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    once = docs.join(dropped.union(repeated), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    numbered = docs.withColumn("number", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_duplicates(numbered, id_col="number").where("number is not null").select("number", "component_id").distinct()
+    named = numbered.where("number is not null").groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    groups = stored(found.join(named, "number"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "number")).alias("first")).select("first.number")
+    dropped = stored(groups.join(first, "number", "left_anti").select("number"), "dropped")
+    repeated = stored(groups.where("copies > 1").join(first, "number", "left_semi").select("number"), "repeated")
+    once = numbered.join(dropped.union(repeated), "number", "left_anti")
+    return once.unionByName(numbered.join(repeated, "number", "left_semi").dropDuplicates(["number"])).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_distinct
 from marketlake.llm import byte_pairs, personal_data, quality_ranker, vector_graph
 from marketlake.llm.components import components
 from marketlake.llm.license_scan import NOTICES, license_notices
@@ -125,6 +126,13 @@ def test_pairs_at_the_limit_are_compared(spark):
     assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(80)) for x in "abc")
+    rows = [(1, a), (1, b), (2, a + " end"), (3, c), (3, c), (None, c), (4, None)]
+    kept = keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (3, c), (None, c), (4, None)], key=str)
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(1)
     a = draw.integers(0, 2**63, 400).astype(np.uint64)
