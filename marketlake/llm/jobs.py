@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import byte_pairs, personal_data
 from marketlake.llm.license_scan import NOTICES, license_notices
+from marketlake.llm.ngram_model import train_ngrams
 from marketlake.llm.poisson_mix import mix_sources
 from marketlake.llm.quality_ranker import CUT_SCORE, fit_quality
 from marketlake.llm.suffix_repeats import remove_repeats
@@ -103,3 +104,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed so that every source has the same share, in random order."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is for a language model trained on six sevenths of them, and for plain word counts."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = train_ngrams(docs.where(~held_out))
+    return model.scores(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("unigram_score").alias("base_score"), "score",
+    )

@@ -6,11 +6,12 @@ a long text is never cut.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Rows go to Python in batches of about this many bytes. With Spark's default of 64 MB,
 #: buffers on both sides take much of an executor's memory outside the heap.
@@ -25,6 +26,10 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+#: Longer words, in bytes, are hashed as a whole.
+LONG_WORD = 1024
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -34,6 +39,14 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def key_ranges(frame: DataFrame, each: int = 8 << 20) -> int:
+    """Into how many key ranges to deal what is gathered from ``frame``: one for every ``each`` bytes that
+    the planner expects of it, and no fewer than shuffle partitions. So a range stays as small when the input grows."""
+    least = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(least, size // each) if size < 1 << 60 else least  # beyond: rows of unknown size, as in tests
+
+
 def pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, text bounds, bytes) for runs of rows; null is an empty text."""
     column = column.fill_null("")
@@ -106,8 +119,25 @@ def byte_sums(data: np.ndarray, family: WindowKeys = FIRST) -> np.ndarray:
 
 
 def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, family: WindowKeys = FIRST) -> np.ndarray:
-    """A 64-bit key for each word; equal words have equal keys."""
-    return family.of(byte_sums(data, family), starts, ends)
+    """A 64-bit key for each word; equal words have equal keys.
+
+    Eight bytes at a time are mixed in, which unlike a polynomial tells regular long
+    words apart. Words beyond ``LONG_WORD`` bytes get a cryptographic digest.
+    """
+    sizes = ends - starts
+    keys = scramble(sizes.astype(np.uint64) * np.uint64(8) + family.base)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    some = np.flatnonzero(sizes <= LONG_WORD)
+    at, left = starts[some], sizes[some]
+    while len(some):
+        keys[some] = scramble((keys[some] ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)])) * family.base)
+        more = left > 8
+        some, at, left = some[more], at[more] + 8, left[more] - 8
+    for k in np.flatnonzero(sizes > LONG_WORD):
+        digest = hashlib.blake2b(data[starts[k] : ends[k]], digest_size=8, salt=family.base.tobytes())
+        keys[k] = int.from_bytes(digest.digest(), "little")
+    return keys
 
 
 def run_starts(first_word: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
