@@ -67,6 +67,7 @@ class EditSteps:
         self.steps: dict[tuple[int, int], int] = {}
         self.after: list[int] = []
         self.back: list[list] = []
+        self.ends: dict[int, tuple[int, tuple]] = {}
 
     def _number(self, front: tuple) -> int:
         return self.fronts.setdefault(front, len(self.fronts))
@@ -105,12 +106,14 @@ class EditSteps:
 
     def end(self, front: int) -> tuple[int, tuple]:
         """The state before the turns inserted at the end, and those turns."""
-        found = []
-        for state, entry in enumerate(list(self.fronts)[front]):
-            for now, steps in _turns_before(state) if entry else ():
-                if now in (_NOTHING, _ASSISTANT):
-                    found.append((entry[0] + INSERT * len(steps), entry[1], len(steps), state, steps))
-        return min(found)[3:]
+        if front not in self.ends:
+            found = []
+            for state, entry in enumerate(list(self.fronts)[front]):
+                for now, steps in _turns_before(state) if entry else ():
+                    if now in (_NOTHING, _ASSISTANT):
+                        found.append((entry[0] + INSERT * len(steps), entry[1], len(steps), state, steps))
+            self.ends[front] = min(found)[3:]
+        return self.ends[front]
 
     def walk(self, front: int, kinds: np.ndarray) -> tuple[int, array]:
         numbers = array("H")
