@@ -34,6 +34,23 @@ _LATIN = re.compile(rf"{_CONTRACTIONS}| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{
 CACHED_WORDS = 320_000
 
 
+#: Texts of up to this many characters are cut into words at once.
+SHORT_TEXT = 1 << 16
+
+
+class KnownWords:
+    """Words that a task has encoded. Of more than ``CACHED_WORDS`` the longest unused half goes."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def add(self, word: str, packed: bytes) -> None:
+        if 2 * len(self.new) >= CACHED_WORDS:
+            self.old, self.new = self.new, {}
+        self.new[word] = packed
+
+
 def _visible_bytes() -> dict[str, int]:
     """The character that stands for each byte in byte-level vocabularies: itself if visible, else one from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -61,8 +78,6 @@ class BytePairs:
         self.bytes |= {number: text.encode() for text, number in self.special.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lookahead = self._lookahead()
-        self._words: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
 
     def _lookahead(self) -> int:
         """The number of following bytes that can decide about a token.
@@ -114,9 +129,9 @@ class BytePairs:
                 at += len(self.bytes[token])
                 yield token
 
-    def encode(self, text: str) -> Iterator[bytes]:
+    def encode(self, text: str, known: KnownWords | None = None) -> Iterator[bytes]:
         """Token numbers of a text, word by word, packed as little-endian unsigned 32-bit integers."""
-        known = self._words
+        known = KnownWords() if known is None else known
         for k, part in enumerate(self._special.split(text) if self._special else [text]):
             if k % 2:
                 yield self.special[part].to_bytes(4, "little")
@@ -126,17 +141,15 @@ class BytePairs:
                 words = _LATIN
             except UnicodeEncodeError:
                 words = _ANY
-            for word in words.findall(part):
-                packed = known.get(word)
+            # A list of words is faster to walk, but a long text's would take many times its size.
+            for word in words.findall(part) if len(part) <= SHORT_TEXT else (x[0] for x in words.finditer(part)):
+                packed = known.new.get(word)
                 if packed is None:
-                    packed = self._older.get(word)
+                    packed = known.old.get(word)
                     if packed is None:
                         packed = np.fromiter(self.word(word.encode()), "<u4").tobytes()
-                    if 2 * len(known) >= CACHED_WORDS:
-                        self._older, self._words = known, {}
-                        known = self._words
                     if len(word) < 64:
-                        known[word] = packed
+                        known.add(word, packed)
                 yield packed
 
     def decode(self, numbers: Iterable[int]) -> Iterator[str]:
@@ -158,12 +171,16 @@ def vocabulary_path(name: str = "byte_bpe_50k.json", folder: str | None = None)
 
 
 def encode(text: Column, path: str) -> Column:
-    """Token numbers of whole texts, packed as little-endian unsigned 32-bit integers; null counts as empty."""
+    """Token numbers of whole texts, packed as little-endian unsigned 32-bit integers; null counts as empty.
+
+    A text of any length is encoded word by word, and a long word piece by piece; only its token numbers are held.
+    """
 
     @F.arrow_udf("binary")
-    def encoded(column: pa.Array) -> pa.Array:
-        codec = _loaded(path)
-        return pa.array([b"".join(codec.encode(x.as_py() or "")) for x in column], pa.binary())
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec, known = _loaded(path), KnownWords()  # the words go when the task ends, the worker stays
+        for column in columns:
+            yield pa.array([b"".join(codec.encode(x.as_py() or "", known)) for x in column], pa.binary())
 
     return encoded(text)
 

@@ -141,7 +141,9 @@ def test_signatures_estimate_similarity():
     assert abs(equal - 300 / 500) < 0.03
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("at_once", [0, 500_000])
+def test_components_of_chains_and_stars(spark, monkeypatch, at_once):
+    monkeypatch.setattr("marketlake.llm.components.LINKS_AT_ONCE", at_once)
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 201)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "src long, dst long")).collect()}
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 130)} | {200: 200, 201: 200}
