@@ -49,3 +49,27 @@ def filled_store(spark: SparkSession, data_dir: str, names: list[str], store: st
         if not path_exists(spark, path):
             layout.write_table(built_table(spark, data_dir, name), specs.ALL_TABLES[name], path)
     return store
+
+
+def kth_smallest(df: DataFrame, col: str, k: int):
+    """The ``k``-th smallest (1-based) distinct value of ``col``, exactly.
+
+    Values are range-partitioned and sorted; per-partition counts (one small
+    row per partition) locate the partition holding rank ``k``, and only that
+    partition is searched. No value list passes through one task or the driver.
+    """
+    s = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(col)
+    s = s.withColumn("_p", F.spark_partition_id()).persist()
+    try:
+        counts = sorted(
+            (r["_p"], int(r["n"])) for r in s.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+        seen = 0
+        for p, n in counts:
+            if seen + n >= k:
+                j = k - seen
+                return s.where(F.col("_p") == p).orderBy(col).limit(j).agg(F.max(col)).first()[0]
+            seen += n
+        return None
+    finally:
+        s.unpersist()

@@ -20,12 +20,13 @@ from pyspark.sql import types as T
 
 from marketlake import specs
 from marketlake.operators import market as market_ops
-from marketlake.operators.keyed import latest_by, stamp_new_rows
+from marketlake.operators.keyed import build_table, latest_by, stamp_new_rows
 from marketlake.operators.validate import check_bars, check_fundamentals, check_news, check_options, split
 from marketlake.plans import layout
-from marketlake.plans.common import DEFAULT_TENANT_LABEL, tenant_id_for
+from marketlake.plans.common import DEFAULT_TENANT_LABEL, kth_smallest, tenant_id_for
 from marketlake.session import publish_single_file, run_dir
 from marketlake.sources import deadletter, ndjson
+from marketlake.sources.packed import read_packed_lines
 from marketlake.sources.feeds import built_table, checked_feed, load
 from marketlake.sources.feeds_sql import (
     BARS_TABLE_CTE,
@@ -118,8 +119,11 @@ def _ingest_kind(spark: SparkSession, data_dir: str, kind: str, store: str | Non
 
 
 def ingest_files(spark: SparkSession, files, kind: str, tenants: DataFrame, store: str | None = None,
-                 path_column: str | None = None) -> DataFrame:
-    """Ingest NDJSON files (gzip by suffix) of one kind into its table under ``store``.
+                 path_column: str | None = None, any_name: bool = False) -> DataFrame:
+    """Ingest NDJSON files of one kind into its table under ``store``.
+
+    Gzip files are told by their suffix, or with ``any_name`` by their first bytes;
+    then ``files`` has to name each file, and each is read by one task.
 
     ``files`` is a path, glob or list of paths; ``path_column`` names a
     partition column holding each file's logical path when the files were
@@ -128,7 +132,7 @@ def ingest_files(spark: SparkSession, files, kind: str, tenants: DataFrame, stor
     number) and the per-file report, and returns the table.
     """
     root = store or run_dir(spark, f"ingest-{kind}")
-    lines = ndjson.read_lines(spark, files, path_column=path_column)
+    lines = read_packed_lines(spark, files) if any_name else ndjson.read_lines(spark, files, path_column=path_column)
     return _write_ingest(spark, lines, kind, tenants, root)
 
 
@@ -200,14 +204,14 @@ def ndjson_ingest_options(spark: SparkSession, data_dir: str, store: str | None
     return _ingest_kind(spark, data_dir, "options", store)
 
 
-def write_lines_file(df: DataFrame, line_col: str, order: list[str], dest: str) -> None:
-    """Write ``line_col`` of ``df`` as one text file at ``dest`` in ``order``; gzip for ``.gz``.
+def write_lines_file(df: DataFrame, line_col: str, order: list[str], dest: str, packed: bool | None = None) -> None:
+    """Write ``line_col`` of ``df`` as one text file at ``dest`` in ``order``; gzip if ``packed``, by default for ``.gz``.
 
     A single file is written by one task, after a distributed sort.
     """
     staging = f"{dest}.staging-{uuid.uuid4().hex[:8]}"
     w = df.orderBy(*order).select(line_col).coalesce(1).write.mode("overwrite")
-    if dest.endswith(".gz"):
+    if dest.endswith(".gz") if packed is None else packed:
         w = w.option("compression", "gzip")
     w.text(staging)
     publish_single_file(df.sparkSession, staging, dest)
@@ -235,6 +239,26 @@ def ndjson_export(spark: SparkSession, data_dir: str, tenant: str | None = None,
     return sl.select(*specs.BARS.key, "line")
 
 
+def restore_backup(spark: SparkSession, data_dir: str, tenant: str | None = None, store: str | None = None) -> DataFrame:
+    """Back up one tenant's bars as they stood midway through the feed, and restore them over the finished table.
+
+    The backup is one gzip file without a suffix. Restored rows take the backup's values,
+    nulls included, but keep their delivery numbers, so a delivery that arrives later
+    still updates them. The store's ``reports/bars`` counts the lines read and the rows
+    restored. Returns the whole table afterwards; no key is added or removed.
+    """
+    root, tenants, spec = store or run_dir(spark, "restore"), load(spark, data_dir, "tenants"), specs.BARS
+    tenant = tenant if tenant is not None else tenant_id_for(tenants, DEFAULT_TENANT_LABEL)
+    feed = load(spark, data_dir, "bar_feed")
+    middle = kth_smallest(feed, "seq", (feed.select("seq").distinct().count() + 1) // 2)
+    valid, _ = split(checked_feed(spark, data_dir, "bar_feed"))
+    then = build_table(valid.where(F.col("_seq") <= F.lit(middle)), spec)
+    backup = f"{root}/backup-of-bars"
+    write_lines_file(export_slice(then, spec, tenants, tenant, None, None), "line", list(spec.key), backup, packed=True)
+    layout.write_table(build_table(valid, spec), spec, f"{root}/{spec.name}")
+    return ingest_files(spark, backup, "bars", tenants, root, any_name=True).select(*spec.key, *spec.measures)
+
+
 def fill_template(template: str, **values) -> str:
     """Fill a path template; absent values become ALL (MIN/MAX for start/end),
     colons and spaces are dropped, slashes and backslashes become ``_``."""
@@ -435,3 +459,16 @@ UNION ALL SELECT 'news', 'news-ALL-ALL-2025-04-01T000000Z-2025-05-01T000000Z.ndj
 UNION ALL SELECT 'options_snap', 'options_snap-ALL-ALL-2025-04-01T000000Z-2025-05-01T000000Z.ndjson.gz',
        (SELECT count(*) FROM options_snap WHERE tenant_id = {_ACME} AND ts >= {_SLICE.format(t='ts')})
 """)
+
+
+RESTORE_BACKUP_SQL = f"""WITH {KNOWN_TENANTS_CTE}, {BARS_TABLE_CTE},
+middle AS (SELECT quantile_disc(seq, 0.5) AS s FROM (SELECT DISTINCT seq FROM bar_feed)),
+backup AS (
+  SELECT * FROM bars_valid
+  WHERE seq <= (SELECT s FROM middle) AND tenant_id = (SELECT lower(id) FROM tenants WHERE tenant_id = '{DEFAULT_TENANT_LABEL}')
+  QUALIFY row_number() OVER (PARTITION BY ts, tenant_id, vendor, symbol, timeframe ORDER BY seq DESC) = 1)
+SELECT ts, tenant_id, vendor, symbol, timeframe, open_price, high_price, low_price, close_price, volume FROM backup
+UNION ALL
+SELECT ts, tenant_id, vendor, symbol, timeframe, open_price, high_price, low_price, close_price, volume FROM bars
+WHERE NOT EXISTS (SELECT 1 FROM backup b WHERE (b.ts, b.tenant_id, b.vendor, b.symbol, b.timeframe) = (bars.ts, bars.tenant_id, bars.vendor, bars.symbol, bars.timeframe))
+"""

@@ -9,11 +9,14 @@ chunk, so a merge reads and rewrites only the chunks its changes fall in:
 2. those chunks of the table are read (partition pruning) and merged with
    the changes by key in one shuffle join;
 3. the merged rows are persisted, and only the chunks with an insert or a
-   real update replace their stored folders (dynamic partition overwrite,
-   which stages the new files and swaps the partitions at commit).
-
-A merge is single-writer and not atomic across chunks; a failed merge is
-repaired by running it again, since every merge is idempotent.
+   real update replace their stored folders.
+
+A replaced chunk is first written in full beside the table, then the old folder
+is moved out and the new one in, and only then is the old one deleted. A write
+that is cut short therefore loses nothing: the next write to the table moves in
+any folder that was on its way. A merge is single-writer and not atomic across
+chunks; a failed merge is completed by running it again, since every merge is
+idempotent.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import types as T
 from marketlake import specs
 from marketlake.functions.scalars import chunk_of, chunk_start_ts
 from marketlake.operators.keyed import INSERTED, UNCHANGED, UPDATED, hidden_columns, merge_frames, stamp_new_rows
-from marketlake.session import list_dirs, path_exists, remove_path
+from marketlake.session import list_dirs, list_files, move_path, path_exists, remove_path, touch_file
 
 
 def stored_schema(spec: specs.TableSpec) -> T.StructType:
@@ -107,14 +110,37 @@ def write_table(df: DataFrame, spec: specs.TableSpec, path: str) -> None:
     out.write.mode("overwrite").partitionBy("chunk").parquet(path)
 
 
-def _overwrite_chunks(df: DataFrame, path: str, time_col: str) -> None:
-    (
-        clustered_by_time(df, time_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chunk")
-        .parquet(path)
-    )
+#: Folders beside the chunks that hold replacements on their way; readers skip names with this start.
+_SWAP = "_swap-"
+
+
+def _replace_chunks(df: DataFrame, path: str) -> None:
+    """Put ``df`` (rows with their ``chunk``) in place of the chunks it has rows for."""
+    spark, swap = df.sparkSession, f"{path}/{_SWAP}{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy("chunk").parquet(f"{swap}/new")
+    stored = set(list_dirs(spark, path))
+    for chunk in list_dirs(spark, f"{swap}/new"):
+        if chunk in stored:
+            move_path(spark, f"{path}/{chunk}", f"{swap}/old/{chunk}")
+        move_path(spark, f"{swap}/new/{chunk}", f"{path}/{chunk}")
+    remove_path(spark, swap)
+
+
+def finish_replacements(spark: SparkSession, path: str) -> list[str]:
+    """Move in the chunks whose replacement was cut short between its two moves; returns their folder names.
+
+    What else an unfinished write left behind is set aside under another hidden name.
+    """
+    names, moved = list_dirs(spark, path), []
+    for name in names:
+        if name.startswith(_SWAP):
+            for chunk in list_dirs(spark, f"{path}/{name}/old"):
+                if chunk not in names:
+                    source = "new" if chunk in list_dirs(spark, f"{path}/{name}/new") else "old"
+                    move_path(spark, f"{path}/{name}/{source}/{chunk}", f"{path}/{chunk}")
+                    moved.append(chunk)
+            move_path(spark, f"{path}/{name}", f"{path}/_unfinished-{name[len(_SWAP):]}")
+    return moved
 
 
 def chunk_dirs(spark: SparkSession, path: str) -> list[dt.date]:
@@ -158,13 +184,12 @@ def merge_into(
     where a matched key really changes are rewritten; chunks that merely gain
     new keys get the new rows appended as new files.
 
-    Rewrites replace chunk folders through a dynamic partition overwrite
-    (Spark stages the new files and swaps the partitions at commit, so the
-    chunks being read stay intact until then). Every path is idempotent: a
+    Chunks that change are written anew and swapped in. Every path is idempotent: a
     replayed batch matches its own earlier writes and changes nothing.
     Returns the counts of the write; ``changes`` is the number of change rows.
     """
     changes = with_chunk(changes, spec)
+    finish_replacements(spark, path)
     existing = set(chunk_dirs(spark, path))
     if not existing:
         return _insert_all(spark, spec, path, changes)
@@ -193,7 +218,7 @@ def _merge_chunks(spark, spec, path, changes, mode, chunks, existing) -> MergeRe
         rewrite = [r["chunk"] for r in per_chunk if r["ins"] + r["upd"] + r["adv"] > 0]
         if rewrite:
             cols = spec.names + hidden_columns(spec) + ["chunk"]
-            _overwrite_chunks(merged.where(F.col("chunk").isin(rewrite)).select(*cols), path, spec.time_col)
+            _replace_chunks(clustered_by_time(merged.where(F.col("chunk").isin(rewrite)).select(*cols), spec.time_col), path)
         return MergeResult(
             changes=sum(r["given"] for r in per_chunk),
             inserted=sum(r["ins"] for r in per_chunk),
@@ -248,7 +273,7 @@ def _insert_all(spark: SparkSession, spec: specs.TableSpec, path: str, changes:
     obs = Observation(f"insert-{uuid.uuid4().hex[:8]}")
     cols = spec.names + hidden_columns(spec) + ["chunk"]
     rows = stamp_new_rows(changes, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
-    _overwrite_chunks(rows, path, spec.time_col)
+    clustered_by_time(rows, spec.time_col).write.mode("append").partitionBy("chunk").parquet(path)
     chunks = len(chunk_dirs(spark, path))
     n = int(obs.get.get("n", 0) or 0) if chunks else 0
     return MergeResult(changes=n, inserted=n, chunks_touched=chunks, chunks_rewritten=chunks)
@@ -264,11 +289,11 @@ def rewrite_chunks(
 ) -> None:
     """Replace the given chunks with ``transform(rows of those chunks)``.
 
-    Chunks that end up empty are removed, since a dynamic overwrite leaves a
-    partition it has no rows for in place.
+    Chunks that end up empty are removed.
     """
     if not chunks:
         return
+    finish_replacements(spark, path)
     src = read_table(spark, spec, path).where(F.col("chunk").isin(chunks))
     out = transform(src)
     if sort_cols:
@@ -277,12 +302,39 @@ def rewrite_chunks(
     try:
         kept = {r[0] for r in out.select("chunk").distinct().collect()}
         if kept:
-            writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk")
-            writer.parquet(path)
+            _replace_chunks(out, path)
         drop_chunks(spark, path, [c for c in chunks if c not in kept])
     finally:
         out.unpersist()
 
 
+#: Name of the empty file that marks a compacted chunk, followed by its number of data files.
+_COMPACTED = "_compacted-"
+
+
+def is_compacted(spark: SparkSession, path: str, chunk: dt.date) -> bool:
+    """Whether nothing was written to the chunk since it was compacted: new files make its mark untrue."""
+    names = list_files(spark, f"{path}/chunk={chunk.isoformat()}")
+    return f"{_COMPACTED}{sum(n.endswith('.parquet') for n in names)}" in names
+
+
+def compact_chunks(spark: SparkSession, spec: specs.TableSpec, path: str, chunks: list[dt.date], at_once: int = 16) -> list[dt.date]:
+    """Rewrite chunks with their rows grouped by series and sorted by time; returns those that needed it.
+
+    Chunks already compacted are skipped. ``at_once`` bounds the space that copies take.
+    """
+    finish_replacements(spark, path)
+    due = [c for c in chunks if not is_compacted(spark, path, c)]
+    order = ["chunk", *[k for k in spec.key if k != spec.time_col], spec.time_col]
+    for k in range(0, len(due), at_once):
+        some = due[k : k + at_once]
+        rows = read_table(spark, spec, path).where(F.col("chunk").isin(some))
+        _replace_chunks(rows.repartitionByRange(*order).sortWithinPartitions(*order), path)
+        for c in some:
+            folder = f"{path}/chunk={c.isoformat()}"
+            touch_file(spark, f"{folder}/{_COMPACTED}{sum(n.endswith('.parquet') for n in list_files(spark, folder))}")
+    return due
+
+
 def chunk_start_col() -> Column:
     return chunk_start_ts(F.col("chunk"))

@@ -17,7 +17,7 @@ from marketlake import specs
 from marketlake.operators.keyed import build_table, latest_by
 from marketlake.operators.validate import split
 from marketlake.plans import layout
-from marketlake.plans.common import tenant_id_for
+from marketlake.plans.common import filled_store, kth_smallest, tenant_id_for
 from marketlake.plans.outbox import outbox_table
 from marketlake.session import path_exists, remove_path, run_dir
 from marketlake.sources.feeds import built_table, checked_feed, load
@@ -62,8 +62,8 @@ def compact_cold_chunks(
 ) -> DataFrame:
     """Rewrite chunks that ended at least ``cold_days`` before ``as_of``, sorted by series and time.
 
-    Rows do not change; warm chunks are not touched. Returns one row per cold
-    chunk with its row count.
+    Rows do not change; warm chunks, and cold ones unchanged since their last
+    compaction, are not touched. Returns one row per cold chunk with its row count.
     """
     spec = specs.BARS
     path = f"{_store(spark, store)}/bars"
@@ -72,10 +72,7 @@ def compact_cold_chunks(
     limit = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=cold_days)
     cold = [c for c in layout.chunk_dirs(spark, path) if _chunk_start(c) + dt.timedelta(days=spec.chunk_days) <= limit]
     counts = _chunk_counts(spark, spec, path)
-    layout.rewrite_chunks(
-        spark, spec, path, cold, lambda df: df,
-        sort_cols=["tenant_id", "vendor", "symbol", "timeframe", "ts"],
-    )
+    layout.compact_chunks(spark, spec, path, cold)
     rows = [(_chunk_start(c), counts.get(c, 0)) for c in cold]
     return spark.createDataFrame(rows, "chunk_start timestamp, rows bigint")
 
@@ -100,6 +97,42 @@ def apply_retention(
     return spark.createDataFrame(rows, "chunk_start timestamp, rows_before bigint, rows_after bigint")
 
 
+UPKEEP_STATES = ("dropped", "compacted", "kept")
+
+
+def upkeep(spark: SparkSession, spec: specs.TableSpec, path: str, as_of: dt.datetime, cutoff: dt.datetime) -> tuple[dict[dt.date, str], list[dt.date]]:
+    """Drop a stored table's expired chunks and compact its cold ones.
+
+    Returns each chunk's state (``UPKEEP_STATES``) and the chunks that were rewritten.
+    A chunk expires when it ends at or before ``cutoff``, and is cold when it ends at
+    least ``spec.cold_days`` before ``as_of``.
+    """
+    states = {}
+    for c in layout.chunk_dirs(spark, path):
+        end = _chunk_start(c) + dt.timedelta(days=spec.chunk_days)
+        cold = spec.cold_days is not None and end <= as_of - dt.timedelta(days=spec.cold_days)
+        states[c] = "dropped" if end <= cutoff else "compacted" if cold else "kept"
+    layout.drop_chunks(spark, path, [c for c, state in states.items() if state == "dropped"])
+    return states, layout.compact_chunks(spark, spec, path, [c for c, state in states.items() if state == "compacted"])
+
+
+def table_upkeep(spark: SparkSession, data_dir: str, as_of: str = "2025-06-30 00:00:00", cutoff: str = "2025-03-20 00:00:00",
+                 store: str | None = None) -> DataFrame:
+    """Retention and compaction of all six time-series tables, each with its own chunk width and cold age.
+
+    Tables that ``store`` lacks are built from their feeds first. Returns one row per
+    table and chunk that held rows before: its rows then, and whether it was dropped,
+    compacted or kept. A second run rewrites nothing.
+    """
+    root, rows = filled_store(spark, data_dir, list(specs.ALL_TABLES), store), []
+    for name, spec in specs.ALL_TABLES.items():
+        path = f"{root}/{name}"
+        counts = _chunk_counts(spark, spec, path)
+        states, _ = upkeep(spark, spec, path, dt.datetime.fromisoformat(as_of), dt.datetime.fromisoformat(cutoff))
+        rows += [(name, _chunk_start(c), n, states[c]) for c, n in sorted(counts.items())]
+    return spark.createDataFrame(rows, "table_name string, chunk_start timestamp, rows bigint, state string")
+
+
 def chunk_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rows, time range, data files and bytes per chunk of the stored bars table."""
     spec = specs.BARS
@@ -121,30 +154,6 @@ def chunk_stats(spark: SparkSession, data_dir: str, store: str | None = None) ->
     ).select(layout.chunk_start_col().alias("chunk_start"), "rows", "min_ts", "max_ts", "files", "bytes")
 
 
-def kth_smallest(df: DataFrame, col: str, k: int):
-    """The ``k``-th smallest (1-based) distinct value of ``col``, exactly.
-
-    Values are range-partitioned and sorted; per-partition counts (one small
-    row per partition) locate the partition holding rank ``k``, and only that
-    partition is searched. No value list passes through one task or the driver.
-    """
-    s = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(col)
-    s = s.withColumn("_p", F.spark_partition_id()).persist()
-    try:
-        counts = sorted(
-            (r["_p"], int(r["n"])) for r in s.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()
-        )
-        seen = 0
-        for p, n in counts:
-            if seen + n >= k:
-                j = k - seen
-                return s.where(F.col("_p") == p).orderBy(col).limit(j).agg(F.max(col)).first()[0]
-            seen += n
-        return None
-    finally:
-        s.unpersist()
-
-
 def merge_by_key(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the later half of the bar deliveries into a table built from the earlier half.
 

@@ -8,15 +8,10 @@ persists between runs and a processing-time trigger to keep them running.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import specs
-from marketlake.operators import runs as run_ops
-from marketlake.operators.keyed import latest_by
-from marketlake.operators.validate import check_ohlcv, split
 from marketlake.plans import layout
 from marketlake.session import run_dir
 from marketlake.sources.feeds import TABLE_OF, load
@@ -161,65 +156,6 @@ def stream_job_run_state(spark: SparkSession, data_dir: str, store: str | None =
     )
 
 
-def tracked_backfill(spark: SparkSession, data_dir: str, job_name: str = "ohlcv_backfill", provider: str | None = None,
-                     start: str = "2025-04-01 00:00:00", end: str = "2025-04-08 00:00:00",
-                     store: str | None = None) -> DataFrame:
-    """Backfill a range of provider bars with the write-on-change rule under a tracked run.
-
-    The run's start, progress and completion are appended to a run event
-    log, folded into the run-tracking table like any other run.
-    """
-    st = _store(spark, store, "backfill")
-    feed = load(spark, data_dir, "ohlcv_feed")
-    if provider:
-        feed = feed.where(F.col("provider") == provider)
-    feed = feed.where((F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp")))
-    checked = check_ohlcv(feed).persist()
-    run_id = int(time.time() * 1_000_000)
-    try:
-        deliveries = checked.dropDuplicates(["_seq"])
-        valid, _ = split(deliveries)
-        layout.merge_into(spark, specs.OHLCV, st.table(specs.OHLCV.name), latest_by(valid, specs.OHLCV.key), mode="diff")
-        ok = F.size("_broken") == 0
-        # collect_set merges per-partition sets, so its size is bounded by the distinct symbols
-        stats = deliveries.agg(
-            F.count_if(ok).alias("rows_written"),
-            F.count_if(~ok).alias("rows_failed"),
-            F.array_sort(F.collect_set(F.when(ok, F.col("symbol")))).alias("symbols"),
-            F.min(F.when(ok, F.col("ts"))).alias("min_ts"),
-            F.max(F.when(ok, F.col("ts"))).alias("max_ts"),
-        )
-        calls = F.array(*[
-            F.struct(F.lit(run_id * 10 + i).cast("long").alias("event_id"), F.lit(kind).alias("kind"))
-            for i, kind in enumerate(("start", "progress", "complete"), start=1)
-        ])
-        events = stats.select(F.explode(calls).alias("e"), "*").select(
-            F.col("e.event_id").alias("event_id"), F.lit(run_id).cast("long").alias("run_id"),
-            F.col("e.kind").alias("kind"), F.current_timestamp().alias("ts"),
-            F.lit(job_name).alias("job_name"), F.lit("ohlcv").alias("dataset_name"),
-            F.lit(provider).cast("string").alias("provider"), F.lit("backfill").alias("mode"),
-            F.to_json(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end"),
-                               F.lit(provider).cast("string").alias("provider"))).alias("config"),
-            F.lit(None).cast("string").alias("pipeline_version"),
-            F.when(F.col("e.kind") == "progress", F.col("rows_written")).alias("rows_written"),
-            F.when(F.col("e.kind") == "progress", F.col("rows_failed")).alias("rows_failed"),
-            F.when(F.col("e.kind") == "progress", F.col("symbols")).alias("symbols"),
-            F.when(F.col("e.kind") == "progress", F.col("min_ts")).alias("min_ts"),
-            F.when(F.col("e.kind") == "progress", F.col("max_ts")).alias("max_ts"),
-            F.when(F.col("e.kind") == "progress", F.lit(True)).alias("heartbeat"),
-            F.when(F.col("e.kind") == "complete", F.lit("success")).alias("status"),
-            F.lit(None).cast("string").alias("error_message"),
-        )
-        events.write.mode("append").parquet(st.table("run_events"))
-    finally:
-        checked.unpersist()
-    folded = run_ops.fold_runs(spark.read.parquet(st.table("run_events")))
-    folded.write.mode("overwrite").parquet(st.table("job_runs"))
-    return spark.read.parquet(st.table("job_runs")).where(F.col("id") == run_id).select(
-        "job_name", "mode", "status", "rows_written", "rows_failed", "symbols", "min_ts", "max_ts"
-    )
-
-
 # Reference SQL (DuckDB) for the streams whose final state SQL can state.
 ROLLUP_REFRESH_SQL = OHLCV_ROLLUP_SQL
 
@@ -254,19 +190,6 @@ SELECT id, job_name, status, rows_written, rows_failed, symbols, min_ts, max_ts,
        started_at, completed_at, elapsed_ms FROM runs
 """
 
-TRACKED_BACKFILL_SQL = """
-WITH d AS (
-  SELECT DISTINCT seq, upper(symbol) AS symbol, timezone('UTC', ts) AS ts,
-         (open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL) AS ok
-  FROM ohlcv_feed
-  WHERE timezone('UTC', ts) >= TIMESTAMP '2025-04-01 00:00:00' AND timezone('UTC', ts) < TIMESTAMP '2025-04-08 00:00:00')
-SELECT 'ohlcv_backfill' AS job_name, 'backfill' AS mode, 'success' AS status,
-       count(*) FILTER (WHERE ok) AS rows_written, count(*) FILTER (WHERE NOT ok) AS rows_failed,
-       list_sort(list_distinct(list(symbol) FILTER (WHERE ok))) AS symbols,
-       min(ts) FILTER (WHERE ok) AS min_ts, max(ts) FILTER (WHERE ok) AS max_ts
-FROM d
-"""
-
 # The write-on-change streams after one pass over their feed: stamps are the
 # arrival time of the delivery written.
 OHLCV_DIFF_INGEST_SQL = """

@@ -68,6 +68,27 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def move_path(spark: SparkSession, path: str, dest: str) -> None:
+    """Rename a file or folder within one file system; the folder that takes it is made if missing."""
+    fs, jpath = _fs(spark, path)
+    jdest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dest)
+    fs.mkdirs(jdest.getParent())
+    if not fs.rename(jpath, jdest):
+        raise RuntimeError(f"could not move {path} to {dest}")
+
+
+def touch_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath).close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()] if fs.exists(jpath) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)

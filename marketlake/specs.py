@@ -25,6 +25,8 @@ class TableSpec:
     kept_on_match: tuple[str, ...] = ("created_at",)
     # write only when a measure really changes (provider family)
     diff_aware: bool = False
+    # days after which a chunk counts as cold and is compacted; None for never
+    cold_days: int | None = 90
 
     @property
     def names(self) -> list[str]:
@@ -90,6 +92,7 @@ FUNDAMENTALS = TableSpec(
     measures=("total_assets", "total_liabilities", "net_income", "eps"),
     time_col="asof",
     chunk_days=90,
+    cold_days=None,
     kept_on_match=("id", "created_at"),
 )
 
@@ -104,6 +107,7 @@ NEWS = TableSpec(
     measures=("symbol", "title", "url", "sentiment_score"),
     time_col="published_at",
     chunk_days=30,
+    cold_days=30,
 )
 
 OHLCV = TableSpec(
@@ -130,6 +134,7 @@ SIGNALS = TableSpec(
     measures=("value", "score", "metadata"),
     time_col="ts",
     chunk_days=7,
+    cold_days=30,
     diff_aware=True,
 )
 

@@ -165,12 +165,12 @@ def test_check_constraints_lists_each_refused_delivery_once(spark, small_dir):
 
 
 def test_tracked_backfill_records_the_run(spark, small_dir, scratch):
-    from marketlake.plans import streams
+    from marketlake.plans import backfill
 
     feed = load(spark, small_dir, "ohlcv_feed").toPandas().drop_duplicates("seq")
     feed = feed[(feed.ts >= "2025-04-01") & (feed.ts < "2025-04-08")]
     ok = feed[["open", "high", "low", "close", "volume"]].notna().all(axis=1)
-    run = streams.tracked_backfill(spark, small_dir, store=f"{scratch}/b").collect()
+    run = backfill.tracked_backfill(spark, small_dir, store=f"{scratch}/b").collect()
     assert len(run) == 1
     r = run[0]
     assert (r["mode"], r["status"], r["job_name"]) == ("backfill", "success", "ohlcv_backfill")
