@@ -88,10 +88,34 @@ def latency_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def zone_of(size: Column, capacity: Column) -> Column:
-    """0 at or below the low watermark, 1 between the marks, 2 at or above the high one."""
+    """0 at or below the low watermark, 1 between the marks, 2 at or above the high one.
+
+    In a queue of capacity 2 the marks meet, and one waiting item is both: zone 3.
+    """
     high = F.greatest(F.lit(1), F.floor(capacity * F.lit(0.8)))
     low = F.floor(capacity * F.lit(0.5))
-    return F.when(size >= high, F.lit(2)).when(size > low, F.lit(1)).otherwise(F.lit(0))
+    return F.when((size >= high) & (size <= low), F.lit(3)).when(size >= high, F.lit(2)).when(size > low, F.lit(1)).otherwise(F.lit(0))
+
+
+def _settled(samples: DataFrame, order: list[str]) -> DataFrame:
+    """Samples with zone 3 turned into 2 or 0: such a sample fires the hard event, or ends it if it was fired.
+
+    So it depends on whether an odd number of them, or of samples in zone 2, came since the last
+    one that is surely low or high. Blocks of time are counted first, as for the levels.
+    """
+    sure, fires = F.col("zone").isin(0, 2), F.col("zone").isin(2, 3).cast("int")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy("coordinator_id", "_block").orderBy(*order).rowsBetween(*so_far)
+    since = Window.partitionBy("coordinator_id", "_block", "_sure").orderBy(*order).rowsBetween(*so_far)
+    s = samples.withColumn("_sure", F.sum(sure.cast("int")).over(in_block)).withColumn("_fired", F.sum(fires).over(since))
+    blocks = s.groupBy("coordinator_id", "_block").agg(F.max((F.col("_sure") > 0).cast("int")).alias("_any"), F.max_by("_fired", F.struct(*order)).alias("_last"))
+    by_block = Window.partitionBy("coordinator_id").orderBy("_block")
+    blocks = blocks.withColumn("_run", F.sum("_any").over(by_block.rowsBetween(*so_far)))
+    blocks = blocks.withColumn("_sum", F.sum("_last").over(Window.partitionBy("coordinator_id", "_run").orderBy("_block").rowsBetween(*so_far)))
+    before = blocks.select("coordinator_id", "_block", F.coalesce(F.lag("_sum").over(by_block), F.lit(0)).alias("_before"))
+    fired = F.col("_fired") + F.when(F.col("_sure") == 0, F.col("_before")).otherwise(0)
+    zone = F.when(F.col("zone") != 3, F.col("zone")).when(fired % 2 == 1, F.lit(2)).otherwise(F.lit(0))
+    return s.join(before, ["coordinator_id", "_block"]).withColumn("zone", zone).drop("_sure", "_fired", "_before")
 
 
 def backlog_transitions(log: DataFrame, block: str = "hour") -> DataFrame:
@@ -114,6 +138,9 @@ def backlog_transitions(log: DataFrame, block: str = "hour") -> DataFrame:
         F.date_trunc(block, "ts").alias("_block"),
     )
     order = ["ts", "entry_id"]
+    # Hardly any log has queues of capacity 2; the scan for them reads two columns.
+    if not log.where((F.col("capacity") == 2) & (F.col("queue_size") == 1)).isEmpty():
+        s = _settled(s, order)
     in_block = Window.partitionBy("coordinator_id", "_block").orderBy(*order)
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = s.withColumn("_ep", F.sum(F.when(F.col("zone") == 0, 1).otherwise(0)).over(running))
@@ -157,19 +184,21 @@ def backlog_transitions(log: DataFrame, block: str = "hour") -> DataFrame:
 def schema_drift(snapshots: DataFrame) -> DataFrame:
     """Local schemas against the registry's by (track, name): synced, drift or missing_in_registry."""
     fp = snapshots.withColumn("sha", json_fingerprint(F.col("document"), 64))
+    # A document that is no JSON has no fingerprint; such texts are compared as they stand.
+    fp = fp.withColumn("_text", F.coalesce("sha", F.sha2(F.encode("document", "UTF-8"), 256)))
     w = Window.partitionBy("side", "track", "name").orderBy(F.desc("fetched_at"), F.desc("snapshot_id"))
     latest = fp.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     local = latest.where(F.col("side") == "local").select(
-        "track", "name", F.col("sha").alias("local_sha"), F.col("version").alias("local_version")
+        "track", "name", F.col("sha").alias("local_sha"), F.col("version").alias("local_version"), F.col("_text").alias("_local_text")
     )
     reg = latest.where(F.col("side") == "registry").select(
         "track", "name", F.col("sha").alias("registry_sha"), F.col("version").alias("registry_version"),
-        F.col("fetched_at").alias("registry_fetched_at"),
+        F.col("fetched_at").alias("registry_fetched_at"), F.col("_text").alias("_registry_text"), F.lit(True).alias("_found"),
     )
     j = local.join(reg, ["track", "name"], "left")
     status = (
-        F.when(F.col("registry_sha").isNull() & F.col("registry_version").isNull(), F.lit("missing_in_registry"))
-        .when(F.col("local_sha").eqNullSafe(F.col("registry_sha")), F.lit("synced"))
+        F.when(F.col("_found").isNull(), F.lit("missing_in_registry"))
+        .when(F.col("_local_text").eqNullSafe(F.col("_registry_text")), F.lit("synced"))
         .otherwise(F.lit("drift"))
     )
     return j.select(

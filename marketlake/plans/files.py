@@ -71,15 +71,16 @@ def ndjson_read(spark: SparkSession, data_dir: str, mode: str = "quarantine") ->
     return out
 
 
-def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[str] | None = None) -> IngestResult:
+def ingest_lines(lines: DataFrame, kind: str, tenants: DataFrame, order: list[str] | None = None, skip: bool = True) -> IngestResult:
     """Decode, coerce, validate and keep the latest line per key.
 
     ``order`` names the columns that order lines (default path, line_no);
-    the last valid line of a key wins, NULLs included.
+    the last valid line of a key wins, NULLs included. Without ``skip``, blank
+    lines and comments are quarantined instead of skipped.
     """
     spec = SPEC_OF_KIND[kind]
     order = order or ["path", "line_no"]
-    decoded = ndjson.decode(lines)
+    decoded = ndjson.decode(lines, skip)
     parsed = ndjson.coerce(decoded.where("decoded"), kind).persist()
     ok = parsed.where(F.size("_coerce_errors") == 0)
     rows = ok.select(
@@ -402,7 +403,7 @@ def dlq_write(spark: SparkSession, data_dir: str, batch_id: int = 0, root: str |
 
 
 def dlq_reingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Re-ingest every dead-lettered bar item through the normal validation and merge."""
+    """Re-ingest every dead-lettered bar item through the normal validation and merge; what fails again is quarantined."""
     root = store or run_dir(spark, "dlq-reingest")
     lines = load(spark, data_dir, "file_lines").where(F.col("kind") == "deadletter").select("line_id", "line")
     records = deadletter.decode_records(lines)
@@ -411,7 +412,7 @@ def dlq_reingest(spark: SparkSession, data_dir: str, store: str | None = None) -
         F.col("line_id").cast("string").alias("path"), F.col("pos").cast("long").alias("line_no"),
         "line", "record_ts", "line_id", "pos",
     )
-    res = ingest_lines(items, "bars", load(spark, data_dir, "tenants"), order=["record_ts", "line_id", "pos"])
+    res = ingest_lines(items, "bars", load(spark, data_dir, "tenants"), order=["record_ts", "line_id", "pos"], skip=False)
     path = f"{root}/bars"
     layout.merge_into(spark, specs.BARS, path, res.changes, mode="diff")
     res.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")

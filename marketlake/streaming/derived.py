@@ -181,14 +181,16 @@ EVENT_SCHEMA = T.StructType([
 LEVEL_STATE = T.StructType([T.StructField("level", T.IntegerType())])
 
 
-def _zone(size: int, capacity: int) -> int:
-    high = max(1, int(capacity * 0.8))
-    low = int(capacity * 0.5)
-    if size >= high:
-        return 2
-    if size > low:
-        return 1
-    return 0
+def _event(level: int, size: int, capacity: int) -> tuple[str | None, int]:
+    """The event that a sample causes, if any, and the level after it (0, 1 soft, 2 hard)."""
+    high, low = max(1, int(capacity * 0.8)), int(capacity * 0.5)
+    if level < 2 and size >= high:
+        return "hard", 2
+    if level < 1 and low < size < high:
+        return "soft", 1
+    if level > 0 and size <= low:
+        return "ok", 0
+    return None, level
 
 
 def _hysteresis(key, batches, state):
@@ -200,12 +202,7 @@ def _hysteresis(key, batches, state):
     pdf = pd.concat(frames).sort_values(["ts", "entry_id"])
     out = []
     for row in pdf.itertuples(index=False):
-        z = _zone(int(row.queue_size), int(row.capacity))
-        event = None
-        if z == 0 and level > 0:
-            event, level = "ok", 0
-        elif z > level:
-            event, level = ("hard" if z == 2 else "soft"), z
+        event, level = _event(level, int(row.queue_size), int(row.capacity))
         if event:
             util = 0.0 if row.capacity == 0 else float(row.queue_size) / float(row.capacity)
             out.append((key[0], int(row.entry_id), row.ts, event, int(row.queue_size), int(row.capacity), util,

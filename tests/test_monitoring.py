@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from marketlake.operators import monitoring
+from marketlake.streaming.derived import _event
 from tests.helpers import ts
 
 LOG = ("entry_id long, coordinator_id string, ts timestamp, batch_id long, sink string, status string, "
@@ -54,6 +55,30 @@ def test_hysteresis_matches_state_machine(spark):
         assert got == want
 
 
+def test_marks_meet_at_capacity_two(spark):
+    rnd = random.Random(8)
+    samples = [(c, 100 * k + i, ts("2025-03-03 00:00:00") + dt.timedelta(minutes=25 * i), rnd.choice([0, 1, 1, 1, 2, 7]), rnd.choice([2, 2, 2, 3, 10]))
+               for k, c in enumerate(("c1", "c2", "c3")) for i in range(90)]
+    samples += [("c4", 900 + i, ts("2025-03-03 00:00:00") + dt.timedelta(hours=i), 1, 2) for i in range(4)]
+    want = brute_force_events(samples, lambda c: max(1, int(c * 0.8)), lambda c: int(c * 0.5))
+    assert [e[2] for e in want if e[0] == "c4"] == ["hard", "ok", "hard", "ok"]
+    got = monitoring.backlog_transitions(log_df(spark, samples)).select("coordinator_id", "entry_id", "level").collect()
+    assert sorted(map(tuple, got)) == want
+    level, events = 0, []
+    for _ in range(4):
+        event, level = _event(level, 1, 2)
+        events.append(event)
+    assert events == ["hard", "ok", "hard", "ok"]
+
+
+def test_different_broken_documents_drift(spark):
+    rows = [(1, "local", "v1", "a", "1", "{broken", 1.0), (2, "registry", "v1", "a", "1", "{other", 1.0),
+            (3, "local", "v1", "b", "1", "{same", 1.0), (4, "registry", "v1", "b", "1", "{same", 1.0), (5, "local", "v1", "c", "1", "{}", 1.0)]
+    snapshots = spark.createDataFrame(rows, "snapshot_id long, side string, track string, name string, version string, document string, fetched_at double")
+    found = {r["name"]: r["status"] for r in monitoring.schema_drift(snapshots).collect()}
+    assert found == {"a": "drift", "b": "synced", "c": "missing_in_registry"}
+
+
 def test_unit_steps_capacity_ten(spark):
     sizes = list(range(1, 9)) + list(range(7, 2, -1)) + list(range(4, 9))
     samples = [("c", i + 1, ts("2025-03-03 00:00:00").replace(second=i), s, 10) for i, s in enumerate(sizes)]
