@@ -1,4 +1,8 @@
-"""Jobs over the run-tracking table folded from the run event log."""
+"""Jobs over the run-tracking table folded from the run event log.
+
+Reads take ``table``, the path of a stored run-tracking table; their filters then
+reach its scan. Without it the whole event log is folded first.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import runs as ops
-from marketlake.session import path_exists, remove_path, run_dir
+from marketlake.session import path_exists, prepare, remove_path, run_dir
 from marketlake.sources.feeds import load
 
 AS_OF = "2025-06-02 00:00:00"
 
 
-def runs_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run state (public and ordering columns) after applying the whole event log."""
+def runs_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Run state (public and ordering columns) as stored, or after applying the whole event log."""
+    if table is not None:
+        return prepare(spark).read.parquet(table)
     return ops.fold_runs(load(spark, data_dir, "run_events"))
 
 
@@ -28,35 +34,35 @@ def job_run_state(spark: SparkSession, data_dir: str, table_path: str | None = N
     return spark.read.parquet(path).select(*ops.RUN_COLUMNS)
 
 
-def run_elapsed_ms(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_elapsed_ms(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Each run's duration in whole milliseconds, NULL while it runs."""
-    return ops.run_elapsed(runs_state(spark, data_dir))
+    return ops.run_elapsed(runs_state(spark, data_dir, table))
 
 
-def get_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+def get_run(spark: SparkSession, data_dir: str, run_id: int | None = None, table: str | None = None) -> DataFrame:
     """One run by id (default: the smallest run id of any start event), or nothing."""
-    events = load(spark, data_dir, "run_events")
     if run_id is None:
+        events = load(spark, data_dir, "run_events")
         row = events.where(F.col("kind") == "start").agg(F.min("run_id").alias("r")).first()
         run_id = row["r"] if row and row["r"] is not None else -1
-    return ops.get_run(runs_state(spark, data_dir), run_id).select(
+    return ops.get_run(runs_state(spark, data_dir, table), run_id).select(
         "id", "job_name", "status", "rows_written", "rows_failed", "started_at", "completed_at", "elapsed_ms"
     )
 
 
-def stuck_runs(spark: SparkSession, data_dir: str, as_of: str = AS_OF, heartbeat_timeout_minutes: float = 15) -> DataFrame:
+def stuck_runs(spark: SparkSession, data_dir: str, as_of: str = AS_OF, heartbeat_timeout_minutes: float = 15, table: str | None = None) -> DataFrame:
     """Running jobs with a missing or stale heartbeat, newest first."""
-    return ops.stuck_runs(runs_state(spark, data_dir), as_of, heartbeat_timeout_minutes)
+    return ops.stuck_runs(runs_state(spark, data_dir, table), as_of, heartbeat_timeout_minutes)
 
 
-def recent_runs(spark: SparkSession, data_dir: str, limit: int = 50, job_name: str | None = None) -> DataFrame:
+def recent_runs(spark: SparkSession, data_dir: str, limit: int = 50, job_name: str | None = None, table: str | None = None) -> DataFrame:
     """The newest tracked runs, optionally of one job."""
-    return ops.recent_runs(runs_state(spark, data_dir), limit, job_name)
+    return ops.recent_runs(runs_state(spark, data_dir, table), limit, job_name)
 
 
-def job_runs_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hours: float = 24) -> DataFrame:
+def job_runs_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hours: float = 24, table: str | None = None) -> DataFrame:
     """Recent runs per job, provider and status."""
-    return ops.job_runs_summary(runs_state(spark, data_dir), as_of, hours)
+    return ops.job_runs_summary(runs_state(spark, data_dir, table), as_of, hours)
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

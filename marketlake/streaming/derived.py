@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketlake import specs
+from marketlake.functions.scalars import chunk_of
 from marketlake.operators import market as market_ops
 from marketlake.operators import runs
 from marketlake.operators.validate import check_feed, split
@@ -82,7 +83,11 @@ def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout
                 F.min("bucket").alias("lo"), F.max(F.col("bucket") + F.expr(f"interval {width}")).alias("hi")
             ).first()
             if span["lo"] is not None:
-                stored = layout.read_table(spark, specs.BARS, bars_path, start=span["lo"], end=span["hi"])
+                # A late bar touches an old chunk; those between it and the newest ones stay unread.
+                ends = [chunk_of(t, specs.BARS.chunk_days) for t in (F.col("bucket"), F.col("bucket") + F.expr(f"interval {width}") - F.expr("interval 1 microsecond"))]
+                days = F.explode(F.sequence(*ends, F.expr(f"interval {specs.BARS.chunk_days} days")))
+                chunks = [r[0] for r in touched.select(days).distinct().collect()]
+                stored = layout.read_table(spark, specs.BARS, bars_path, start=span["lo"], end=span["hi"]).where(F.col("chunk").isin(chunks))
                 stored = stored.withColumn("bucket", market_ops.bucket_col(F.col("ts"), width))
                 stored = stored.join(touched, ["tenant_id", "vendor", "symbol", "timeframe", "bucket"], "left_semi")
                 fresh = market_ops.ohlcv_rollup(stored.drop("bucket"), timeframe, width)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marketlake import specs
-from marketlake.plans import layout, market
+from marketlake.plans import layout, market, runs, signals
 from marketlake.sources.feeds import built_table
 
 
@@ -51,3 +51,32 @@ def test_no_python_in_market_reads(spark, small_dir):
 def test_rollup_is_a_partial_hash_aggregate(spark, small_dir):
     plan = plan_of(market.ohlcv_rollup(spark, small_dir))
     assert "HashAggregate" in plan and "partial_min_by" in plan and "SortAggregate" not in plan
+
+
+def test_signal_reads_filter_the_stored_table(spark, small_dir, scratch):
+    layout.write_table(built_table(spark, small_dir, "signals"), specs.SIGNALS, f"{scratch}/signals")
+    reads = {
+        "metrics": lambda **k: signals.signal_metrics(spark, small_dir, provider="stratofeed", **k),
+        "summary": lambda **k: signals.signal_summary(spark, small_dir, provider="stratofeed", **k),
+        "active": lambda **k: signals.active_signals(spark, small_dir, **k),
+        "latest": lambda **k: signals.latest_signals(spark, small_dir, provider="stratofeed", **k),
+        "history": lambda **k: signals.signals_history(spark, small_dir, provider="stratofeed", **k),
+    }
+    for name, read in reads.items():
+        stored = read(store=scratch)
+        plan = plan_of(stored)
+        assert "EqualTo(provider,stratofeed)" in plan and "Python" not in plan, name
+        assert name == "latest" or "chunk" in plan.split("PartitionFilters: [")[1].split("]")[0], name
+        assert sorted(map(str, stored.collect())) == sorted(map(str, read().collect())), name
+
+
+def test_run_reads_filter_the_stored_table(spark, small_dir, scratch):
+    table = f"{scratch}/job_runs"
+    runs.job_run_state(spark, small_dir, table)
+    reads = [(runs.run_elapsed_ms, {}, None), (runs.get_run, {"run_id": 3}, "EqualTo(id,3)"), (runs.stuck_runs, {}, "EqualTo(status,running)"),
+             (runs.recent_runs, {"job_name": "x"}, "EqualTo(job_name,x)"), (runs.job_runs_summary, {}, "GreaterThan(started_at")]
+    for read, options, pushed in reads:
+        stored = read(spark, small_dir, table=table, **options)
+        plan = plan_of(stored)
+        assert "Python" not in plan and (pushed is None or pushed in plan), read.__name__
+        assert sorted(map(str, stored.collect())) == sorted(map(str, read(spark, small_dir, **options).collect())), read.__name__
