@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -126,9 +127,19 @@ class ShapeTagger:
 
     def spans(self, runs: Sequence[Sequence[str]]) -> list[list[tuple[str, int, int]]]:
         """For each run of words the most likely (kind, first word, end word), by Viterbi over all runs at once."""
+        sizes = np.array([len(r) for r in runs], np.int64)
+        if len(runs) * sizes.max(initial=0) > CELLS_AT_ONCE and len(runs) > 1:
+            # Runs of similar length together, so that one long run doesn't widen the table of all others.
+            order, out, at = np.argsort(sizes, kind="stable"), [[] for _ in runs], 0
+            while at < len(runs):
+                size = np.searchsorted(np.arange(1, len(runs) - at + 1) * sizes[order[at:]], CELLS_AT_ONCE, "right")
+                some = order[at : at + max(1, size)]
+                for k, found in zip(some, self.spans([runs[k] for k in some]), strict=True):
+                    out[k] = found
+                at += len(some)
+            return out
         if not runs:
             return []
-        sizes = np.array([len(r) for r in runs])
         scores = np.zeros((len(runs), sizes.max(), len(self.moves)))
         for n, run in enumerate(runs):
             for t, names in enumerate(_features(run)):
@@ -209,13 +220,47 @@ _TELLING[[*range(0x30, 0x3A)]] = True
 #: Words read on each side of a word with digits.
 CONTEXT = 3
 
+#: Long runs are read in sections of this many words, each with some words of its neighbours, as what
+#: a word is depends on few around it.
+SECTION, NEIGHBOURS = 256, 16
+
+#: Words that are tagged at once, counting those that pad short runs.
+CELLS_AT_ONCE = 100_000
+
+
+class _Overlaps:
+    """Tells whether a span overlaps one of those given."""
+
+    def __init__(self, spans: Sequence[tuple]) -> None:
+        edges = np.array(sorted((s, e) for _, s, e, _ in spans), np.int64).reshape(-1, 2)
+        self.starts, self.ends = edges[:, 0].tolist(), np.maximum.accumulate(edges[:, 1]).tolist()
+
+    def any(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def _tagged(sections: list[tuple], data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tagger: ShapeTagger) -> Iterator[tuple]:
+    """(text, first word, and the bounds of its own words), words and spans of each section, a bounded number at once."""
+    at = 0
+    while at < len(sections):
+        some, size = [], 0
+        while at < len(sections) and size < CELLS_AT_ONCE:
+            some.append(sections[at])
+            size += some[-1][2] - some[-1][1]
+            at += 1
+        words = [[data[starts[w] : ends[w]].tobytes().decode() for w in range(a, b)] for _, a, b, _, _ in some]
+        for (k, a, _, low, high), run, spans in zip(some, words, tagger.spans(words), strict=True):
+            yield (k, a, low, high), run, spans
+
 
 def personal_spans(text: Column, tagger: ShapeTagger) -> Column:
     """All personal data in a text column as (kind, start, end, learned), in code points, sorted by kind and start.
 
     The spans that patterns find stay whatever the CRF says; it adds spans that
     overlap none of them. Every learned kind holds digits, so the CRF reads the
-    runs of words around those with digits. Null and empty texts have no spans.
+    runs of words around those with digits. Null and empty texts have no spans; texts of
+    any length are read whole, in sections.
     """
 
     @F.arrow_udf(SPANS)
@@ -223,9 +268,9 @@ def personal_spans(text: Column, tagger: ShapeTagger) -> Column:
         out: list[list[dict]] = []
         for _, bounds, data in pieces(column):
             starts, ends, first = word_bounds(data, bounds, NOT_SPACE)
-            sums = np.append(0, np.cumsum(_TELLING[data]))
-            telling = np.flatnonzero(sums[ends] > sums[starts])
-            points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+            telling = np.flatnonzero(np.logical_or.reduceat(_TELLING[data], starts)) if len(starts) else starts
+            # Where all characters are one byte long, offsets are code points already.
+            points = np.append(np.int32(0), np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)) if (data > 0x7F).any() else None
             texts = [data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             spans = [[(*s, False) for s in pattern_spans(t)] for t in texts]
             owner = np.searchsorted(first, telling, "right") - 1
@@ -233,17 +278,20 @@ def personal_spans(text: Column, tagger: ShapeTagger) -> Column:
             cut = np.ones(len(telling), bool)
             cut[1:] = (low[1:] > high[:-1]) | (owner[1:] != owner[:-1])
             runs = [(int(k), int(a), int(b)) for k, a, b in zip(owner[cut], low[cut], high[np.append(cut[1:], True)] if len(cut) else [], strict=True)]
-            words = [[data[starts[w] : ends[w]].tobytes().decode() for w in range(a, b)] for _, a, b in runs]
-            for (k, a, _), run, tagged in zip(runs, words, tagger.spans(words), strict=True):
+            sections = [(k, max(a, s - NEIGHBOURS), min(b, s + SECTION + NEIGHBOURS), s, min(b, s + SECTION)) for k, a, b in runs for s in range(a, b, SECTION)]
+            known = [_Overlaps(own) for own in spans]
+            for (k, a, low, high), run, tagged in _tagged(sections, data, starts, ends, tagger):
                 for kind, i, j in tagged:
+                    if not low <= a + i < high:  # found by the section that it starts in
+                        continue
                     # Quotes and marks around the value don't belong to it, brackets within a phone number do.
                     head, tail = run[i], run[j - 1]
                     start = int(starts[a + i] - bounds[k]) + len(head.encode()) - len(head.lstrip("\"'#$%&*|,;:").encode())
                     end = int(ends[a + j - 1] - bounds[k]) - len(tail.encode()) + len(tail.rstrip("\"'#$%&*|,;:.!?").encode())
-                    if start < end and all(end <= s or start >= e for _, s, e, _ in spans[k]):
+                    if start < end and not known[k].any(start, end):
                         spans[k].append((kind, start, end, True))
             for k, own in enumerate(spans):
-                at = lambda x, k=k: int(points[bounds[k] + x] - points[bounds[k]])
+                at = lambda x, k=k: int(x if points is None else points[bounds[k] + x] - points[bounds[k]])
                 out.append([{"kind": kind, "start": at(a), "end": at(b), "learned": new} for kind, a, b, new in sorted(own, key=lambda s: (KINDS.index(s[0]), s[1]))])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("learned", pa.bool_())])))
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.text_arrays import FIRST, SECOND, byte_sums, pieces
+from marketlake.llm.text_arrays import FIRST, SECOND, byte_sums, key_ranges, pieces
 from marketlake.llm.window_groups import covered_spans, distinct_texts, repeated_windows, starts_of, text_keys
 
 #: Two perfect difference sets: every distance modulo the period occurs between two members.
@@ -85,9 +85,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
     """
     # The order of documents doesn't matter here. With the same columns in every use, the texts are shuffled once.
     texts = distinct_texts(docs, text_col, id_col).withColumn("first_id", F.lit(0).cast("long"))
-    names = repeated_windows(texts, lambda batch: _sampled(batch, length), ranges=0.5)
+    ranges = key_ranges(docs.select(text_col))
+    names = repeated_windows(texts, lambda batch: _sampled(batch, length), ranges=-(-ranges // 2))
     near = texts.join(names, ["key_a", "key_b"])
-    repeats = repeated_windows(near, lambda batch: _merged(batch, length))
+    repeats = repeated_windows(near, lambda batch: _merged(batch, length), ranges=ranges)
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
     def spans(starts: pd.Series, size: pd.Series, copied: pd.Series) -> pd.Series:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.text_arrays import key_ranges
+
 #: Entries that a task gathers before it packs and sends them.
 ENTRIES_AT_ONCE = 1_500_000
 
@@ -184,15 +186,15 @@ def _united(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(starts, pa.binary())], names=["key_a", "key_b", "starts"])
 
 
-def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False, ranges: float = 1) -> DataFrame:
+def repeated_windows(texts: DataFrame, windows: Windows, later: bool = False, ranges: int | None = None) -> DataFrame:
     """Per text (key_a, key_b), the packed starts of its windows that recur.
 
     ``texts`` has the columns of ``distinct_texts``. With ``later``, the first
     occurrence in order of (first_id, text, position) isn't marked. ``ranges``
-    is the number of key ranges per shuffle partition: fewer of them suit sparse
-    windows, as each range names the texts again.
+    is the number of key ranges, by default as many as suit the size of ``texts``;
+    fewer suit sparse windows, as each range names the texts again.
     """
-    buckets = max(1, int(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * ranges))
+    buckets = ranges or key_ranges(texts)
     packed = texts.mapInArrow(lambda batches: _pack(batches, windows, buckets, later), PACKED)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

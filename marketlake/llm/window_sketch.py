@@ -5,8 +5,8 @@ ranges and sends the cells it has filled. Merging the sketches range by range
 gives a count for each cell that is never below the count of any window in it.
 Windows in cells counted once are unique and go no further; a second pass
 groups the others by their full key, which drops what the sketch overestimated.
-The ranges grow in number with the cluster's partitions, so the sketch stays
-sparse at any corpus size and no task holds more than its ranges.
+The ranges grow in number with the texts, so the sketch stays sparse at any
+corpus size, and a range as small.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.text_arrays import FIRST, NOT_SPACE, SECOND, pieces, run_starts, word_bounds, word_keys
+from marketlake.llm.text_arrays import FIRST, NOT_SPACE, SECOND, key_ranges, pieces, run_starts, word_bounds, word_keys
 from marketlake.llm.window_groups import covered_spans, distinct_texts, repeated_windows, starts_of, text_keys
 
 
@@ -56,8 +56,9 @@ def remove_repeated_runs(docs: DataFrame, length: int = 20, text_col: str = "tex
     other columns are ignored.
     """
     texts = distinct_texts(docs, text_col, id_col).drop("copied")
-    estimated = repeated_windows(texts, lambda batch: _cells(batch, length))
-    repeats = repeated_windows(texts.join(estimated, ["key_a", "key_b"]), lambda batch: _exact(batch, length), later=True)
+    ranges = key_ranges(docs.select(text_col))
+    estimated = repeated_windows(texts, lambda batch: _cells(batch, length), ranges=ranges)
+    repeats = repeated_windows(texts.join(estimated, ["key_a", "key_b"]), lambda batch: _exact(batch, length), later=True, ranges=ranges)
 
     @F.pandas_udf("n_words long, n_removed long, spans array<struct<start:long,end:long>>, kept string")
     def cut(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
