@@ -31,7 +31,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Different texts under one id are documents of their own.
     """
     bound_batches(spark)
-    numbered = docs.withColumn("number", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    number = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    numbered = docs.select(number.alias("number"), "doc_id", "text", F.struct("*").alias("doc"))
     found = near_duplicates(numbered, id_col="number").where("number is not null").select("number", "component_id").distinct()
     named = numbered.where("number is not null").groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     groups = stored(found.join(named, "number"), "groups")
@@ -39,7 +40,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     dropped = stored(groups.join(first, "number", "left_anti").select("number"), "dropped")
     repeated = stored(groups.where("copies > 1").join(first, "number", "left_semi").select("number"), "repeated")
     once = numbered.join(dropped.union(repeated), "number", "left_anti")
-    return once.unionByName(numbered.join(repeated, "number", "left_semi").dropDuplicates(["number"])).select(docs.columns)
+    return once.unionByName(numbered.join(repeated, "number", "left_semi").dropDuplicates(["number"])).select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
