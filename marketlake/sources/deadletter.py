@@ -71,13 +71,16 @@ def decode_records(lines: DataFrame) -> DataFrame:
     """
     df = lines.where(~skipped(F.col("line"))).where(object_keys(F.col("line")).isNotNull())
     rec = F.from_json(F.col("line"), RECORD_SCHEMA)
-    # As a variant, metadata keeps decimals of up to 38 digits; read as text they would become doubles.
+    # Read as text, metadata keeps the order of its keys, but decimals become doubles. As a
+    # variant it keeps those of up to 38 digits, which is taken where the two values differ.
+    plain = F.col("_r.metadata")
     exact = F.to_json(F.try_variant_get(F.try_parse_json("line"), "$.metadata", "variant"))
+    metadata = F.when(exact.startswith("{") & (exact != F.to_json(F.try_parse_json(plain))), exact).otherwise(plain)
     return df.withColumn("_r", rec).select(
         *[c for c in lines.columns if c != "line"],
         F.coalesce(F.col("_r.ts").try_cast("double"), F.lit(0.0)).alias("ts"),
         F.coalesce(F.col("_r.error"), F.lit("")).alias("error"),
-        F.when(F.col("_r.metadata").isNull(), F.lit("{}")).otherwise(F.coalesce(exact, F.col("_r.metadata"))).alias("metadata"),
+        F.when(plain.isNull(), F.lit("{}")).otherwise(metadata).alias("metadata"),
         F.coalesce(F.col("_r.items"), F.array().cast("array<string>")).alias("items"),
     )
 
