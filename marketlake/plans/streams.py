@@ -132,6 +132,13 @@ def rollup_refresh(spark: SparkSession, data_dir: str, store: str | None = None)
     return layout.public(layout.read_table(spark, derived.ROLLUP, st.table(derived.ROLLUP.name)), derived.ROLLUP)
 
 
+def latest_prices_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The latest price of every series, kept current while bars stream in."""
+    st = _store(spark, store, "stream-latest-prices")
+    derived.run_latest_prices_stream(spark, _source(spark, data_dir, "bar_feed"), st, lambda: load(spark, data_dir, "tenants")).awaitTermination()
+    return derived.latest_price_state(spark, st).select("tenant_id", "vendor", "symbol", "price", F.col("ts").alias("price_timestamp"))
+
+
 def stream_write_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per-minute write statistics per sink maintained from the streaming coordinator log."""
     st = _store(spark, store, "stream-write-stats")

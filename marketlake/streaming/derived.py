@@ -13,7 +13,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -102,6 +102,38 @@ def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def run_latest_prices_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, tenants: Tenants, trigger: dict | None = None):
+    """Keep the newest bar of each series in a small table of its own, without reading stored bars.
+
+    The table holds each series' newest bar with its delivery number, so a batch is folded in by
+    comparing (time, timeframe, delivery). Every batch writes a new version from the one before it:
+    run again it gives the same version, and a crash leaves the version before it in place.
+    """
+    series, written = ["tenant_id", "vendor", "symbol"], []
+
+    def handle(batch, batch_id):
+        valid, _ = split(check_feed("bar_feed", batch, current(tenants)))
+        rows = valid.select(*series, "ts", "timeframe", "_seq", F.col("close_price").alias("price"))
+        before = latest_price_state(spark, store, before=batch_id)
+        order = Window.partitionBy(*series).orderBy(F.desc("ts"), "timeframe", F.desc("_seq"))
+        newest = (rows if before is None else rows.unionByName(before)).withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn")
+        path = f"{store.table('latest_prices')}/version={batch_id}"
+        newest.write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > 2:
+            remove_path(spark, written.pop(0))
+
+    w = source.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint("latest_prices"))
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def latest_price_state(spark: SparkSession, store: StoreLayout, before: int | None = None) -> DataFrame | None:
+    """The newest version of the latest-price table (older than batch ``before``), or None."""
+    versions = [int(n.split("=")[1]) for n in list_dirs(spark, store.table("latest_prices")) if n.startswith("version=")]
+    versions = [v for v in versions if before is None or v < before]
+    return spark.read.parquet(f"{store.table('latest_prices')}/version={max(versions)}") if versions else None
+
+
 def write_stats_for(attempts: DataFrame) -> DataFrame:
     failed = F.col("status") == "failure"
     return attempts.groupBy("sink", F.date_trunc("minute", "ts").alias("bucket")).agg(

@@ -118,3 +118,21 @@ def test_dead_letter_metadata_keeps_its_numbers(spark):
     line = '{"ts": 1.5, "metadata": {"n": 123456789012.12345678, "s": "a"}, "items": ["", "# x"]}'
     found = deadletter.decode_records(spark.createDataFrame([(1, line), (2, "{}")], "line_id long, line string")).orderBy("line_id").collect()
     assert found[0].metadata == '{"n":123456789012.12345678,"s":"a"}' and found[0]["items"] == ["", "# x"] and found[1].metadata == "{}"
+
+
+def test_latest_prices_follow_late_bars_and_corrections(spark, scratch):
+    from marketlake.streaming.derived import latest_price_state, run_latest_prices_stream
+
+    batches = [
+        [bar(3, t=DAYS[1], c=1.1), bar(4, t=DAYS[1], timeframe="5m", c=1.2)],
+        [bar(2, t=DAYS[1], c=1.9), bar(5, t=DAYS[0], c=1.3)],  # an earlier delivery of the newest bar, and an older bar
+        [bar(6, t=DAYS[1], c=None)],  # a correction without a price
+        [bar(7, t=DAYS[2], tenant="unknown", c=1.5)],  # refused
+    ]
+    prices, store_ = [], StoreLayout(f"{scratch}/s")
+    for rows in batches:  # each run resumes from the checkpoint
+        bars_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        source = spark.readStream.schema(bars_df(spark, []).schema).parquet(f"{scratch}/feed")
+        run_latest_prices_stream(spark, source, store_, tenants_df(spark)).awaitTermination()
+        prices.append([(str(r.ts), r.price and float(r.price)) for r in latest_price_state(spark, store_).collect()])
+    assert prices == [[(DAYS[1], 1.1)], [(DAYS[1], 1.1)], [(DAYS[1], None)], [(DAYS[1], None)]]
