@@ -26,7 +26,7 @@ from marketlake.session import stored
 LEVEL_BASE = 2.0
 
 #: Filter bits for each event, and how many of them it sets (all in one 64-bit word).
-EVENT_BITS, BITS_SET = 12, 4
+EVENT_BITS, BITS_SET = 16, 5
 
 #: How many observations the shorter context counts for when an n-gram's probability is smoothed.
 PRIOR = 4.0
