@@ -6,10 +6,19 @@ column. Because the time column is part of every key, a row never changes
 chunk, so a merge reads and rewrites only the chunks its changes fall in:
 
 1. the distinct chunks of the changes are listed (a handful of dates);
-2. those chunks of the table are read (partition pruning) and merged with
-   the changes by key in one shuffle join;
-3. the merged rows are persisted, and only the chunks with an insert or a
-   real update replace their stored folders.
+2. the stored rows of those chunks that share a key with the changes are merged
+   with them; the result has one row per change and is persisted;
+3. new keys are appended as new files, and only the chunks with a real update
+   are written anew: their other rows, and the merged ones.
+
+A delivery that repeats the stored values changes nothing but the row's delivery
+number. Such numbers are appended to a small table of their own, ``_newer``, and
+count as the row's number from then on: an older delivery that arrives later still
+loses, and no chunk is rewritten. They move into the chunk when it is next written.
+
+Within a chunk, rows are sorted by series and then time, so a read of one series
+skips most pages and row groups by their statistics; a Bloom filter on the symbol
+serves row groups with too many symbols for a dictionary.
 
 A replaced chunk is first written in full beside the table, then the old folder
 is moved out and the new one in, and only then is the old one deleted. A write
@@ -25,7 +34,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +101,12 @@ def public(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return df.select(*spec.names)
 
 
-def clustered_by_time(df: DataFrame, time_col: str) -> DataFrame:
+def series_order(spec: specs.TableSpec) -> list[str]:
+    """How a stored chunk is sorted: by series, then time."""
+    return ["chunk", *[k for k in spec.key if k != spec.time_col], spec.time_col]
+
+
+def clustered(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """Cluster rows by chunk before a partitioned write.
 
     After a shuffle on the key every task holds rows of every chunk, so a
@@ -100,29 +114,49 @@ def clustered_by_time(df: DataFrame, time_col: str) -> DataFrame:
     adaptive execution split a hot chunk over several tasks and merge small
     ones, so files stay few and of a reasonable size without a sampling pass.
     """
-    return df.hint("rebalance", "chunk").sortWithinPartitions("chunk", time_col)
+    return df.hint("rebalance", "chunk").sortWithinPartitions(*series_order(spec))
+
+
+def _chunk_writer(df: DataFrame) -> DataFrameWriter:
+    w = df.write.partitionBy("chunk")
+    if "symbol" in df.columns:
+        w = w.option("parquet.bloom.filter.enabled#symbol", "true").option("parquet.bloom.filter.expected.ndv#symbol", "100000")
+    return w
 
 
 def write_table(df: DataFrame, spec: specs.TableSpec, path: str) -> None:
     """Replace the whole table at ``path`` with ``df`` (public plus hidden columns)."""
     cols = spec.names + hidden_columns(spec)
-    out = clustered_by_time(with_chunk(df.select(*cols), spec), spec.time_col)
-    out.write.mode("overwrite").partitionBy("chunk").parquet(path)
+    _chunk_writer(clustered(with_chunk(df.select(*cols), spec), spec)).mode("overwrite").parquet(path)
 
 
 #: Folders beside the chunks that hold replacements on their way; readers skip names with this start.
 _SWAP = "_swap-"
+#: Folder of delivery numbers that are newer than those in the chunks, and how many files of them a chunk may gather.
+_NEWER, _MOST_NEWER = "_newer", 32
+
+
+def _numbered(rows: DataFrame, spec: specs.TableSpec, path: str) -> DataFrame:
+    """Stored ``rows`` with the newest delivery number known for each."""
+    spark, key = rows.sparkSession, list(spec.key)
+    if not list_dirs(spark, f"{path}/{_NEWER}"):
+        return rows
+    fields = [f for f in stored_schema(spec) if f.name in (*key, "_seq", "chunk")]
+    newer = spark.read.schema(T.StructType(fields)).parquet(f"{path}/{_NEWER}").groupBy("chunk", *key).agg(F.max("_seq").alias("_newest"))
+    return rows.join(newer, ["chunk", *key], "left").withColumn("_seq", F.greatest("_seq", "_newest")).select(*rows.columns)
 
 
 def _replace_chunks(df: DataFrame, path: str) -> None:
     """Put ``df`` (rows with their ``chunk``) in place of the chunks it has rows for."""
     spark, swap = df.sparkSession, f"{path}/{_SWAP}{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy("chunk").parquet(f"{swap}/new")
-    stored = set(list_dirs(spark, path))
+    _chunk_writer(df).parquet(f"{swap}/new")
+    stored, numbered = set(list_dirs(spark, path)), set(list_dirs(spark, f"{path}/{_NEWER}"))
     for chunk in list_dirs(spark, f"{swap}/new"):
         if chunk in stored:
             move_path(spark, f"{path}/{chunk}", f"{swap}/old/{chunk}")
         move_path(spark, f"{swap}/new/{chunk}", f"{path}/{chunk}")
+        if chunk in numbered:
+            move_path(spark, f"{path}/{_NEWER}/{chunk}", f"{swap}/numbers/{chunk}")
     remove_path(spark, swap)
 
 
@@ -155,6 +189,7 @@ def chunk_dirs(spark: SparkSession, path: str) -> list[dt.date]:
 def drop_chunks(spark: SparkSession, path: str, chunks: list[dt.date]) -> None:
     """Remove whole chunk folders so that no read path still sees their files."""
     for c in chunks:
+        remove_path(spark, f"{path}/{_NEWER}/chunk={c.isoformat()}")
         remove_path(spark, f"{path}/chunk={c.isoformat()}")
 
 
@@ -182,7 +217,8 @@ def merge_into(
     The batch's keys are joined with the touched chunks to find the stored rows
     they match; the planner broadcasts the keys when they are few. Only chunks
     where a matched key really changes are rewritten; chunks that merely gain
-    new keys get the new rows appended as new files.
+    new keys get the new rows appended as new files, and repeated values only
+    leave their delivery numbers.
 
     Chunks that change are written anew and swapped in. Every path is idempotent: a
     replayed batch matches its own earlier writes and changes nothing.
@@ -198,82 +234,57 @@ def merge_into(
         touched = sorted(r[0] for r in changes.select("chunk").distinct().collect())
         if not touched:
             return MergeResult()
-        return _merge_matches(spark, spec, path, changes, mode, touched, existing, changes.count())
+        return _merge_matches(spark, spec, path, changes, mode, touched, existing)
     finally:
         changes.unpersist()
 
 
-def _merge_chunks(spark, spec, path, changes, mode, chunks, existing) -> MergeResult:
-    """Full merge of ``changes`` with every stored row of ``chunks``; rewrites changed chunks."""
-    target = read_table(spark, spec, path).where(F.col("chunk").isin([c for c in chunks if c in existing]))
-    merged = with_chunk(merge_frames(target.drop("chunk"), changes.drop("chunk"), spec, mode), spec).persist()
+def _merge_matches(spark, spec, path, changes, mode, touched, existing) -> MergeResult:
+    key, cols = list(spec.key), spec.names + hidden_columns(spec) + ["chunk"]
+    target = read_table(spark, spec, path).where(F.col("chunk").isin([c for c in touched if c in existing]))
+    hits = _numbered(target.join(changes.select(*key), key, "left_semi"), spec, path)
+    # one row per change: the stored row it matches, merged with it, or the new row
+    merged = with_chunk(merge_frames(hits.drop("chunk"), changes.drop("chunk"), spec, mode), spec).persist()
     try:
         per_chunk = merged.groupBy("chunk").agg(
+            F.count(F.lit(1)).alias("given"),
             F.count_if(F.col("_outcome") == INSERTED).alias("ins"),
             F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
             F.count_if(F.col("_outcome") == UNCHANGED).alias("same"),
             F.count_if(F.col("_advanced")).alias("adv"),
-            F.count_if(F.col("_in_changes")).alias("given"),
         ).collect()
-        rewrite = [r["chunk"] for r in per_chunk if r["ins"] + r["upd"] + r["adv"] > 0]
+        full = {r["chunk"] for r in per_chunk if r["adv"] and len(list_files(spark, f"{path}/{_NEWER}/chunk={r['chunk']}")) >= _MOST_NEWER}
+        rewrite = [r["chunk"] for r in per_chunk if r["upd"] or r["chunk"] in full]
+        elsewhere = ~F.col("chunk").isin(rewrite)
+        if any(r["ins"] for r in per_chunk if r["chunk"] not in rewrite):
+            fresh = merged.where(elsewhere & (F.col("_outcome") == INSERTED)).select(*cols)
+            _chunk_writer(clustered(fresh, spec)).mode("append").parquet(path)
+        if any(r["adv"] for r in per_chunk if r["chunk"] not in rewrite):
+            numbers = merged.where(elsewhere & F.col("_advanced")).select(*key, "_seq", "chunk")
+            numbers.hint("rebalance", "chunk").write.mode("append").partitionBy("chunk").parquet(f"{path}/{_NEWER}")
         if rewrite:
-            cols = spec.names + hidden_columns(spec) + ["chunk"]
-            _replace_chunks(clustered_by_time(merged.where(F.col("chunk").isin(rewrite)).select(*cols), spec.time_col), path)
+            others = target.where(F.col("chunk").isin(rewrite)).join(merged.select(*key), key, "left_anti")
+            rows = _numbered(others, spec, path).select(*cols).unionByName(merged.where(~elsewhere).select(*cols))
+            _replace_chunks(clustered(rows, spec), path)
         return MergeResult(
             changes=sum(r["given"] for r in per_chunk),
             inserted=sum(r["ins"] for r in per_chunk),
             updated=sum(r["upd"] for r in per_chunk),
             unchanged=sum(r["same"] for r in per_chunk),
-            chunks_touched=len(chunks),
+            chunks_touched=len(touched),
             chunks_rewritten=len(rewrite),
         )
     finally:
         merged.unpersist()
 
 
-def _merge_matches(spark, spec, path, changes, mode, touched, existing, n) -> MergeResult:
-    key = list(spec.key)
-    old = [c for c in touched if c in existing]
-    target = read_table(spark, spec, path).where(F.col("chunk").isin(old))
-    # stored rows whose key is in the batch
-    hits = target.join(changes.select(*key), key, "left_semi").persist()
-    try:
-        hit_keys = hits.select(*key)
-        outcome = merge_frames(hits.drop("chunk"), changes.join(hit_keys, key, "left_semi").drop("chunk"), spec, mode)
-        per_chunk = with_chunk(outcome, spec).groupBy("chunk").agg(
-            F.count_if(F.col("_outcome") == UPDATED).alias("upd"),
-            F.count_if(F.col("_outcome") == UNCHANGED).alias("same"),
-            F.count_if(F.col("_advanced")).alias("adv"),
-        ).collect()
-        rewrite = sorted(r["chunk"] for r in per_chunk if r["upd"] + r["adv"] > 0)
-        res = MergeResult(changes=n, chunks_touched=len(touched))
-        if rewrite:
-            part = _merge_chunks(spark, spec, path, changes.where(F.col("chunk").isin(rewrite)), mode, rewrite, existing)
-            res.inserted += part.inserted
-            res.updated += part.updated
-            res.unchanged += part.unchanged
-            res.chunks_rewritten = part.chunks_rewritten
-        res.unchanged += sum(r["same"] for r in per_chunk if r["chunk"] not in rewrite)
-        # keys new to the table in the other chunks: appended as new files
-        fresh = changes.where(~F.col("chunk").isin(rewrite)) if rewrite else changes
-        fresh = fresh.join(hit_keys, key, "left_anti")
-        inserted = fresh.count()
-        if inserted:
-            rows = stamp_new_rows(fresh, spec).select(*spec.names, *hidden_columns(spec), "chunk")
-            clustered_by_time(rows, spec.time_col).write.mode("append").partitionBy("chunk").parquet(path)
-        res.inserted += inserted
-        return res
-    finally:
-        hits.unpersist()
-
-
 def _insert_all(spark: SparkSession, spec: specs.TableSpec, path: str, changes: DataFrame) -> MergeResult:
     """First write into an empty table: every change is an insert, so no join is
     needed and the counts are observed during the write itself."""
     obs = Observation(f"insert-{uuid.uuid4().hex[:8]}")
     cols = spec.names + hidden_columns(spec) + ["chunk"]
     rows = stamp_new_rows(changes, spec).select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
-    clustered_by_time(rows, spec.time_col).write.mode("append").partitionBy("chunk").parquet(path)
+    _chunk_writer(clustered(rows, spec)).mode("append").parquet(path)
     chunks = len(chunk_dirs(spark, path))
     n = int(obs.get.get("n", 0) or 0) if chunks else 0
     return MergeResult(changes=n, inserted=n, chunks_touched=chunks, chunks_rewritten=chunks)
@@ -285,7 +296,6 @@ def rewrite_chunks(
     path: str,
     chunks: list[dt.date],
     transform,
-    sort_cols: list[str] | None = None,
 ) -> None:
     """Replace the given chunks with ``transform(rows of those chunks)``.
 
@@ -294,11 +304,8 @@ def rewrite_chunks(
     if not chunks:
         return
     finish_replacements(spark, path)
-    src = read_table(spark, spec, path).where(F.col("chunk").isin(chunks))
-    out = transform(src)
-    if sort_cols:
-        out = out.repartitionByRange("chunk", *sort_cols).sortWithinPartitions("chunk", *sort_cols)
-    out = out.persist()
+    src = _numbered(read_table(spark, spec, path).where(F.col("chunk").isin(chunks)), spec, path)
+    out = clustered(transform(src), spec).persist()
     try:
         kept = {r[0] for r in out.select("chunk").distinct().collect()}
         if kept:
@@ -325,10 +332,10 @@ def compact_chunks(spark: SparkSession, spec: specs.TableSpec, path: str, chunks
     """
     finish_replacements(spark, path)
     due = [c for c in chunks if not is_compacted(spark, path, c)]
-    order = ["chunk", *[k for k in spec.key if k != spec.time_col], spec.time_col]
+    order = series_order(spec)
     for k in range(0, len(due), at_once):
         some = due[k : k + at_once]
-        rows = read_table(spark, spec, path).where(F.col("chunk").isin(some))
+        rows = _numbered(read_table(spark, spec, path).where(F.col("chunk").isin(some)), spec, path)
         _replace_chunks(rows.repartitionByRange(*order).sortWithinPartitions(*order), path)
         for c in some:
             folder = f"{path}/chunk={c.isoformat()}"

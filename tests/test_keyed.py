@@ -163,3 +163,52 @@ def test_rows_without_a_delivery_number_win_but_later_deliveries_still_apply(spa
     assert write(bar(0, c=1.2), numbered=False) == (1.2, 7)
     assert write(bar(6, c=1.3)) == (1.2, 7)
     assert write(bar(8, c=1.4)) == (1.4, 8)
+
+
+def ohlcv(spark, path, *rows):
+    """Write provider bars, given as (delivery, minute, close), by the write-on-change rule."""
+    schema = ("seq long, received_at timestamp, provider string, symbol string, interval string, ts timestamp, "
+              "open double, high double, low double, close double, volume double")
+    made = [(n, ts("2025-01-02 00:00:00"), "p", "SPY", "1m", ts(f"2025-01-01 09:{m:02d}:00"), 1.0, 9.0, 0.5, c, 1.0) for n, m, c in rows]
+    valid, _ = split(check_ohlcv(spark.createDataFrame(made, schema)))
+    return layout.merge_into(spark, specs.OHLCV, path, latest_by(valid, specs.OHLCV.key), mode="diff")
+
+
+def test_equal_resends_rewrite_no_chunk_and_still_beat_older_deliveries(spark, scratch, monkeypatch):
+    path = f"{scratch}/ohlcv"
+    closes = lambda: sorted((r["ts"].minute, r["close"]) for r in table_rows(spark, path, specs.OHLCV).values())
+    ohlcv(spark, path, (1, 0, 2.0), (2, 1, 3.0))
+    snapshot = files_by_chunk(path)
+    res = ohlcv(spark, path, (10, 0, 2.0), (11, 1, 3.0))
+    assert (res.unchanged, res.updated, res.chunks_rewritten) == (2, 0, 0) and files_by_chunk(path) == snapshot
+    # deliveries 5 and 6 are older than the resend, though newer than the stored rows
+    assert ohlcv(spark, path, (5, 0, 7.0), (6, 1, 7.0)).updated == 0 and files_by_chunk(path) == snapshot
+    # a correction of one row writes the chunk anew; the other row keeps the number of its resend
+    assert ohlcv(spark, path, (12, 0, 4.0)).chunks_rewritten == 1
+    assert ohlcv(spark, path, (9, 1, 7.0)).updated == 0 and closes() == [(0, 4.0), (1, 3.0)]
+    # compaction keeps the numbers as well
+    ohlcv(spark, path, (20, 1, 3.0))
+    layout.compact_chunks(spark, specs.OHLCV, path, layout.chunk_dirs(spark, path))
+    assert ohlcv(spark, path, (19, 1, 7.0)).updated == 0 and closes() == [(0, 4.0), (1, 3.0)]
+    # a chunk that gathered too many numbers takes them in
+    monkeypatch.setattr(layout, "_MOST_NEWER", 1)
+    assert [ohlcv(spark, path, (n, 1, 3.0)).chunks_rewritten for n in (30, 31, 32)] == [0, 1, 0]
+    assert ohlcv(spark, path, (29, 1, 7.0)).updated == 0 and ohlcv(spark, path, (33, 1, 5.0)).updated == 1
+
+
+def test_one_series_is_read_without_the_others(spark, scratch):
+    path = f"{scratch}/bars"
+    rows = bars_df(spark, [bar(0)]).crossJoin(spark.range(20000).select(F.col("id").alias("k")))
+    rows = rows.withColumn("seq", F.col("k")).withColumn("symbol", F.format_string("S%02d", F.col("k") % 40)).withColumn(
+        "ts", F.col("ts") + F.make_dt_interval(secs=F.col("k").cast("decimal(18,6)"))).drop("k")
+    valid, _ = split(check_bars(rows, tenants_df(spark)))
+    spark.conf.set("parquet.page.row.count.limit", "500")
+    try:
+        layout.write_table(build_table(valid, specs.BARS), specs.BARS, path)
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    one = layout.read_table(spark, specs.BARS, path).where("symbol = 'S07'").select("symbol", "close_price")
+    assert len(one.collect()) == 500
+    plan = one._jdf.queryExecution().executedPlan()
+    scan = plan.collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
