@@ -53,19 +53,52 @@ def _quantile(counts: Column, q: float) -> Column:
     return F.when(total == 0, F.lit(None)).when(idx > len(LATENCY_BOUNDS), F.lit(LATENCY_BOUNDS[-1])).otherwise(value).cast("double")
 
 
+def _bucket_counts() -> list[Column]:
+    """Aggregates: the cumulative histogram counts, the last one of all attempts with a latency."""
+    bounds = [F.count_if(F.col("latency_s") <= F.lit(b)).alias(f"_le{i}") for i, b in enumerate(LATENCY_BOUNDS)]
+    return [*bounds, F.count("latency_s").alias(f"_le{len(LATENCY_BOUNDS)}")]
+
+
+_COUNTS = [f"_le{i}" for i in range(len(LATENCY_BOUNDS) + 1)]
+_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
 def latency_histogram(log: DataFrame) -> DataFrame:
     """Cumulative bucket counts per sink and p50/p95/p99 read from them."""
-    a = attempts(log.where(F.col("latency_s").isNotNull()))
-    aggs = [F.count_if(F.col("latency_s") <= F.lit(b)).alias(f"_le{i}") for i, b in enumerate(LATENCY_BOUNDS)]
-    aggs.append(F.count(F.lit(1)).alias("_all"))
-    h = a.groupBy("sink").agg(*aggs)
-    counts = F.array(*[F.col(f"_le{i}") for i in range(len(LATENCY_BOUNDS))], F.col("_all")).cast("array<bigint>")
-    h = h.select("sink", counts.alias("counts"))
-    return h.select(
-        "sink", "counts",
-        _quantile(F.col("counts"), 0.5).alias("p50"),
-        _quantile(F.col("counts"), 0.95).alias("p95"),
-        _quantile(F.col("counts"), 0.99).alias("p99"),
+    h = attempts(log.where(F.col("latency_s").isNotNull())).groupBy("sink").agg(*_bucket_counts())
+    h = h.select("sink", F.array(*_COUNTS).cast("array<bigint>").alias("counts"))
+    return h.select("sink", "counts", *[_quantile(F.col("counts"), q).alias(name) for name, q in _PERCENTILES.items()])
+
+
+#: Minutes over which the dashboard's latency percentiles are taken.
+DASHBOARD_MINUTES = 5
+
+
+def coordinator_dashboard(attempts: DataFrame) -> DataFrame:
+    """Queue depth, write rates and latency percentiles per coordinator at each full minute.
+
+    ``attempts`` holds each attempt once. A minute has a row if an attempt was made in the
+    five minutes before it. The depth is that of the newest attempt, the rates are those of
+    the last minute, and the percentiles those of the last five, null without any latency.
+
+    Attempts are first reduced to one histogram per minute, and only these are
+    copied to the five minutes they count for.
+    """
+    by_minute = attempts.groupBy("coordinator_id", F.date_trunc("minute", "ts").alias("_at")).agg(
+        F.max(F.struct("ts", "entry_id", "queue_size")).alias("_newest"),
+        F.count_if(F.col("status") == "success").alias("_written"), F.count_if(F.col("status") == "failure").alias("_failed"),
+        *_bucket_counts(),
+    )
+    later = by_minute.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(DASHBOARD_MINUTES))))
+    last = lambda c: (F.sum(F.when(F.col("_k") == 1, F.col(c)).otherwise(0)) / F.lit(60.0)).cast("double")
+    windows = later.groupBy("coordinator_id", (F.col("_at") + F.make_dt_interval(mins=F.col("_k"))).alias("minute")).agg(
+        F.max("_newest").alias("_newest"), last("_written").alias("written_per_s"), last("_failed").alias("failed_per_s"),
+        *[F.sum(c).alias(c) for c in _COUNTS],
+    )
+    counts = windows.withColumn("_counts", F.array(*_COUNTS))
+    return counts.select(
+        "coordinator_id", "minute", F.col("_newest.queue_size").cast("long").alias("queue_depth"), "written_per_s", "failed_per_s",
+        *[_quantile(F.col("_counts"), q).alias(name) for name, q in _PERCENTILES.items()],
     )
 
 

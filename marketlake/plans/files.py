@@ -323,7 +323,15 @@ def write_csv_file(df: DataFrame, order: list[str], dest: str, null_marker: str
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: T.StructType, null_marker: str = "\\N") -> DataFrame:
-    return spark.read.options(**dict(CSV_OPTIONS, nullValue=null_marker)).schema(schema).csv(path)
+    """Read headed CSV files, each by many tasks unless a field holds a line break.
+
+    Such a field leaves a line with an odd number of quotes, which a first pass over
+    the lines looks for. Only then is a file read by a single task.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    opts = dict(CSV_OPTIONS, nullValue=null_marker, multiLine=str(broken).lower())
+    return spark.read.options(**opts).schema(schema).csv(path)
 
 
 NEWS_CSV_COLUMNS = ["published_at", "tenant_id", "vendor", "id", "symbol", "title", "url", "sentiment_score"]
@@ -356,7 +364,8 @@ def restore_bars_csv(spark: SparkSession, csv_path: str, tenants: DataFrame, tab
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in BAR_CSV_COLUMNS])
     raw = read_csv_file(spark, csv_path, schema, null_marker).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos")
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
     vol = F.col("volume").try_cast(T.DecimalType(38, 18))
     typed = raw.select(
@@ -364,7 +373,7 @@ def restore_bars_csv(spark: SparkSession, csv_path: str, tenants: DataFrame, tab
         "tenant_id", "vendor", "symbol", "timeframe", "open_price", "high_price", "low_price", "close_price",
         vol.try_cast(T.LongType()).alias("volume"),
         F.lit(None).cast("string").alias("id"),
-        F.struct("_file", "_pos").alias("_src_order"),
+        F.struct("_file", "_split", "_pos").alias("_src_order"),
         F.col("symbol").alias("_src_raw_symbol"),
         (F.col("ts").isNull() | F.col("ts").try_cast(T.TimestampType()).isNull()).alias("_src_bad_ts"),
         (F.col("volume").isNotNull() & (vol.isNull() | (vol != F.floor(vol)))).alias("_src_bad_volume"),

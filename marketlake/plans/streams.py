@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import specs
+from marketlake.operators.monitoring import LATENCY_BOUNDS
 from marketlake.plans import layout
 from marketlake.session import run_dir
 from marketlake.sources.feeds import TABLE_OF, load
@@ -143,7 +144,14 @@ def stream_write_stats(spark: SparkSession, data_dir: str, store: str | None = N
     """Per-minute write statistics per sink maintained from the streaming coordinator log."""
     st = _store(spark, store, "stream-write-stats")
     derived.run_write_stats_stream(spark, _source(spark, data_dir, "coordinator_log"), st).awaitTermination()
-    return spark.read.parquet(st.table("write_stats_1m")).select("sink", "bucket", "attempts", "failures", "rows_written")
+    return layout.public(layout.read_table(spark, derived.WRITE_STATS, st.table(derived.WRITE_STATS.name)), derived.WRITE_STATS)
+
+
+def coordinator_dashboard(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Queue depth, write rates and latency percentiles of each coordinator at every minute, kept current from its live log."""
+    st = _store(spark, store, "stream-dashboard")
+    derived.run_dashboard_stream(spark, _source(spark, data_dir, "coordinator_log"), st).awaitTermination()
+    return layout.public(layout.read_table(spark, derived.DASHBOARD, st.table(derived.DASHBOARD.name)), derived.DASHBOARD)
 
 
 def stream_backlog_transitions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -192,6 +200,25 @@ SELECT sink, date_trunc('minute', ts) AS bucket, count(*) AS attempts,
 FROM a GROUP BY sink, date_trunc('minute', ts)
 """
 
+# Reference SQL (DuckDB): every minute looks back at the attempts themselves, not at histograms per minute.
+_QUANTILE_SQL = f"""CASE WHEN len(l) = 0 THEN NULL ELSE (
+  WITH c AS (SELECT list_transform({[*LATENCY_BOUNDS, float("1e308")]}, lambda b: len(list_filter(l, lambda x: x <= b))) AS n),
+  i AS (SELECT n, list_position(list_transform(n, lambda v: v >= len(l) * {{q}}), true) AS i FROM c)
+  SELECT CASE WHEN i > {len(LATENCY_BOUNDS)} THEN {LATENCY_BOUNDS[-1]}
+         ELSE ([0.0] || {LATENCY_BOUNDS})[i] + ({LATENCY_BOUNDS}[i] - ([0.0] || {LATENCY_BOUNDS})[i])
+              * (len(l) * {{q}} - ([0] || n)[i]) / (n[i] - ([0] || n)[i]) END FROM i) END"""
+COORDINATOR_DASHBOARD_SQL = f"""
+WITH a AS (SELECT DISTINCT entry_id, coordinator_id, timezone('UTC', ts) AS ts, status, queue_size, latency_s FROM coordinator_log),
+m AS (SELECT DISTINCT coordinator_id, date_trunc('minute', ts) + k * INTERVAL 1 MINUTE AS minute FROM a, range(1, 6) r(k)),
+w AS (SELECT m.coordinator_id, m.minute, arg_max(queue_size, (ts, entry_id)) AS depth,
+             count(*) FILTER (WHERE status = 'success' AND ts >= minute - INTERVAL 1 MINUTE) / 60.0 AS written,
+             count(*) FILTER (WHERE status = 'failure' AND ts >= minute - INTERVAL 1 MINUTE) / 60.0 AS failed,
+             coalesce(list(latency_s) FILTER (WHERE latency_s IS NOT NULL), []) AS l
+      FROM m JOIN a ON a.coordinator_id = m.coordinator_id AND ts < minute AND ts >= minute - INTERVAL 5 MINUTE
+      GROUP BY m.coordinator_id, m.minute)
+SELECT coordinator_id, minute, depth, written, failed, {_QUANTILE_SQL.format(q=0.5)}, {_QUANTILE_SQL.format(q=0.95)}, {_QUANTILE_SQL.format(q=0.99)} FROM w
+"""
+
 STREAM_JOB_RUN_STATE_SQL = f"""WITH {RUNS_CTE}
 SELECT id, job_name, status, rows_written, rows_failed, symbols, min_ts, max_ts, error_message,
        started_at, completed_at, elapsed_ms FROM runs

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marketlake import specs
 from marketlake.functions.scalars import chunk_of
 from marketlake.operators import market as market_ops
-from marketlake.operators import runs
+from marketlake.operators import monitoring, runs
 from marketlake.operators.validate import check_feed, split
 from marketlake.plans import layout
 from marketlake.session import list_dirs, path_exists, remove_path
@@ -46,15 +46,36 @@ ROLLUP = specs.TableSpec(
 ATTEMPTS = specs.TableSpec(
     name="write_attempts",
     columns=(
-        ("entry_id", specs.LONG), ("ts", specs.TS), ("sink", specs.STR), ("status", specs.STR),
-        ("rows", specs.LONG), ("created_at", specs.TS),
+        ("entry_id", specs.LONG), ("ts", specs.TS), ("coordinator_id", specs.STR), ("sink", specs.STR), ("status", specs.STR),
+        ("rows", specs.LONG), ("queue_size", specs.LONG), ("latency_s", specs.DBL), ("created_at", specs.TS),
     ),
     key=("entry_id", "ts"),
-    measures=("sink", "status", "rows"),
+    measures=("coordinator_id", "sink", "status", "rows", "queue_size", "latency_s"),
     time_col="ts",
     chunk_days=1,
 )
 
+WRITE_STATS = specs.TableSpec(
+    name="write_stats_1m",
+    columns=(("sink", specs.STR), ("bucket", specs.TS), ("attempts", specs.LONG), ("failures", specs.LONG), ("rows_written", specs.LONG)),
+    key=("sink", "bucket"),
+    measures=("attempts", "failures", "rows_written"),
+    time_col="bucket",
+    chunk_days=1,
+)
+
+DASHBOARD = specs.TableSpec(
+    name="coordinator_dashboard",
+    columns=(
+        ("coordinator_id", specs.STR), ("minute", specs.TS), ("queue_depth", specs.LONG), ("written_per_s", specs.DBL),
+        ("failed_per_s", specs.DBL), ("p50", specs.DBL), ("p95", specs.DBL), ("p99", specs.DBL),
+    ),
+    key=("coordinator_id", "minute"),
+    measures=("queue_depth", "written_per_s", "failed_per_s", "p50", "p95", "p99"),
+    time_col="minute",
+    chunk_days=1,
+)
+
 
 def run_rollup_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, tenants: Tenants,
                       timeframe: str = "1m", width: str = "1 day", trigger: dict | None = None):
@@ -143,37 +164,51 @@ def write_stats_for(attempts: DataFrame) -> DataFrame:
     )
 
 
-def run_write_stats_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, trigger: dict | None = None):
-    """Per-minute write statistics per sink; each logged attempt counts once.
+def _run_minutes_stream(source: DataFrame, store: StoreLayout, name: str, spec: specs.TableSpec, compute, reach: int, trigger: dict | None):
+    """Keep ``compute(attempts)``, with a row per group and minute, current from the streaming log.
 
-    Attempts are kept, de-duplicated by entry id, in a day-chunked table;
-    each batch inserts its new attempts and recomputes the statistics of the
-    days it touched, replacing those days' statistics.
+    ``spec.key`` names the group and the minute. A row depends on the attempts of its own minute,
+    or with a ``reach`` on those of so many minutes before it. Attempts are kept once, by entry id,
+    in a day-chunked table; each batch adds its own and recomputes the minutes they belong to.
     """
-    attempts_path = store.table(ATTEMPTS.name)
-    stats_path = store.table("write_stats_1m")
+    group, minute = spec.key
+    attempts_path = f"{store.table(ATTEMPTS.name)}-of-{name}"
+    after = lambda t, k: t + F.make_dt_interval(mins=F.lit(k))
 
     def handle(batch, batch_id):
+        spark = batch.sparkSession
         rows = batch.dropDuplicates(["entry_id"]).select(
-            "entry_id", "ts", "sink", "status", "rows",
-            F.col("entry_id").alias("_seq"), F.col("ts").alias("received_at"),
-        )
+            *[c for c in ATTEMPTS.names if c != "created_at"], F.col("entry_id").alias("_seq"), F.col("ts").alias("received_at"))
         layout.merge_into(spark, ATTEMPTS, attempts_path, rows, mode="first")
-        days = sorted(r[0] for r in rows.select(F.to_date("ts")).distinct().collect())
-        if not days:
-            return
-        stored = layout.read_table(spark, ATTEMPTS, attempts_path).where(F.col("chunk").isin(days))
-        stats = write_stats_for(stored).withColumn("day", F.to_date("bucket"))
-        staging = f"{stats_path}.staging-{batch_id}"
-        stats.write.mode("overwrite").partitionBy("day").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(stats_path))
-        remove_path(spark, staging)
-
-    w = source.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint("write_stats"))
+        given = batch.select(group, F.date_trunc("minute", "ts").alias("_at")).distinct()
+        offsets = lambda lo, hi: F.explode(F.array(*[after(F.col("_at"), k) for k in range(lo, hi + 1)]))
+        due = given.select(group, offsets(min(reach, 1), reach).alias(minute)).distinct().persist()
+        try:
+            needed = given.select(group, offsets(-max(reach - 1, 0), max(reach - 1, 0)).alias("_at")).distinct()
+            days = [r[0] for r in needed.select(F.to_date("_at")).distinct().collect()]
+            if days:
+                kept = layout.read_table(spark, ATTEMPTS, attempts_path).where(F.col("chunk").isin(days))
+                kept = kept.withColumn("_at", F.date_trunc("minute", "ts")).join(needed, [group, "_at"], "left_semi")
+                fresh = compute(kept).join(due, [group, minute], "left_semi")
+                fresh = fresh.withColumn("_seq", F.lit(int(batch_id) + 1).cast("long")).withColumn("received_at", F.current_timestamp())
+                layout.merge_into(spark, spec, store.table(spec.name), fresh, mode="diff")
+        finally:
+            due.unpersist()
+
+    w = source.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint(name))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def run_write_stats_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, trigger: dict | None = None):
+    """Per-minute write statistics per sink; each logged attempt counts once."""
+    return _run_minutes_stream(source, store, "write_stats", WRITE_STATS, write_stats_for, 0, trigger)
+
+
+def run_dashboard_stream(spark: SparkSession, source: DataFrame, store: StoreLayout, trigger: dict | None = None):
+    """The coordinators' dashboard, minute by minute; a late attempt updates every minute it counts for."""
+    return _run_minutes_stream(source, store, "dashboard", DASHBOARD, monitoring.coordinator_dashboard, monitoring.DASHBOARD_MINUTES, trigger)
+
+
 def job_runs(spark: SparkSession, store: StoreLayout, before: int | None = None) -> DataFrame | None:
     """The last complete version of the run-tracking table (before a batch), or None."""
     path = store.table("job_runs")

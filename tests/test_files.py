@@ -159,3 +159,23 @@ def test_csv_refuses_text_equal_to_the_null_marker(spark, tmp_path):
     files.write_csv_file(rows, ["id"], f"{tmp_path}/kept.csv", null_marker="<null>")
     back = files.read_csv_file(spark, f"{tmp_path}/kept.csv", rows.schema, null_marker="<null>")
     assert sorted(map(tuple, back.collect())) == [(1, "\\N"), (2, None), (3, "")]
+
+
+def test_csv_without_line_breaks_is_read_by_many_tasks(spark, scratch):
+    path, n = f"{scratch}/bars.csv", 3000
+    with open(path, "w") as file:
+        file.write(",".join(files.BAR_CSV_COLUMNS) + "\n")
+        for k in range(n):  # every key comes twice; the later line wins
+            file.write(f'2025-03-03T10:{k % (n // 2) // 60:02d}:{k % 60:02d}.000000Z,{TENANT_A},"v ""1""",AAA,1m,1,2,0.5,{1 + k / 10000},\\N\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert files.read_csv_file(spark, path, specs.BARS.schema).rdd.getNumPartitions() > 5
+        res = files.restore_bars_csv(spark, path, tenants_df(spark), f"{scratch}/bars")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    stored = layout.read_table(spark, specs.BARS, f"{scratch}/bars")
+    assert res.inserted == n // 2 == stored.count() and float(stored.agg(F.min("close_price")).first()[0]) == 1 + n / 2 / 10000
+    with open(path, "a") as file:
+        file.write(f'2025-03-03T11:00:00.000000Z,{TENANT_A},"two\nlines",AAA,1m,1,2,0.5,1,\\N\n')
+    files.restore_bars_csv(spark, path, tenants_df(spark), f"{scratch}/bars")
+    assert layout.read_table(spark, specs.BARS, f"{scratch}/bars").where("vendor = 'two\\nlines'").count() == 1

@@ -170,3 +170,16 @@ def test_a_late_sample_is_judged_and_a_repeat_is_not(spark, scratch):
         derived.run_backlog_stream(spark, stream, store).awaitTermination()
     events = spark.read.schema(derived.EVENT_SCHEMA).parquet(store.table("backlog_events"))
     assert sorted((r.entry_id, r.level) for r in events.collect()) == [(1, "hard"), (3, "ok")]
+
+
+def test_dashboard_does_not_depend_on_how_the_log_is_split(spark, small_dir, scratch):
+    log = load(spark, small_dir, "coordinator_log")
+    # rows come in no order of time, and some come again in a later batch
+    shuffled = log.withColumn("_at", F.xxhash64("entry_id", "ts"))
+    write_parts(shuffled.unionByName(shuffled.where("entry_id % 5 = 0").withColumn("_at", F.xxhash64("_at"))), f"{scratch}/src", ["_at"], 3)
+    store = StoreLayout(f"{scratch}/store")
+    source = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
+    derived.run_dashboard_stream(spark, source, store).awaitTermination()
+    got = layout.read_table(spark, derived.DASHBOARD, store.table(derived.DASHBOARD.name)).select(*derived.DASHBOARD.names)
+    want = monitoring.coordinator_dashboard(monitoring.attempts(log)).select(*derived.DASHBOARD.names)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
