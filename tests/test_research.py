@@ -3,7 +3,9 @@
 import json
 
 from marketlake.operators.monitoring import schema_drift_history
+from marketlake.operators.research import signal_features
 from marketlake.plans import common, market, research
+from tests.helpers import ts
 
 
 def _rows(df):
@@ -45,3 +47,18 @@ def test_a_second_run_of_derived_signals_writes_nothing(spark, small_dir, scratc
     before = sorted(spark.read.parquet(f"{store}/signals").inputFiles())
     assert _rows(research.vwap_signals(spark, small_dir, store=store)) == first
     assert sorted(spark.read.parquet(f"{store}/signals").inputFiles()) == before
+
+
+def test_signal_features_carry_each_name_to_the_end_of_its_days(spark):
+    at = lambda text: ts(f"2025-03-{text}")
+    bars = spark.createDataFrame(
+        [("p", "A", "1m", at("03 10:00"), 9.0), ("p", "A", "1m", at("03 11:00"), 2.0), ("p", "A", "1m", at("04 10:00"), 3.0), ("p", "A", "1m", at("09 10:00"), 4.0), ("p", "B", "1m", at("03 10:00"), 1.0)],
+        "provider string, symbol string, interval string, ts timestamp, close double")
+    signals = spark.createDataFrame(
+        [("p", "A", "y", at("01 10:00"), 1.0), ("p", "A", "x", at("04 09:00"), 2.0), ("p", "A", "x", at("04 23:59:59.999999"), None), ("p", "A", "x", at("05 00:00"), 5.0), ("p", "A", "z", at("10 00:00"), 6.0), ("p", "C", "x", at("01 10:00"), 7.0)],
+        "provider string, symbol string, name string, ts timestamp, value double")
+    found = signal_features(signals, bars)
+    assert [(r.symbol, r.day.day, r.close, r.next_ratio, r.signal_names, r.signal_values) for r in found.orderBy("symbol", "day").collect()] == [
+        ("A", 3, 2.0, 1.5, ["y"], [1.0]), ("A", 4, 3.0, None, ["x", "y"], [None, 1.0]), ("A", 9, 4.0, None, ["x", "y"], [5.0, 1.0]), ("B", 3, 1.0, None, [], [])]
+    # Aggregates that need a sort each hold a task's rows several times over.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
