@@ -11,6 +11,7 @@ from marketlake.operators.keyed import build_table
 from marketlake.operators.validate import check_bars, split
 from marketlake.plans import files, layout
 from marketlake.sources import deadletter, ndjson
+from marketlake.sources.packed import read_packed_lines
 from tests.helpers import TENANT_A, bar, bars_df, tenants_df, ts
 
 # made-up ingest lines for the test: blanks, comments, broken JSON and mixed spellings
@@ -179,3 +180,38 @@ def test_csv_without_line_breaks_is_read_by_many_tasks(spark, scratch):
         file.write(f'2025-03-03T11:00:00.000000Z,{TENANT_A},"two\nlines",AAA,1m,1,2,0.5,1,\\N\n')
     files.restore_bars_csv(spark, path, tenants_df(spark), f"{scratch}/bars")
     assert layout.read_table(spark, specs.BARS, f"{scratch}/bars").where("vendor = 'two\\nlines'").count() == 1
+
+
+def test_one_file_is_written_and_read_by_many_tasks(spark, scratch):
+    n = 5000
+    rows = spark.range(n).select((F.lit(n - 1) - F.col("id")).alias("place")).select("place", F.concat(F.lit("é "), "place").alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for name, packed in (("lines.gz", None), ("lines", False), ("backup", True)):
+            files.write_lines_file(rows, "line", ["place"], f"{scratch}/{name}", packed)
+        files.write_csv_file(rows, ["place"], f"{scratch}/rows.csv")
+        files.write_csv_file(rows, ["place"], f"{scratch}/rows.csv.gz")
+        with pytest.raises(FileExistsError):
+            files.write_lines_file(rows, "line", ["place"], f"{scratch}/lines")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = [f"é {k}" for k in range(n)]
+    for name, opened in (("lines.gz", gzip.open), ("lines", open), ("backup", gzip.open)):
+        with opened(f"{scratch}/{name}", "rt", encoding="utf-8") as file:
+            assert file.read().split("\n") == [*expected, ""]
+    assert [r.value for r in spark.read.text(f"{scratch}/lines.gz").collect()] == expected
+    for name, opened in (("rows.csv", open), ("rows.csv.gz", gzip.open)):
+        with opened(f"{scratch}/{name}", "rt", encoding="utf-8") as file:
+            assert file.read().split("\n") == ["place,line", *[f"{k},é {k}" for k in range(n)], ""]
+    back = read_packed_lines(spark, f"{scratch}/backup")
+    assert back.rdd.getNumPartitions() > 4
+    assert sorted((r.line_no, r.line) for r in back.collect()) == [(k + 1, x) for k, x in enumerate(expected)]
+
+
+def test_a_slice_without_rows_leaves_an_empty_file(spark, scratch):
+    rows = spark.createDataFrame([], "place long, line string")
+    files.write_lines_file(rows, "line", ["place"], f"{scratch}/none", packed=True)
+    with gzip.open(f"{scratch}/none") as file:
+        assert file.read() == b""
+    open(f"{scratch}/empty", "w").close()
+    assert read_packed_lines(spark, f"{scratch}/none").isEmpty() and read_packed_lines(spark, f"{scratch}/empty").isEmpty()
