@@ -10,6 +10,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,19 @@ def test_quality_ranks_held_out_documents(spark, small_dir):
     assert (good >= quality_ranker.CUT_SCORE).mean() > 0.95
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    count = 24_000
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("word "), (F.col("id") % 7).cast("int")), F.repeat(F.lit("#"), (F.col("id") % 5 + F.col("id") / 4000).cast("int")), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 < 4).cast("int").alias("quality"))
+    model = quality_ranker.fit_quality(docs, labels)
+    values = quality_ranker.features(pa.array([r.text for r in docs.collect()]))
+    assert np.allclose(model.centre, values.mean(0), rtol=1e-9, atol=1e-12)
+    assert (model.scores(values) < quality_ranker.CUT_SCORE).sum() == count // 5
+    for label in (0, 1):  # without pairs
+        alike = quality_ranker.fit_quality(docs.limit(5), labels.withColumn("quality", F.lit(label)))
+        assert len(set(alike.scores(values[:5]) >= quality_ranker.CUT_SCORE)) == 1 and (alike.scores(values[:1])[0] >= quality_ranker.CUT_SCORE) == label
+
+
 def test_personal_data_is_found_and_hidden(spark):
     tagger = personal_data.train(steps=60)
     texts = ["é mail a.b@c.example.com now", "ip 1.2.3.4 or 1.2.3.999", "card 4539 1488 0343 6467 ok", "call +1 (555) 010-9999 me", "phone 555-010-9999 now", "year 2024, 12 pages", None, "", "9" * 5000]
