@@ -59,10 +59,10 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token numbers of each text (little-endian, four bytes each), and whether they decode to the same text."""
     bound_batches(spark)
     path = byte_pairs.vocabulary_path()
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("token_ids", byte_pairs.encode(F.col("text"), path))
+    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("coded", byte_pairs.encode_and_decode(F.col("text"), path))
     return encoded.select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-        (byte_pairs.decode(F.col("token_ids"), path) == F.col("text")).alias("round_trip"),
+        "doc_id", "lang", "source", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == F.col("text")).alias("round_trip"),
     )
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_distinct
 from marketlake.llm import byte_pairs, personal_data, quality_ranker, vector_graph
 from marketlake.llm.components import components
@@ -240,6 +241,16 @@ def test_quality_is_learned_from_every_labelled_document(spark):
         assert len(set(alike.scores(values[:5]) >= quality_ranker.CUT_SCORE)) == 1 and (alike.scores(values[:1])[0] >= quality_ranker.CUT_SCORE) == label
 
 
+def test_encoding_and_decoding_share_a_worker(spark):
+    path, texts = byte_pairs.vocabulary_path(), ["the é <|endoftext|> 漢", "", None]
+    frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string").withColumns({"lang": F.lit("a"), "source": F.lit("b")})
+    found = corpus_pipeline.encode(spark, frame, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    rows = found.orderBy("doc_id").collect()
+    assert all(r.round_trip and r.n_tokens * 4 == len(r.token_ids) for r in rows) and rows[0].n_tokens > 0 == rows[1].n_tokens
+    assert [r.ids for r in frame.select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids")).orderBy("doc_id").collect()] == [r.token_ids for r in rows]
+
+
 def test_personal_data_is_found_and_hidden(spark):
     tagger = personal_data.train(steps=60)
     texts = ["é mail a.b@c.example.com now", "ip 1.2.3.4 or 1.2.3.999", "card 4539 1488 0343 6467 ok", "call +1 (555) 010-9999 me", "phone 555-010-9999 now", "year 2024, 12 pages", None, "", "9" * 5000]
