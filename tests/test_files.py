@@ -11,7 +11,7 @@ from marketlake.operators.keyed import build_table
 from marketlake.operators.validate import check_bars, split
 from marketlake.plans import files, layout
 from marketlake.sources import deadletter, ndjson
-from marketlake.sources.packed import read_packed_lines
+from marketlake.sources.packed import members, read_packed_lines
 from tests.helpers import TENANT_A, bar, bars_df, tenants_df, ts
 
 # made-up ingest lines for the test: blanks, comments, broken JSON and mixed spellings
@@ -215,3 +215,16 @@ def test_a_slice_without_rows_leaves_an_empty_file(spark, scratch):
         assert file.read() == b""
     open(f"{scratch}/empty", "w").close()
     assert read_packed_lines(spark, f"{scratch}/none").isEmpty() and read_packed_lines(spark, f"{scratch}/empty").isEmpty()
+
+
+def test_every_exported_table_is_one_file_of_several_parts(spark, small_dir, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = files.ndjson_export_all(spark, small_dir, out_dir=f"{scratch}/all").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(os.listdir(f"{scratch}/all")) == sorted(r.path for r in rows)
+    for r in rows:
+        with gzip.open(f"{scratch}/all/{r.path}", "rt", encoding="utf-8") as file:
+            assert sum(1 for _ in file) == r.rows
+    assert max(len(members(f"{scratch}/all/{r.path}")) for r in rows) > 4
