@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import datetime
 from math import log10
 
 import numpy as np
@@ -71,3 +72,25 @@ def test_context_makes_held_out_texts_likelier(spark):
 def test_without_training_texts_every_text_is_as_likely(spark):
     found = train_ngrams(frame(spark, [])).scores(frame(spark, ["a b", None])).collect()
     assert [(r.n_tokens, r.n_known, r.unigram_score, r.score) for r in found] == [(3, 0, 0.0, 0.0), (1, 0, 0.0, 0.0)]
+
+
+def test_filter_stays_on_the_cluster(spark, monkeypatch, tmp_path):
+    """Nothing of the model passes through the driver, and scores don't depend on how texts are dealt into parts."""
+    rows = texts(300, 5) + ODD + [None, "W1é W2é"] * 20
+    asked = spark.createDataFrame([(k % 320, t, datetime(2025, 1, 1)) for k, t in enumerate(rows)], "doc_id long, text string, at timestamp")
+    asked.write.parquet(str(tmp_path / "asked"))  # files have a known size
+    asked, model = spark.read.parquet(str(tmp_path / "asked")), train_ngrams(frame(spark, texts(200, 1)))
+    whole = model.scores(asked, keep=("doc_id", "at"))
+
+    def refused(*args, **more):
+        raise AssertionError("sent through the driver")
+
+    monkeypatch.setattr(ngram_model, "PART_BYTES", 200)
+    with monkeypatch.context() as driver:
+        driver.setattr(type(spark.sparkContext), "broadcast", refused)
+        driver.setattr(type(asked), "collect", refused)
+        parts = model.scores(asked, keep=("doc_id", "at"))
+        parts.write.parquet(str(tmp_path / "scored"))
+    found = spark.read.parquet(str(tmp_path / "scored")).collect()
+    assert len(found) == len(rows)
+    assert sorted(map(str, found)) == sorted(map(str, whole.collect()))
