@@ -46,7 +46,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     bound_batches(spark)
-    text = personal_data.redact(F.col("text"), personal_data.personal_spans(F.col("text"), personal_data.train()))
+    text = personal_data.find_and_redact(F.col("text"), personal_data.train())
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

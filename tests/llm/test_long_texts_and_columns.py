@@ -6,7 +6,7 @@ import tracemalloc
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_distinct
+from corpus_pipeline import hide_personal_data, keep_distinct
 from marketlake.llm import personal_data
 from marketlake.llm.poisson_mix import mix_sources
 
@@ -42,3 +42,14 @@ def test_extra_columns_come_through(spark):
     kept = keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string, number int, doc string"), "")
     assert kept.columns == ["doc_id", "text", "number", "doc"]
     assert sorted((r.number, r.doc) for r in kept.collect()) == [(10, "a"), (30, "c"), (40, "d")]
+
+
+def test_personal_data_is_hidden_by_one_worker_a_task(spark):
+    texts = ["mail a.b@example.org or call 555-123-4567, é", "card 4111 1111 1111 1111 from 10.0.0.1", "nothing here", "", None]
+    docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    hidden = hide_personal_data(spark, docs, "")
+    assert hidden._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    spans = docs.withColumn("spans", personal_data.personal_spans(F.col("text"), personal_data.train()))
+    expected = {r.doc_id: r.clean for r in spans.select("doc_id", personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert {r.doc_id: r.text for r in hidden.collect()} == expected
+    assert expected[0].startswith("mail [email] or call ") and expected[1] == "card [card] from [ip]" and expected[4] is None
